@@ -18,4 +18,13 @@ Layout:
   per report, each taking ``(spark, data_dir)``.
 """
 
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run inside tasks (pandas batch functions, foreachBatch
+# writers) are shipped by value, so executors need not have this package
+# installed or on their path.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]

@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agrispark.operators.distribution import distinct_small
 from agrispark.operators.ranking import dense_codes, kth_smallest
 
 # Joins against a code table broadcast it only below this many rows; larger
@@ -21,43 +20,62 @@ def qcol(name: str):
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def join_codes(df: DataFrame, codes: DataFrame, on: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def join_codes(df: DataFrame, codes: DataFrame, on: str, max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+               known_rows: int | None = None) -> DataFrame:
     """Left-join a code table, broadcasting it only when its checked size allows."""
-    small = codes.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
-    return df.join(F.broadcast(codes) if small else codes, on, "left")
+    rows = known_rows if known_rows is not None else codes.limit(max_broadcast_rows + 1).count()
+    return df.join(F.broadcast(codes) if rows <= max_broadcast_rows else codes, on, "left")
 
 
 def label_encode(df: DataFrame, col: str, out_col: str | None = None) -> DataFrame:
     """Replace ``col`` by its 0-based rank among the distinct values (code-point order)."""
     out_col = out_col or col
-    codes = dense_codes(df, col, "_code")
-    joined = join_codes(df, codes, col)
+    codes, n = dense_codes(df, col, "_code")
+    joined = join_codes(df, codes, col, known_rows=n)
     return joined.select(*[F.col("_code").alias(out_col) if c == col else qcol(c)
                            for c in df.columns if not (c == out_col and c != col)])
 
 
 def one_hot_vocab(df: DataFrame, cols: Sequence[str], max_levels: int = 1000) -> dict[str, list[str]]:
-    """Sorted distinct non-null values of each categorical column (checked to be small)."""
-    return {c: distinct_small(df, c, max_levels) for c in cols}
+    """Sorted distinct non-null values of each categorical column, in one pass.
 
-
-def one_hot_drop_first(df: DataFrame, vocab: dict[str, list[str]]) -> tuple[DataFrame, list[str]]:
-    """Replace each column by 0/1 indicators ``{col}_{value}``, without its smallest value.
-
-    A null category gives 0 in every indicator. Returns the frame and the new
-    column names in order.
+    The vocabulary defines output columns, so it must be small: more than
+    ``max_levels`` values in a column is an error rather than a huge table.
+    """
+    cols = list(cols)
+    items = F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in cols])
+    pairs = (df.select(F.inline(items)).where(F.col("v").isNotNull()).distinct()
+             .limit(len(cols) * max_levels + 1).collect())
+    vocab: dict[str, list[str]] = {c: [] for c in cols}
+    for r in pairs:
+        vocab[r["c"]].append(r["v"])
+    for c, vals in vocab.items():
+        if len(vals) > max_levels:
+            raise ValueError(f"{c} has more than {max_levels} distinct values; not a category")
+        vals.sort(key=lambda v: v.encode("utf-8"))
+    return vocab
+
+
+def one_hot_drop_first(df: DataFrame, vocab: dict[str, list[str]],
+                       prefix: str = "_ind") -> tuple[DataFrame, list[str], list[str]]:
+    """Replace each column by 0/1 indicators, without its smallest value.
+
+    Indicator ``{col}_{value}`` is 1.0 when the column equals the value and
+    0.0 otherwise (also for null). Category text is kept exactly, so labels
+    can differ only in case; the frame therefore uses positional column names
+    and returns ``(frame, column_names, labels)``.
     """
-    names = []
-    exprs = []
+    names, labels, exprs = [], [], []
     for c in df.columns:
         if c in vocab:
             for v in vocab[c][1:]:
-                name = f"{c}_{v}"
+                name = f"{prefix}{len(names)}"
                 names.append(name)
+                labels.append(f"{c}_{v}")
                 exprs.append(F.when(F.col(c) == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)).alias(name))
         else:
             exprs.append(qcol(c))
-    return df.select(*exprs), names
+    return df.select(*exprs), names, labels
 
 
 def fit_standard_scaler(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float, float]]:
@@ -114,7 +132,7 @@ def exact_split(df: DataFrame, key_col: str, test_fraction: float = 0.2, seed: i
     keyed = df.withColumn("_h", split_key(seed, key_col))
     m = keyed.count()
     k = math.ceil(test_fraction * m) if m else 0
-    cut = kth_smallest(keyed, ["_h", key_col], k - 1) if k > 0 else None
+    cut = kth_smallest(keyed, ["_h", key_col], k - 1, n_rows=m) if k > 0 else None
     if cut is None:
         side = F.lit("train")
     else:

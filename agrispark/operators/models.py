@@ -18,9 +18,16 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import DataFrame
 
 SEED = 42
-# Depth limit of the "fully grown" forests (MLlib caps depth at 30).
-FOREST_MAX_DEPTH = 20
-FOREST_MAX_BINS = 64
+# Depth limit of the forests. Unlimited growth is not practical in a
+# level-by-level distributed learner (MLlib caps depth at 30 and every level
+# costs a pass over the data); ten levels give up to 1024 leaves per tree.
+FOREST_MAX_DEPTH = 10
+FOREST_MAX_BINS = 32
+# Memory for node statistics per task during tree growth.
+TREE_MEMORY_MB = 128
+# Training rows per partition: small tables train in few tasks, which keeps
+# per-pass scheduling cost and concurrent node-statistics buffers low.
+TRAIN_ROWS_PER_PARTITION = 500_000
 
 
 @dataclass(frozen=True)
@@ -56,7 +63,8 @@ def forest_regression(label: str, features_col: str = "features", trees: int = 1
     return RandomForestRegressor(featuresCol=features_col, labelCol=label, predictionCol="prediction",
                                  numTrees=trees, featureSubsetStrategy="all", bootstrap=True,
                                  subsamplingRate=1.0, maxDepth=FOREST_MAX_DEPTH, maxBins=FOREST_MAX_BINS,
-                                 minInstancesPerNode=1, impurity="variance", seed=seed)
+                                 minInstancesPerNode=1, impurity="variance", seed=seed,
+                                 maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True)
 
 
 def boosted_regression(label: str, preset: BoostPreset, features_col: str = "features",
@@ -65,7 +73,8 @@ def boosted_regression(label: str, preset: BoostPreset, features_col: str = "fea
     return GBTRegressor(featuresCol=features_col, labelCol=label, predictionCol="prediction",
                         lossType="squared", maxIter=preset.rounds, maxDepth=preset.depth,
                         stepSize=preset.rate, subsamplingRate=1.0, featureSubsetStrategy="all",
-                        maxBins=FOREST_MAX_BINS, seed=seed, cacheNodeIds=True, checkpointInterval=10)
+                        maxBins=FOREST_MAX_BINS, seed=seed, cacheNodeIds=False, checkpointInterval=10,
+                        maxMemoryInMB=TREE_MEMORY_MB)
 
 
 def regressors(label: str) -> list[tuple[str, int, object]]:
@@ -96,7 +105,8 @@ def crop_pipeline(scaling_statement: str, scaled_features: Sequence[str], labels
                                     rawPredictionCol="raw_prediction", numTrees=trees,
                                     featureSubsetStrategy=str(features_per_split), impurity="gini",
                                     bootstrap=True, subsamplingRate=1.0, maxDepth=FOREST_MAX_DEPTH,
-                                    maxBins=FOREST_MAX_BINS, minInstancesPerNode=1, seed=seed)
+                                    maxBins=FOREST_MAX_BINS, minInstancesPerNode=1, seed=seed,
+                                    maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True)
     names = IndexToString(inputCol="prediction_code", outputCol="predicted_label", labels=list(labels))
     return Pipeline(stages=[scale, index, assemble, forest, names])
 
@@ -110,6 +120,10 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def training_partitions(n_rows: int) -> int:
+    return max(1, -(-n_rows // TRAIN_ROWS_PER_PARTITION))
+
+
 def fit_predict(estimator, train: DataFrame, rows: DataFrame):
     """Fit on ``train`` and return ``(model, predictions on rows)``."""
     model = estimator.fit(train)

@@ -115,34 +115,40 @@ def running_total(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence
 
 
 def row_rank(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence[str] = (),
-             out_col: str = "rank", max_local_rows: int = LOCAL_RANK_MAX_ROWS) -> DataFrame:
+             out_col: str = "rank", max_local_rows: int = LOCAL_RANK_MAX_ROWS,
+             n_rows: int | None = None) -> DataFrame:
     """0-based row number by ``order_cols`` within groups; keys must be unique.
 
-    The table size is checked first: a small table is ranked with one window,
-    a large one with :func:`running_total`.
+    The table size (``n_rows`` when the caller knows it) is checked first: a
+    small table is ranked with one window, a large one with :func:`running_total`.
     """
-    if df.limit(max_local_rows + 1).count() <= max_local_rows:
+    if n_rows is None:
+        n_rows = df.limit(max_local_rows + 1).count()
+    if n_rows <= max_local_rows:
         w = (Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()).orderBy(*order_cols)
         return df.withColumn(out_col, (F.row_number().over(w) - 1).cast("long"))
     return running_total(df, order_cols, group_cols, None, out_col, None)
 
 
 def dense_codes(df: DataFrame, col: str, out_col: str = "code",
-                max_local_rows: int = LOCAL_RANK_MAX_ROWS) -> DataFrame:
+                max_local_rows: int = LOCAL_RANK_MAX_ROWS) -> tuple[DataFrame, int | None]:
     """Code table ``(col, out_col)``: 0-based rank of each distinct non-null value.
 
-    Values are ordered by code point (Spark's binary string order).
+    Values are ordered by code point (Spark's binary string order). Returns
+    the table and its row count when that is at most ``max_local_rows``.
     """
     distinct = df.where(F.col(col).isNotNull()).select(col).distinct()
-    return row_rank(distinct, [col], (), out_col, max_local_rows).withColumn(
+    n = distinct.limit(max_local_rows + 1).count()
+    codes = row_rank(distinct, [col], (), out_col, max_local_rows, n_rows=n).withColumn(
         out_col, F.col(out_col).cast("int"))
+    return codes, (n if n <= max_local_rows else None)
 
 
-def kth_smallest(df: DataFrame, order_cols: Sequence[str], k: int):
+def kth_smallest(df: DataFrame, order_cols: Sequence[str], k: int, n_rows: int | None = None):
     """The key tuple of the row with 0-based rank ``k`` (keys unique), or None."""
     if k < 0:
         return None
-    ranked = row_rank(df.select(*order_cols), order_cols, (), "_rank")
+    ranked = row_rank(df.select(*order_cols), order_cols, (), "_rank", n_rows=n_rows)
     rows = ranked.where(F.col("_rank") == k).select(*order_cols).collect()
     return tuple(rows[0]) if rows else None
 
