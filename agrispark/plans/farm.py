@@ -48,36 +48,89 @@ def farm_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(farm_log(spark, data_dir), FARM_KEY, ["seq"])
 
 
+def analysis_table(latest: DataFrame) -> DataFrame:
+    """The keyed table prepared for analysis: NaN measures become null."""
+    return nans_to_nulls(latest, FARM_MEASURES)
+
+
 def farm_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed farm table for analysis: NaN measures become null."""
-    return nans_to_nulls(farm_latest_state(spark, data_dir), FARM_MEASURES)
+    """The keyed farm table for analysis."""
+    return analysis_table(farm_latest_state(spark, data_dir))
+
+
+# Reports over the analysis table, by name. Each takes the table and returns a DataFrame.
+TABLE_REPORTS = {
+    "farm_head": lambda t: head(t.select("seq", *FARM_COLUMNS), 10, ["seq"]),
+    "farm_table_info": lambda t: table_info(t, FARM_COLUMNS),
+    "farm_describe": lambda t: describe(t, FARM_MEASURES, name_col="measure"),
+    "farm_describe_approx": lambda t: describe(t, FARM_MEASURES, name_col="measure", with_std=False,
+                                               approx_accuracy=10_000),
+    "farm_missing_cells": lambda t: count_missing(t, FARM_COLUMNS),
+    "farm_unique_counts": lambda t: count_unique(t, FARM_COLUMNS),
+    "farm_category_counts": lambda t: value_counts(t, FARM_CATEGORIES),
+    "farm_category_shares": lambda t: category_shares(t, FARM_CATEGORIES),
+    "farm_extremes": lambda t: extremes(t, EXTREME_METRICS, "crop_type", "seq"),
+    "farm_ids_by_crop": lambda t: collect_by(t, "crop_type", "farm_id", "seq", "farm_ids"),
+    "farm_area_by_crop": lambda t: total_by(t, ["crop_type"], ["farm_area_acres"], ["total_area"]),
+    "farm_totals_by_irrigation": lambda t: total_by(
+        t, ["irrigation_type"], ["yield_tons", "fertilizer_used_tons", "pesticide_used_kg",
+                                 "water_usage_cubic_meters"],
+        ["total_yield", "total_fertilizer", "total_pesticide", "total_water"]),
+    "farm_pesticide_by_crop_season": lambda t: total_by(t, ["crop_type", "season"], ["pesticide_used_kg"],
+                                                        ["total_pesticide"]),
+    "farm_mean_fertilizer_by_crop_soil": lambda t: mean_by(t, ["crop_type", "soil_type"],
+                                                           "fertilizer_used_tons", "mean_fertilizer"),
+    "farm_mean_pesticide_by_crop_season": lambda t: mean_by(t, ["crop_type", "season"], "pesticide_used_kg",
+                                                            "mean_pesticide"),
+    "top_soil_by_fertilizer": lambda t: top_by_group(
+        mean_by(t, ["crop_type", "soil_type"], "fertilizer_used_tons", "mean_fertilizer"),
+        ["crop_type"], "soil_type", "mean_fertilizer", highest=True),
+    "bottom_soil_by_fertilizer": lambda t: top_by_group(
+        mean_by(t, ["crop_type", "soil_type"], "fertilizer_used_tons", "mean_fertilizer"),
+        ["crop_type"], "soil_type", "mean_fertilizer", highest=False),
+    "top_season_by_pesticide": lambda t: top_by_group(
+        mean_by(t, ["crop_type", "season"], "pesticide_used_kg", "mean_pesticide"),
+        ["crop_type"], "season", "mean_pesticide", highest=True),
+    "bottom_season_by_pesticide": lambda t: top_by_group(
+        mean_by(t, ["crop_type", "season"], "pesticide_used_kg", "mean_pesticide"),
+        ["crop_type"], "season", "mean_pesticide", highest=False),
+    "farm_histograms": lambda t: histogram(t, FARM_MEASURES, 10),
+    "farm_kde": lambda t: kde(t, FARM_MEASURES, points=200, scale_bins=10),
+    "farm_kde_binned": lambda t: kde(t, FARM_MEASURES, points=200, prebin=10_000),
+    "farm_histograms_by_season": lambda t: histogram_by(t, SEASON_MEASURES, "season"),
+    "farm_kde_by_season": lambda t: kde(t, SEASON_MEASURES, points=200, by="season"),
+    "farm_pair_histograms": lambda t: pair_histograms(t, FARM_MEASURES, 10),
+    "farm_pair_diagonal_kde": lambda t: kde(t, FARM_MEASURES, points=200, extend=3.0),
+}
+
+
+def _report(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
+    return TABLE_REPORTS[name](farm_table(spark, data_dir))
 
 
 def farm_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """First ten rows of the farm table in arrival order."""
-    t = farm_table(spark, data_dir).select("seq", *FARM_COLUMNS)
-    return head(t, 10, ["seq"])
+    return _report("farm_head", spark, data_dir)
 
 
 def farm_table_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column counts, and each farm column's type and non-null count."""
-    return table_info(farm_table(spark, data_dir), FARM_COLUMNS)
+    return _report("farm_table_info", spark, data_dir)
 
 
 def farm_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, mean, sample deviation, min, exact quartiles, max of each measure."""
-    return describe(farm_table(spark, data_dir), FARM_MEASURES, name_col="measure")
+    return _report("farm_describe", spark, data_dir)
 
 
 def farm_describe_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact count, mean, min, max with sketch-based quartiles, for very large tables."""
-    return describe(farm_table(spark, data_dir), FARM_MEASURES, name_col="measure",
-                    with_std=False, approx_accuracy=10_000)
+    return _report("farm_describe_approx", spark, data_dir)
 
 
 def farm_missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null or NaN cells over the ten farm columns."""
-    return count_missing(farm_table(spark, data_dir), FARM_COLUMNS)
+    return _report("farm_missing_cells", spark, data_dir)
 
 
 def farm_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,109 +140,104 @@ def farm_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def farm_unique_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct non-null values of each farm column."""
-    return count_unique(farm_table(spark, data_dir), FARM_COLUMNS)
+    return _report("farm_unique_counts", spark, data_dir)
 
 
 def farm_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per value of each categorical column, ranked most frequent first."""
-    return value_counts(farm_table(spark, data_dir), FARM_CATEGORIES)
+    return _report("farm_category_counts", spark, data_dir)
 
 
 def farm_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentage of rows per value of each categorical column."""
-    return category_shares(farm_table(spark, data_dir), FARM_CATEGORIES)
+    return _report("farm_category_shares", spark, data_dir)
 
 
 def farm_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest and lowest value of five measures and the crop of the row holding it."""
-    return extremes(farm_table(spark, data_dir), EXTREME_METRICS, "crop_type", "seq")
+    return _report("farm_extremes", spark, data_dir)
 
 
 def farm_ids_by_crop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Farm ids per crop in arrival order, one entry per farm-table row."""
-    return collect_by(farm_table(spark, data_dir), "crop_type", "farm_id", "seq", "farm_ids")
+    return _report("farm_ids_by_crop", spark, data_dir)
 
 
 def farm_area_by_crop(spark: SparkSession, data_dir: str) -> DataFrame:
-    return total_by(farm_table(spark, data_dir), ["crop_type"], ["farm_area_acres"], ["total_area"])
+    """Total farm area per crop."""
+    return _report("farm_area_by_crop", spark, data_dir)
 
 
 def farm_totals_by_irrigation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return total_by(farm_table(spark, data_dir), ["irrigation_type"],
-                    ["yield_tons", "fertilizer_used_tons", "pesticide_used_kg", "water_usage_cubic_meters"],
-                    ["total_yield", "total_fertilizer", "total_pesticide", "total_water"])
+    """Total yield, fertilizer, pesticide and water per irrigation type."""
+    return _report("farm_totals_by_irrigation", spark, data_dir)
 
 
 def farm_pesticide_by_crop_season(spark: SparkSession, data_dir: str) -> DataFrame:
-    return total_by(farm_table(spark, data_dir), ["crop_type", "season"], ["pesticide_used_kg"],
-                    ["total_pesticide"])
+    """Total pesticide per crop and season."""
+    return _report("farm_pesticide_by_crop_season", spark, data_dir)
 
 
 def farm_mean_fertilizer_by_crop_soil(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mean_by(farm_table(spark, data_dir), ["crop_type", "soil_type"], "fertilizer_used_tons",
-                   "mean_fertilizer")
+    """Mean fertilizer per crop and soil type."""
+    return _report("farm_mean_fertilizer_by_crop_soil", spark, data_dir)
 
 
 def farm_mean_pesticide_by_crop_season(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mean_by(farm_table(spark, data_dir), ["crop_type", "season"], "pesticide_used_kg",
-                   "mean_pesticide")
+    """Mean pesticide per crop and season."""
+    return _report("farm_mean_pesticide_by_crop_season", spark, data_dir)
 
 
 def top_soil_by_fertilizer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per crop, the soil type with the highest mean fertilizer."""
-    return top_by_group(farm_mean_fertilizer_by_crop_soil(spark, data_dir), ["crop_type"], "soil_type",
-                        "mean_fertilizer", highest=True)
+    return _report("top_soil_by_fertilizer", spark, data_dir)
 
 
 def bottom_soil_by_fertilizer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per crop, the soil type with the lowest mean fertilizer."""
-    return top_by_group(farm_mean_fertilizer_by_crop_soil(spark, data_dir), ["crop_type"], "soil_type",
-                        "mean_fertilizer", highest=False)
+    return _report("bottom_soil_by_fertilizer", spark, data_dir)
 
 
 def top_season_by_pesticide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per crop, the season with the highest mean pesticide."""
-    return top_by_group(farm_mean_pesticide_by_crop_season(spark, data_dir), ["crop_type"], "season",
-                        "mean_pesticide", highest=True)
+    return _report("top_season_by_pesticide", spark, data_dir)
 
 
 def bottom_season_by_pesticide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per crop, the season with the lowest mean pesticide."""
-    return top_by_group(farm_mean_pesticide_by_crop_season(spark, data_dir), ["crop_type"], "season",
-                        "mean_pesticide", highest=False)
+    return _report("bottom_season_by_pesticide", spark, data_dir)
 
 
 def farm_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten equal-width bins per measure."""
-    return histogram(farm_table(spark, data_dir), FARM_MEASURES, 10)
+    return _report("farm_histograms", spark, data_dir)
 
 
 def farm_kde(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density on 200 points over each measure's range, with its ten-bin histogram scale."""
-    return kde(farm_table(spark, data_dir), FARM_MEASURES, points=200, scale_bins=10)
+    return _report("farm_kde", spark, data_dir)
 
 
 def farm_kde_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density from values moved to the centres of 10,000 bins (bounded work per measure)."""
-    return kde(farm_table(spark, data_dir), FARM_MEASURES, points=200, prebin=10_000)
+    return _report("farm_kde_binned", spark, data_dir)
 
 
 def farm_histograms_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-season histograms on shared, automatically sized bins."""
-    return histogram_by(farm_table(spark, data_dir), SEASON_MEASURES, "season")
+    return _report("farm_histograms_by_season", spark, data_dir)
 
 
 def farm_kde_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-season density, each season with its own bandwidth, on a shared grid."""
-    return kde(farm_table(spark, data_dir), SEASON_MEASURES, points=200, by="season")
+    return _report("farm_kde_by_season", spark, data_dir)
 
 
 def farm_pair_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joint 10-by-10 counts of every pair of measures."""
-    return pair_histograms(farm_table(spark, data_dir), FARM_MEASURES, 10)
+    return _report("farm_pair_histograms", spark, data_dir)
 
 
 def farm_pair_diagonal_kde(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density of each measure extended three bandwidths past its range."""
-    return kde(farm_table(spark, data_dir), FARM_MEASURES, points=200, extend=3.0)
-
+    return _report("farm_pair_diagonal_kde", spark, data_dir)

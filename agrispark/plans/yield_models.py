@@ -63,7 +63,11 @@ def encode_farms(spark: SparkSession, data_dir: str) -> Encoded:
     id codes, the encoding itself), so it is checkpointed once to the shared
     checkpoint folder instead of being rebuilt from the write log each time."""
     checkpoint_root(spark)
-    table = farm_table(spark, data_dir).checkpoint(eager=True)
+    return encode_table(farm_table(spark, data_dir).checkpoint(eager=True))
+
+
+def encode_table(table: DataFrame) -> Encoded:
+    """Encode an analysis-ready farm table (see :func:`encode_farms`)."""
     vocab = one_hot_vocab(table, FARM_CATEGORIES)
     codes, n_codes = dense_codes(table, "farm_id", "farm_id_code")
     coded = join_codes(table, codes, "farm_id", known_rows=n_codes)
@@ -94,10 +98,15 @@ def model_rows(enc: Encoded) -> DataFrame:
     return enc.table.where(complete)
 
 
+def split_of(enc: Encoded) -> DataFrame:
+    """Model rows with a 'split' column."""
+    return exact_split(model_rows(enc), "seq", TEST_FRACTION, SEED)
+
+
 def split_rows(spark: SparkSession, data_dir: str):
     """``(encoded, rows with a 'split' column)`` for the yield models."""
     enc = encode_farms(spark, data_dir)
-    return enc, exact_split(model_rows(enc), "seq", TEST_FRACTION, SEED)
+    return enc, split_of(enc)
 
 
 def yield_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,11 +115,17 @@ def yield_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("seq", "split")
 
 
+def scaled_of(enc: Encoded) -> DataFrame:
+    """Model rows with features scaled by training-row statistics."""
+    rows = split_of(enc)
+    stats = fit_standard_scaler(rows.where(F.col("split") == "train"), enc.features)
+    return standard_scale(rows, stats)
+
+
 def scaled_rows(spark: SparkSession, data_dir: str):
     """``(encoded, rows with features scaled by training-row statistics)``."""
-    enc, rows = split_rows(spark, data_dir)
-    stats = fit_standard_scaler(rows.where(F.col("split") == "train"), enc.features)
-    return enc, standard_scale(rows, stats)
+    enc = encode_farms(spark, data_dir)
+    return enc, scaled_of(enc)
 
 
 def yield_feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,12 +137,16 @@ def yield_feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training_frame_of(encode_farms(spark, data_dir))
+
+
+def training_frame_of(enc: Encoded) -> DataFrame:
     """Model rows with their split, target and assembled scaled features, cached.
 
     The five estimators each make many passes over the same rows, so the
     frame is persisted and sized to ``training_partitions``.
     """
-    enc, scaled = scaled_rows(spark, data_dir)
+    scaled = scaled_of(enc)
     frame = assembler(enc.features).transform(scaled).select("seq", "split", FARM_TARGET, "features")
     n = frame.count()
     return frame.repartition(training_partitions(n)).persist()
@@ -159,15 +178,28 @@ def yield_boosted_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yield_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test MSE and R² of the five regressors fitted on one cached split."""
-    frame = _training_frame(spark, data_dir)
+    return _comparison(spark, _training_frame(spark, data_dir))
+
+
+def model_comparison_of(spark: SparkSession, table: DataFrame) -> DataFrame:
+    """:func:`yield_model_comparison` over an analysis-ready farm table."""
+    return _comparison(spark, training_frame_of(encode_table(table)))
+
+
+def _comparison(spark: SparkSession, frame: DataFrame) -> DataFrame:
     scores = []
     for name, position, estimator in regressors(FARM_TARGET):
         preds = _predict(estimator, frame).where(F.col("split") == "test")
         m = regression_metrics(preds, FARM_TARGET, "prediction").collect()[0]
         scores.append((name, position, m["mse"], m["r2"], int(m["n"])))
+    frame.unpersist()
     return spark.createDataFrame(scores, "model string, position int, mse double, r2 double, n_test long")
 
 
+def best_yield_model_of(comparison: DataFrame) -> DataFrame:
+    return best_model(comparison).select("model", "mse", "r2")
+
+
 def best_yield_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regressor with the lowest test MSE (ties to the first declared) and its scores."""
-    return best_model(yield_model_comparison(spark, data_dir)).select("model", "mse", "r2")
+    return best_yield_model_of(yield_model_comparison(spark, data_dir))
