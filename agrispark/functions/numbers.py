@@ -25,9 +25,14 @@ def _col(c) -> Column:
 
 
 def decimal_number(c) -> Column:
-    """Text to double when it is a decimal number, else null."""
-    c = _col(c)
-    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
+    """Text to double when it is a decimal number, else null.
+
+    Written so that the input expression appears once: the anchored match is
+    the whole text or nothing, and the empty string casts to null. Parsers
+    stack several such steps, and each repeated reference would double the
+    generated code.
+    """
+    return F.regexp_extract(_col(c), DECIMAL_PATTERN, 0).try_cast("double")
 
 
 def decimal_comma_number(c) -> Column:
@@ -41,14 +46,12 @@ def integer_part(c) -> Column:
     ``'12.5'`` gives 12 and ``'-3.9'`` gives -3, as a lenient integer cast
     does; values outside the int range give null.
     """
-    digits = F.regexp_extract(_col(c), INTEGER_PART_PATTERN, 1)
-    return F.when(digits != "", digits.try_cast("int"))
+    return F.regexp_extract(_col(c), INTEGER_PART_PATTERN, 1).try_cast("int")
 
 
 def integer_literal(c) -> Column:
     """Text to int when it is a whole number (no fraction), else null."""
-    c = _col(c)
-    return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("int"))
+    return F.regexp_extract(_col(c), INTEGER_PATTERN, 0).try_cast("int")
 
 
 def nan_to_null(c) -> Column:

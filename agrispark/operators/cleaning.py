@@ -36,8 +36,7 @@ def drop_missing(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     cols = list(cols or df.columns)
     floats = {f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))}
     cond = reduce(lambda a, b: a & b,
-                  [(F.col(c).isNotNull() & ~F.isnan(c)) if c in floats else F.col(c).isNotNull()
-                   for c in cols])
+                  [nan_to_null(c).isNotNull() if c in floats else F.col(c).isNotNull() for c in cols])
     return df.where(cond)
 
 

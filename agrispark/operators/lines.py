@@ -22,6 +22,18 @@ from agrispark.functions import (
 )
 
 
+def project_once(df: DataFrame, cols: Sequence[Column]) -> DataFrame:
+    """``df.select(*cols)``, evaluated exactly once per row.
+
+    Filters on parsed fields would otherwise be pushed below the projection
+    with the whole parsing expression copied into every condition, which
+    multiplies the work and produces generated methods too large for the JIT.
+    Emitting the row through ``inline`` of a one-element array keeps those
+    filters above the parse.
+    """
+    return df.select(F.inline(F.array(F.struct(*cols))))
+
+
 def decode_payload(df: DataFrame, value_col: str = "value", out_col: str = "text") -> DataFrame:
     """Add the UTF-8 text of a binary payload column."""
     return df.withColumn(out_col, utf8_text(value_col))
@@ -72,4 +84,4 @@ def parse_delimited(df: DataFrame, fields: Sequence[tuple[str, str]], sep: str,
     """Split ``line_col`` on ``sep`` (no quoting) and type the fields by position."""
     keep = [c for c in df.columns if c != line_col] if keep is None else list(keep)
     parts = F.split(F.col(line_col), re.escape(sep), -1)
-    return df.select(*keep, *field_expressions(parts, fields))
+    return project_once(df, [*[F.col(c) for c in keep], *field_expressions(parts, fields)])

@@ -126,7 +126,10 @@ def iqr_fences(df: DataFrame, col: str, k: float = 1.5,
                         max_distinct_in_task=max_distinct_in_task).collect()
     if not q:
         return {"q1": None, "q3": None, "iqr": None, "lower": None, "upper": None}
-    q1, q3 = q[0]["q_0"], q[0]["q_1"]
+    return _fences(q[0]["q_0"], q[0]["q_1"], k)
+
+
+def _fences(q1: float, q3: float, k: float) -> dict:
     iqr = q3 - q1
     return {"q1": q1, "q3": q3, "iqr": iqr, "lower": q1 - k * iqr, "upper": q3 + k * iqr}
 
@@ -136,31 +139,43 @@ def remove_outliers_iqr(df: DataFrame, cols: Sequence[str], k: float = 1.5,
     """Sequential IQR filtering: one pass per column, each on the survivors of the last.
 
     Fences of a pass depend on the rows kept by earlier passes, so the passes
-    cannot be merged. Each pass computes its fences exactly on the persisted
-    survivors and filters with them as literals (both ends inclusive). Returns
-    ``(kept, passes)``: ``kept`` is the input lazily filtered by all fences
-    (nothing stays cached), ``passes`` lists per column the rows in, the
-    quartiles and fences, and the rows out.
+    cannot be merged. The input is cached; one distinct-count check covers all
+    columns (filtering only removes values). Each pass is then one aggregate
+    over the survivors giving their count and the column's exact quartiles,
+    and the fences join the filter as literals (both ends inclusive). Returns
+    ``(kept, passes)``: ``kept`` is the input lazily filtered by all fences,
+    ``passes`` lists per column the rows in, quartiles, fences and rows out.
     """
-    current = df.persist()
-    cached = [current]
+    base = df.persist()
+    small = _max_distinct(long_values(base, cols), ["column"], "value") <= max_distinct_in_task
     passes = []
     conditions = []
-    rows_in = current.count()
+    current = base
     for i, c in enumerate(cols):
-        if rows_in == 0:
-            passes.append({"pass": i + 1, "column_name": c, "rows_in": 0, "q1": None, "q3": None,
+        if small:
+            row = current.agg(F.count(F.lit(1)).alias("n"),
+                              F.percentile(F.col(c).cast("double"), F.array(F.lit(0.25), F.lit(0.75))).alias("q")
+                              ).collect()[0]
+            rows_in = row["n"]
+            q = row["q"] if rows_in else None
+        else:
+            rows_in = current.count()
+            qs = exact_quantiles(current.select(c), [c], [0.25, 0.75], max_distinct_in_task=0).collect() \
+                if rows_in else []
+            q = [qs[0]["q_0"], qs[0]["q_1"]] if qs else None
+        if passes:
+            passes[-1]["rows_out"] = rows_in
+        if not rows_in or q is None:
+            passes.append({"pass": i + 1, "column_name": c, "rows_in": rows_in, "q1": None, "q3": None,
                            "iqr": None, "lower": None, "upper": None, "rows_out": 0})
             continue
-        f = iqr_fences(current, c, k, max_distinct_in_task)
+        f = _fences(q[0], q[1], k)
         cond = F.col(c).between(F.lit(f["lower"]), F.lit(f["upper"]))
         conditions.append(cond)
-        nxt = current.where(cond).persist()
-        cached.append(nxt)
-        rows_out = nxt.count()
-        passes.append({"pass": i + 1, "column_name": c, "rows_in": rows_in, **f, "rows_out": rows_out})
-        current, rows_in = nxt, rows_out
-    for c in cached:
-        c.unpersist()
+        current = current.where(cond)
+        passes.append({"pass": i + 1, "column_name": c, "rows_in": rows_in, **f, "rows_out": None})
+    if passes and passes[-1]["rows_out"] is None:
+        passes[-1]["rows_out"] = current.count()
+    base.unpersist()
     kept = df.where(reduce(lambda a, b: a & b, conditions)) if conditions else df
     return kept, passes

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from agrispark.functions import decimal_number
 from agrispark.operators.cleaning import drop_duplicates_first, drop_missing
 from agrispark.operators.distribution import histogram
+from agrispark.operators.lines import project_once
 from agrispark.operators.features import exact_split, fit_standard_scaler, scaling_sql, standard_scale
 from agrispark.operators.metrics import accuracy, classification_report
 from agrispark.operators.models import crop_pipeline, load_model, save_model, training_partitions
@@ -32,7 +33,7 @@ from agrispark.operators.quantiles import describe, remove_outliers_iqr
 from agrispark.operators.ranking import dense_codes
 from agrispark.plans.tables import read_table
 from agrispark.schemas import SHEET_COLUMNS, SHEET_FEATURES, SHEET_INTEGERS, SHEET_LABEL, SHEET_MEASURES
-from agrispark.session import checkpoint_root, work_dir
+from agrispark.session import checkpoint_root, materialize, work_dir
 from agrispark.sources.sheets import sheet_rows, write_delimited
 
 SEED = 42
@@ -47,10 +48,10 @@ def read_soil_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_sheet(sheet: DataFrame) -> DataFrame:
     """Decimal commas to points in every text field; measures to doubles; drop incomplete and repeated rows."""
-    fixed = sheet.select(
-        "line_id", *SHEET_INTEGERS,
+    fixed = project_once(sheet, [
+        F.col("line_id"), *[F.col(c) for c in SHEET_INTEGERS],
         *[decimal_number(F.translate(F.col(c), ",", ".")).alias(c) for c in SHEET_MEASURES],
-        F.translate(F.col(SHEET_LABEL), ",", ".").alias(SHEET_LABEL))
+        F.translate(F.col(SHEET_LABEL), ",", ".").alias(SHEET_LABEL)])
     complete = drop_missing(fixed, SHEET_COLUMNS)
     return drop_duplicates_first(complete, SHEET_COLUMNS, "line_id")
 
@@ -71,12 +72,12 @@ class CropJob:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return clean_sheet(self.sheet).checkpoint(eager=True)
+        return materialize(clean_sheet(self.sheet), "clean_sheet")
 
     @cached_property
     def _outliers(self):
         kept, passes = remove_outliers_iqr(self.clean, SHEET_FEATURES, 1.5)
-        return kept.checkpoint(eager=True), passes
+        return materialize(kept, "outlier_free"), passes
 
     @property
     def kept(self) -> DataFrame:
@@ -101,7 +102,7 @@ class CropJob:
 
     @cached_property
     def split(self) -> DataFrame:
-        return exact_split(self.kept, "line_id", TEST_FRACTION, SEED).checkpoint(eager=True)
+        return materialize(exact_split(self.kept, "line_id", TEST_FRACTION, SEED), "crop_split")
 
     @cached_property
     def _model(self):
@@ -125,7 +126,7 @@ class CropJob:
     @cached_property
     def predictions(self) -> DataFrame:
         out = self.model.transform(self.test_rows).select("line_id", SHEET_LABEL, "predicted_label")
-        return out.checkpoint(eager=True)
+        return materialize(out, "crop_predictions")
 
     def write_clean(self) -> str:
         return write_delimited(self.clean.orderBy("line_id").select(*SHEET_COLUMNS),
@@ -258,7 +259,7 @@ def recommend_crops(spark: SparkSession, data_dir: str) -> DataFrame:
     job.write_splits()
     reloaded = job.save_and_reload()
     preds = reloaded.transform(job.test_rows).select("line_id", SHEET_LABEL, "predicted_label")
-    preds = preds.checkpoint(eager=True)
+    preds = materialize(preds, "crop_predictions")
     accuracy(preds, SHEET_LABEL, "predicted_label").write.mode("overwrite").parquet(
         f"{job.out_dir}/reports/accuracy")
     report = classification_report(preds, SHEET_LABEL, "predicted_label")

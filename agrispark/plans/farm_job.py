@@ -15,7 +15,7 @@ from agrispark.operators.profile import count_duplicates
 from agrispark.plans.farm import TABLE_REPORTS, analysis_table, farm_latest_state, farm_log
 from agrispark.plans.yield_models import best_yield_model_of, model_comparison_of
 from agrispark.schemas import FARM_COLUMNS
-from agrispark.session import checkpoint_root, work_dir
+from agrispark.session import checkpoint_root, materialize, work_dir
 
 
 def analyze_farms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def analyze_farms(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     checkpoint_root(spark)
     out = work_dir(spark, "analyze_farms")
-    table = analysis_table(farm_latest_state(spark, data_dir)).checkpoint(eager=True)
+    table = materialize(analysis_table(farm_latest_state(spark, data_dir)), "farm_table")
     index = []
     reports = dict(TABLE_REPORTS)
     for name, build in reports.items():

@@ -38,7 +38,7 @@ from agrispark.operators.models import (
 )
 from agrispark.operators.ranking import dense_codes
 from agrispark.plans.farm import farm_table
-from agrispark.session import checkpoint_root
+from agrispark.session import checkpoint_root, materialize
 from agrispark.schemas import FARM_CATEGORIES, FARM_MEASURES, FARM_TARGET
 
 SEED = 42
@@ -63,7 +63,7 @@ def encode_farms(spark: SparkSession, data_dir: str) -> Encoded:
     id codes, the encoding itself), so it is checkpointed once to the shared
     checkpoint folder instead of being rebuilt from the write log each time."""
     checkpoint_root(spark)
-    return encode_table(farm_table(spark, data_dir).checkpoint(eager=True))
+    return encode_table(materialize(farm_table(spark, data_dir), "farm_table"))
 
 
 def encode_table(table: DataFrame) -> Encoded:

@@ -59,3 +59,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet below the shared checkpoint root and read it back.
+
+    Used where one intermediate table feeds several later passes: the lineage
+    is cut, the table is computed exactly once, and later readers get column
+    pruning and filter pushdown. Executors lost later re-read the files
+    instead of recomputing the whole plan.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark, name)}/table"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -6,12 +6,14 @@ The sheet arrives as one row per file line (``line_id``, ``file_name``,
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrispark.functions import integer_literal, strip_one_trailing_cr
+from agrispark.operators.lines import project_once
 
 
 def sheet_rows(lines: DataFrame, columns: Sequence[str], integers: Sequence[str], sep: str = ";") -> DataFrame:
@@ -26,13 +28,15 @@ def sheet_rows(lines: DataFrame, columns: Sequence[str], integers: Sequence[str]
     text = strip_one_trailing_cr("line")
     body = lines.where(F.col("line_no") != 0).select("line_id", text.alias("_line")) \
         .where(F.trim(F.col("_line"), F.lit(" \t")) != "")
-    parts = F.split(F.col("_line"), f"{sep}[ \\t]*", -1)
+    # A one-character separator takes Java's non-regex split path.
+    parts = F.split(F.col("_line"), re.escape(sep), -1)
     out = []
     for i, c in enumerate(columns):
         raw = F.get(parts, i)
-        raw = F.when(raw != "", raw)
-        out.append((integer_literal(raw) if c in integers else raw).alias(c))
-    return body.select("line_id", *out)
+        if i > 0:
+            raw = F.ltrim(raw, F.lit(" \t"))
+        out.append((integer_literal(raw) if c in integers else F.nullif(raw, F.lit(""))).alias(c))
+    return project_once(body, [F.col("line_id"), *out])
 
 
 def read_sheet_folder(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
