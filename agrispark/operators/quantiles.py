@@ -102,8 +102,13 @@ def describe(df: DataFrame, cols: Sequence[str], name_col: str = "column",
         stats.append(F.percentile_approx("value", [0.25, 0.5, 0.75], approx_accuracy).alias("_pa"))
         agg = long.groupBy(name_col).agg(*stats)
         agg = agg.select("*", *[F.col("_pa")[i].alias(f"q_{i}") for i in range(3)]).drop("_pa")
+    elif _max_distinct(long, [name_col], "value") <= max_distinct_in_task:
+        # Small enough for the in-memory exact percentile: one aggregate pass.
+        stats.append(F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_p"))
+        agg = long.groupBy(name_col).agg(*stats)
+        agg = agg.select("*", *[F.col("_p")[i].alias(f"q_{i}") for i in range(3)]).drop("_p")
     else:
-        qs = exact_quantiles_long(long, [0.25, 0.5, 0.75], [name_col], "value", max_distinct_in_task)
+        qs = exact_quantiles_long(long, [0.25, 0.5, 0.75], [name_col], "value", max_distinct_in_task=0)
         agg = long.groupBy(name_col).agg(*stats).join(qs, name_col, "left")
     names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)],
                                             f"{name_col} string, _pos int")
