@@ -43,9 +43,18 @@ def farm_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "farm_log")
 
 
-def farm_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed farm table as stored: last write per key, NaN and nulls as written."""
-    return latest_per_key(farm_log(spark, data_dir), FARM_KEY, ["seq"])
+def farm_latest_state(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """The keyed farm table as stored: last write per key, NaN and nulls as written.
+
+    With ``columns``, only those columns (plus the key and ``seq``) are read and
+    carried through the shuffle: the winning row of a key does not depend on
+    the other columns, and the row struct of ``max_by`` cannot be pruned later.
+    """
+    log = farm_log(spark, data_dir)
+    if columns is not None:
+        keep = ["seq", *FARM_KEY, *[c for c in columns if c not in FARM_KEY and c != "seq"]]
+        log = log.select(*keep)
+    return latest_per_key(log, FARM_KEY, ["seq"])
 
 
 def analysis_table(latest: DataFrame) -> DataFrame:
@@ -53,9 +62,10 @@ def analysis_table(latest: DataFrame) -> DataFrame:
     return nans_to_nulls(latest, FARM_MEASURES)
 
 
-def farm_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed farm table for analysis."""
-    return analysis_table(farm_latest_state(spark, data_dir))
+def farm_table(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """The keyed farm table for analysis (optionally only some columns)."""
+    latest = farm_latest_state(spark, data_dir, columns)
+    return nans_to_nulls(latest, [m for m in FARM_MEASURES if m in latest.columns])
 
 
 # Reports over the analysis table, by name. Each takes the table and returns a DataFrame.
@@ -104,8 +114,38 @@ TABLE_REPORTS = {
 }
 
 
+# Columns each report reads (the key and seq are always kept).
+_ALL = FARM_COLUMNS
+_MEANS = ["fertilizer_used_tons", "pesticide_used_kg", "soil_type"]
+REPORT_COLUMNS = {
+    "farm_extremes": FARM_MEASURES,
+    "farm_ids_by_crop": [],
+    "farm_area_by_crop": ["farm_area_acres"],
+    "farm_totals_by_irrigation": ["irrigation_type", "yield_tons", "fertilizer_used_tons", "pesticide_used_kg",
+                                  "water_usage_cubic_meters"],
+    "farm_pesticide_by_crop_season": ["pesticide_used_kg"],
+    "farm_mean_fertilizer_by_crop_soil": _MEANS,
+    "farm_mean_pesticide_by_crop_season": _MEANS,
+    "top_soil_by_fertilizer": _MEANS,
+    "bottom_soil_by_fertilizer": _MEANS,
+    "top_season_by_pesticide": _MEANS,
+    "bottom_season_by_pesticide": _MEANS,
+    "farm_describe": FARM_MEASURES,
+    "farm_describe_approx": FARM_MEASURES,
+    "farm_histograms": FARM_MEASURES,
+    "farm_kde": FARM_MEASURES,
+    "farm_kde_binned": FARM_MEASURES,
+    "farm_histograms_by_season": FARM_MEASURES,
+    "farm_kde_by_season": FARM_MEASURES,
+    "farm_pair_histograms": FARM_MEASURES,
+    "farm_pair_diagonal_kde": FARM_MEASURES,
+    "farm_category_counts": FARM_CATEGORIES,
+    "farm_category_shares": FARM_CATEGORIES,
+}
+
+
 def _report(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
-    return TABLE_REPORTS[name](farm_table(spark, data_dir))
+    return TABLE_REPORTS[name](farm_table(spark, data_dir, REPORT_COLUMNS.get(name, _ALL)))
 
 
 def farm_head(spark: SparkSession, data_dir: str) -> DataFrame:
