@@ -12,6 +12,9 @@ from agrispark.operators.ranking import top_by_group
 from agrispark.operators.aggregate import mean_by
 from agrispark.plans.tables import read_table
 from agrispark.schemas import (
+    CLIMATE_BANDS,
+    CLIMATE_FIELDS,
+    CLIMATE_SEPARATOR,
     FARM_FIELDS,
     FARM_ID_PATTERN,
     FARM_KEY,
@@ -91,3 +94,26 @@ def top_soil_by_fertilizer_from_feed(spark: SparkSession, data_dir: str) -> Data
     means = mean_by(table, ["crop_type", "soil_type"], "fertilizer_used_tons", "mean_fertilizer")
     means = means.withColumn("mean_fertilizer", F.col("mean_fertilizer"))
     return top_by_group(means, ["crop_type"], "soil_type", "mean_fertilizer", highest=True)
+
+
+def climate_lines_parsed(feed: DataFrame) -> DataFrame:
+    """Every climate line typed into year, month, latitude band and fifteen longitude bands."""
+    return parse_delimited(feed_lines(feed), CLIMATE_FIELDS, CLIMATE_SEPARATOR, keep=[*FEED_KEEP, "line_pos"])
+
+
+def climate_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per latitude band and longitude band: count, mean, minimum and maximum reading.
+
+    Only climate records count: lines with a year, a month and a latitude
+    band (headers, blanks and stray soil lines on the shared topic drop out);
+    each band uses its non-null readings. One aggregate pass with partial
+    aggregation over the unpivoted bands.
+    """
+    parsed = climate_lines_parsed(read_table(spark, data_dir, "climate_feed"))
+    records = parsed.where(F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("lat").isNotNull())
+    long = (records.select("lat", *CLIMATE_BANDS)
+            .unpivot(["lat"], CLIMATE_BANDS, "band", "value")
+            .where(F.col("value").isNotNull()))
+    return long.groupBy("lat", "band").agg(
+        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
+        F.min("value").alias("min"), F.max("value").alias("max"))

@@ -100,3 +100,23 @@ def test_keyed_table_from_feed_is_last_line_per_key(spark, request, folder):
     for crop, (soil, mean) in top.items():
         assert got[crop][0] == soil
         assert abs(got[crop][1] - mean) <= 1e-9 * max(1.0, abs(mean))
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_climate_band_summary(spark, request, folder):
+    from agrispark.schemas import CLIMATE_BANDS, CLIMATE_FIELDS
+    data_dir = request.getfixturevalue(folder)
+    acc = {}
+    for *_, line in _lines(data_dir, "climate_feed"):
+        f = _parse(line, CLIMATE_FIELDS, ";")
+        if f[0] is None or f[1] is None or f[2] is None:
+            continue
+        for band, v in zip(CLIMATE_BANDS, f[3:]):
+            if v is not None:
+                acc.setdefault((f[2], band), []).append(v)
+    got = {(r["lat"], r["band"]): r for r in feeds.climate_band_summary(spark, data_dir).collect()}
+    assert got.keys() == acc.keys()
+    for key, vals in acc.items():
+        r = got[key]
+        assert r["count"] == len(vals) and r["min"] == min(vals) and r["max"] == max(vals)
+        assert abs(r["mean"] - sum(vals) / len(vals)) <= 1e-9 * max(1.0, abs(r["mean"]))
