@@ -117,3 +117,26 @@ def climate_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return long.groupBy("lat", "band").agg(
         F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
         F.min("value").alias("min"), F.max("value").alias("max"))
+
+
+def farm_feed_replays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Farm messages whose payload repeats an earlier message, with the message they repeat.
+
+    "Earlier" is arrival order (message time, partition, offset). The first
+    arrival of each payload is found with a grouped ``min_by`` over a hash of
+    the payload (partial aggregation keeps a payload replayed many times to
+    one row per task), then joined back on the hash and payload.
+    """
+    feed = read_table(spark, data_dir, "farm_feed").select(
+        "msg_id", "msg_ts", "kafka_partition", "kafka_offset", "value",
+        F.xxhash64("value").alias("_h"))
+    order = F.struct("msg_ts", "kafka_partition", "kafka_offset")
+    first = feed.groupBy("_h", "value").agg(
+        F.min_by(F.struct("msg_id", "kafka_partition", "kafka_offset"), order).alias("_first"),
+        F.min(order).alias("_first_order"))
+    joined = feed.join(first, ["_h", "value"])
+    return (joined.where(order > F.col("_first_order"))
+            .select("msg_id", "kafka_partition", "kafka_offset",
+                    F.col("_first.msg_id").alias("replays_msg_id"),
+                    F.col("_first.kafka_partition").alias("replays_partition"),
+                    F.col("_first.kafka_offset").alias("replays_offset")))

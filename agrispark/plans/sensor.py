@@ -34,3 +34,19 @@ def publish_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = sensor_messages(read_table(spark, data_dir, "sensor_readings"))
     publish(messages, f"{work_dir(spark, 'sensor_messages')}/messages")
     return messages
+
+
+def sensor_repeated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings that repeat an earlier reading's time and measures under a new id.
+
+    Each group of identical readings keeps its smallest id as the original;
+    every other id in the group is listed with the id it repeats. The group
+    minimum is a partial aggregate, so even a hot group of copies reaches the
+    join as one row per task.
+    """
+    cols = ["ts", *SENSOR_MEASURES]
+    readings = read_table(spark, data_dir, "sensor_readings")
+    originals = readings.groupBy(*cols).agg(F.min("reading_id").alias("repeats_reading_id"))
+    joined = readings.join(originals, [readings[c].eqNullSafe(originals[c]) for c in cols])
+    return (joined.where(F.col("reading_id") != F.col("repeats_reading_id"))
+            .select("reading_id", "repeats_reading_id"))

@@ -120,3 +120,20 @@ def test_climate_band_summary(spark, request, folder):
         r = got[key]
         assert r["count"] == len(vals) and r["min"] == min(vals) and r["max"] == max(vals)
         assert abs(r["mean"] - sum(vals) / len(vals)) <= 1e-9 * max(1.0, abs(r["mean"]))
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_farm_feed_replays(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    pdf = pd.read_parquet(os.path.join(data_dir, "farm_feed.parquet"))
+    pdf["value"] = pdf["value"].map(bytes)
+    pdf = pdf.sort_values(["msg_ts", "kafka_partition", "kafka_offset"])
+    first = {}
+    expected = set()
+    for row in pdf.itertuples():
+        if row.value in first:
+            expected.add((row.msg_id, first[row.value]))
+        else:
+            first[row.value] = row.msg_id
+    got = {(r["msg_id"], r["replays_msg_id"]) for r in feeds.farm_feed_replays(spark, data_dir).collect()}
+    assert got == expected

@@ -58,7 +58,7 @@ def test_exact_quantiles_both_strategies(spark, limit):
             assert math.isclose(got[c][f"q_{i}"], e, rel_tol=1e-12), (c, i)
 
 
-def test_iqr_fixture_and_sequential_passes(spark):
+def test_iqr_small_example_and_sequential_passes(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "x double")
     f = iqr_fences(df, "x")
     assert (f["q1"], f["q3"], f["lower"], f["upper"]) == (1.75, 4.75, -2.75, 9.25)

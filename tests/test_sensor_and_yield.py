@@ -72,3 +72,12 @@ def test_forest_beats_mean(spark, small_dir):
     test = preds.where("split = 'test'").toPandas()
     mse = ((test["yield_tons"] - test["prediction"]) ** 2).mean()
     assert mse < ((test["yield_tons"] - train_mean) ** 2).mean()
+
+
+def test_sensor_repeated_readings(spark, odd_dir):
+    pdf = pd.read_parquet(os.path.join(odd_dir, "sensor_readings.parquet"))
+    key = pdf[["ts", "temperature", "humidity_soil", "air_quality"]].astype(str).agg("|".join, axis=1)
+    first = pdf.assign(key=key).groupby("key")["reading_id"].transform("min")
+    expected = {(r, f) for r, f in zip(pdf["reading_id"], first) if r != f}
+    got = {(r[0], r[1]) for r in sensor.sensor_repeated_readings(spark, odd_dir).collect()}
+    assert got == expected
