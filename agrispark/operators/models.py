@@ -23,11 +23,13 @@ SEED = 42
 # costs a pass over the data); ten levels give up to 1024 leaves per tree.
 FOREST_MAX_DEPTH = 10
 FOREST_MAX_BINS = 32
-# Memory for node statistics per task during tree growth.
-TREE_MEMORY_MB = 128
-# Training rows per partition: small tables train in few tasks, which keeps
-# per-pass scheduling cost and concurrent node-statistics buffers low.
-TRAIN_ROWS_PER_PARTITION = 500_000
+# Memory for node statistics per task during tree growth; several tasks hold
+# such a buffer at once, so it stays well below an executor's heap share.
+TREE_MEMORY_MB = 64
+# Training rows per partition. Tree passes are CPU-bound per row and tree, so
+# even small tables are spread over a few tasks (at most half the default
+# parallelism, keeping room for concurrent node-statistics buffers).
+TRAIN_ROWS_PER_PARTITION = 4_000
 
 
 @dataclass(frozen=True)
@@ -120,8 +122,9 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def training_partitions(n_rows: int) -> int:
-    return max(1, -(-n_rows // TRAIN_ROWS_PER_PARTITION))
+def training_partitions(n_rows: int, parallelism: int = 8) -> int:
+    """Partitions for a training table of ``n_rows`` rows."""
+    return max(1, min(-(-n_rows // TRAIN_ROWS_PER_PARTITION), max(1, parallelism // 2)))
 
 
 def fit_predict(estimator, train: DataFrame, rows: DataFrame):

@@ -110,7 +110,7 @@ class CropJob:
                              [c + SCALED_SUFFIX for c in SHEET_FEATURES], self.labels, SHEET_LABEL)
         train = self.split.where(F.col("split") == "train")
         n = train.count()
-        train = train.repartition(training_partitions(n)).persist()
+        train = train.repartition(training_partitions(n, self.spark.sparkContext.defaultParallelism)).persist()
         model = pipe.fit(train)
         train.unpersist()
         return model

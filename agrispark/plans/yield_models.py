@@ -149,7 +149,7 @@ def training_frame_of(enc: Encoded) -> DataFrame:
     scaled = scaled_of(enc)
     frame = assembler(enc.features).transform(scaled).select("seq", "split", FARM_TARGET, "features")
     n = frame.count()
-    return frame.repartition(training_partitions(n)).persist()
+    return frame.repartition(training_partitions(n, frame.sparkSession.sparkContext.defaultParallelism)).persist()
 
 
 def _predict(model_estimator, frame: DataFrame) -> DataFrame:
