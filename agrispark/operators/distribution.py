@@ -77,19 +77,21 @@ def auto_bin_count(n: Column, lo: Column, hi: Column, iqr: Column) -> Column:
 
 
 def histogram_by(df: DataFrame, cols: Sequence[str], by: str, name_col: str = "measure",
-                 bins: int | None = None) -> DataFrame:
+                 bins: int | None = None, in_task: bool | None = None) -> DataFrame:
     """Per-facet histograms on edges shared by all facets of a column.
 
     Only rows with a non-null ``by`` take part. With ``bins=None`` the bin
     count is NumPy's automatic choice over all facets' values (which needs
-    the exact interquartile range). Every bin appears for every facet present.
+    the exact interquartile range; ``in_task`` is as for
+    :func:`agrispark.operators.quantiles.exact_quantiles_long`). Every bin
+    appears for every facet present.
     """
     rows = df.where(F.col(by).isNotNull())
     long = long_values(rows, cols, [by], name_col)
     stats = long.groupBy(name_col).agg(F.count(F.lit(1)).alias("_n"), F.min("value").alias("_min"),
                                        F.max("value").alias("_max"))
     if bins is None:
-        q = exact_quantiles_long(long.select(name_col, "value"), [0.25, 0.75], [name_col])
+        q = exact_quantiles_long(long.select(name_col, "value"), [0.25, 0.75], [name_col], in_task=in_task)
         stats = stats.join(q, name_col)
         count = auto_bin_count(F.col("_n"), F.col("_min"), F.col("_max"), F.col("q_1") - F.col("q_0"))
     else:

@@ -39,16 +39,30 @@ def _max_distinct(long: DataFrame, keys: Sequence[str], value_col: str) -> int:
     return int(row[0]["m"] or 0)
 
 
+def fits_in_task(df: DataFrame, cols: Sequence[str], max_distinct_in_task: int = MAX_DISTINCT_IN_TASK) -> bool:
+    """Whether every column of ``cols`` has at most ``max_distinct_in_task`` distinct values.
+
+    Run it on the cheapest table whose values include the ones to be ranked
+    (for a keyed table, its write log): a plain scan with a sketch per column.
+    """
+    return _max_distinct(long_values(df, cols), ["column"], "value") <= max_distinct_in_task
+
+
 def exact_quantiles_long(long: DataFrame, probs: Sequence[float], keys: Sequence[str],
                          value_col: str = "value",
-                         max_distinct_in_task: int = MAX_DISTINCT_IN_TASK) -> DataFrame:
+                         max_distinct_in_task: int = MAX_DISTINCT_IN_TASK,
+                         in_task: bool | None = None) -> DataFrame:
     """Exact quantiles per ``keys`` group of a long table: ``(keys..., q_0, q_1, ...)``.
 
-    Output columns are named ``q_<i>`` for the i-th probability.
+    Output columns are named ``q_<i>`` for the i-th probability. ``in_task``
+    says whether each group's distinct values fit one task (see
+    :func:`fits_in_task`); when None it is checked on ``long`` itself.
     """
     probs = [float(p) for p in probs]
     names = [f"q_{i}" for i in range(len(probs))]
-    if _max_distinct(long, keys, value_col) <= max_distinct_in_task:
+    if in_task is None:
+        in_task = _max_distinct(long, keys, value_col) <= max_distinct_in_task
+    if in_task:
         agg = long.groupBy(*keys).agg(F.percentile(value_col, F.array(*[F.lit(p) for p in probs])).alias("_p"))
         return agg.select(*keys, *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
     return _distributed_quantiles(long, probs, keys, value_col, names)
@@ -86,12 +100,13 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
 
 def describe(df: DataFrame, cols: Sequence[str], name_col: str = "column",
              with_std: bool = True, approx_accuracy: int | None = None,
-             max_distinct_in_task: int = MAX_DISTINCT_IN_TASK) -> DataFrame:
+             max_distinct_in_task: int = MAX_DISTINCT_IN_TASK, in_task: bool | None = None) -> DataFrame:
     """count, mean, std (n-1), min, q25, q50, q75, max per column over non-null values.
 
     With ``approx_accuracy`` the quartiles come from ``percentile_approx`` (values
     present in the data, rank error at most ``n / accuracy``) and need no sort.
     Every column gets a row; all but ``count`` are null without values.
+    ``in_task`` is as for :func:`exact_quantiles_long`.
     """
     long = long_values(df, cols, (), name_col)
     stats = [F.count("value").alias("count"), F.avg("value").alias("mean")]
@@ -102,7 +117,7 @@ def describe(df: DataFrame, cols: Sequence[str], name_col: str = "column",
         stats.append(F.percentile_approx("value", [0.25, 0.5, 0.75], approx_accuracy).alias("_pa"))
         agg = long.groupBy(name_col).agg(*stats)
         agg = agg.select("*", *[F.col("_pa")[i].alias(f"q_{i}") for i in range(3)]).drop("_pa")
-    elif _max_distinct(long, [name_col], "value") <= max_distinct_in_task:
+    elif in_task if in_task is not None else _max_distinct(long, [name_col], "value") <= max_distinct_in_task:
         # Small enough for the in-memory exact percentile: one aggregate pass.
         stats.append(F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_p"))
         agg = long.groupBy(name_col).agg(*stats)

@@ -21,7 +21,7 @@ from agrispark.operators.profile import (
     table_info,
     value_counts,
 )
-from agrispark.operators.quantiles import describe
+from agrispark.operators.quantiles import describe, fits_in_task
 from agrispark.operators.ranking import head, top_by_group
 from agrispark.plans.tables import read_table
 from agrispark.schemas import FARM_CATEGORIES, FARM_COLUMNS, FARM_KEY, FARM_MEASURES
@@ -144,8 +144,21 @@ REPORT_COLUMNS = {
 }
 
 
+# Reports that rank values exactly, and the measures they rank.
+_EXACT_QUANTILES = {"farm_describe": FARM_MEASURES, "farm_histograms_by_season": SEASON_MEASURES}
+
+
 def _report(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
-    return TABLE_REPORTS[name](farm_table(spark, data_dir, REPORT_COLUMNS.get(name, _ALL)))
+    table = farm_table(spark, data_dir, REPORT_COLUMNS.get(name, _ALL))
+    if name in _EXACT_QUANTILES:
+        # The keyed table's values are a subset of the log's, so a sketch over
+        # the log's columns (a scan, no shuffle) bounds them without building
+        # the keyed table twice.
+        small = fits_in_task(farm_log(spark, data_dir), _EXACT_QUANTILES[name])
+        if name == "farm_describe":
+            return describe(table, FARM_MEASURES, name_col="measure", in_task=small)
+        return histogram_by(table, SEASON_MEASURES, "season", in_task=small)
+    return TABLE_REPORTS[name](table)
 
 
 def farm_head(spark: SparkSession, data_dir: str) -> DataFrame:
