@@ -77,14 +77,15 @@ def auto_bin_count(n: Column, lo: Column, hi: Column, iqr: Column) -> Column:
 
 
 def histogram_by(df: DataFrame, cols: Sequence[str], by: str, name_col: str = "measure",
-                 bins: int | None = None, in_task: bool | None = None) -> DataFrame:
+                 bins: int | None = None, in_task: bool | None = None,
+                 facets: Sequence[str] | None = None) -> DataFrame:
     """Per-facet histograms on edges shared by all facets of a column.
 
     Only rows with a non-null ``by`` take part. With ``bins=None`` the bin
     count is NumPy's automatic choice over all facets' values (which needs
     the exact interquartile range; ``in_task`` is as for
     :func:`agrispark.operators.quantiles.exact_quantiles_long`). Every bin
-    appears for every facet present.
+    appears for every facet present (``facets`` when the caller knows them).
     """
     rows = df.where(F.col(by).isNotNull())
     long = long_values(rows, cols, [by], name_col)
@@ -102,7 +103,7 @@ def histogram_by(df: DataFrame, cols: Sequence[str], by: str, name_col: str = "m
               .select(name_col, by, bin_index(F.col("value"), F.col("_lo"), F.col("_hi"),
                                              F.col("_bins")).alias("bin"))
               .groupBy(name_col, by, "bin").agg(F.count(F.lit(1)).alias("count")))
-    facets = distinct_small(rows, by)
+    facets = sorted(facets) if facets is not None else distinct_small(rows, by)
     grid = _bin_rows(stats, [name_col], "_bins")
     keyed_grid = grid.select("*", F.explode(F.array(*[F.lit(v) for v in facets])).alias(by)) \
         if facets else grid.select("*", F.lit(None).cast("string").alias(by)).where(F.lit(False))

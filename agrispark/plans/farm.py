@@ -8,10 +8,11 @@ a null key part are dropped, and NaN measures count as missing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from agrispark.operators.aggregate import collect_by, extremes, mean_by, total_by
 from agrispark.operators.cleaning import nans_to_nulls
-from agrispark.operators.distribution import histogram, histogram_by, kde, pair_histograms
+from agrispark.operators.distribution import distinct_small, histogram, histogram_by, kde, pair_histograms
 from agrispark.operators.keyed import latest_per_key
 from agrispark.operators.profile import (
     category_shares,
@@ -157,7 +158,10 @@ def _report(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
         small = fits_in_task(farm_log(spark, data_dir), _EXACT_QUANTILES[name])
         if name == "farm_describe":
             return describe(table, FARM_MEASURES, name_col="measure", in_task=small)
-        return histogram_by(table, SEASON_MEASURES, "season", in_task=small)
+        # Seasons of the keyed table are those of log rows with a complete key.
+        keyed_rows = farm_log(spark, data_dir).where(F.col("farm_id").isNotNull() & F.col("crop_type").isNotNull())
+        return histogram_by(table, SEASON_MEASURES, "season", in_task=small,
+                            facets=distinct_small(keyed_rows, "season"))
     return TABLE_REPORTS[name](table)
 
 
