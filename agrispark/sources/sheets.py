@@ -69,3 +69,16 @@ def write_delimited(df: DataFrame, path: str, sep: str = ";", order_by: Sequence
     out = df.orderBy(*order_by) if order_by else df
     out.write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
     return path
+
+
+def read_delimited(spark: SparkSession, path: str, sep: str = ";", schema=None) -> DataFrame:
+    """Read delimited files with a header line, skipping spaces after each separator.
+
+    Types are inferred only when no ``schema`` is given (inference reads the
+    data an extra time). Decimal-comma columns stay text; convert them with
+    :func:`agrispark.functions.decimal_comma_number`.
+    """
+    reader = (spark.read.option("header", True).option("sep", sep)
+              .option("ignoreLeadingWhiteSpace", True))
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(path)

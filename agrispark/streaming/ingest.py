@@ -172,3 +172,16 @@ def ingest_climate(spark: SparkSession, source: FeedSource, out_dir: str, consol
     if console:
         queries.append(_start(parsed.select(*cols), "climate_console", out_dir, None, "update", available_now))
     return IngestRun(out_dir, queries)
+
+
+def ensure_table(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Create an empty Parquet table with ``schema`` at ``path`` unless one exists; return it.
+
+    Keyed tables here are append logs in folders, so creating a table means
+    writing an empty Parquet file set with the declared types.
+    """
+    try:
+        return spark.read.parquet(path)
+    except Exception:
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+        return spark.read.parquet(path)

@@ -52,3 +52,23 @@ def test_sheet_folder_round_trip(spark, small_dir):
     got = read_sheet_folder(spark, folder).toPandas().sort_values("line_id")
     assert got["line"].tolist() == lines["line"].tolist()
     assert got["line_no"].tolist() == lines["line_no"].tolist()
+
+
+def test_read_delimited_and_ensure_table(spark):
+    from pyspark.sql import types as T
+
+    from agrispark.sources.sheets import read_delimited
+    from agrispark.streaming.ingest import ensure_table
+
+    folder = tempfile.mkdtemp(prefix="csv-")
+    # made-up sample rows for the test
+    with open(os.path.join(folder, "a.csv"), "w") as fh:
+        fh.write("N;P;label\n80; 40; rice\n12;7;maize\n")
+    df = read_delimited(spark, folder)
+    assert df.columns == ["N", "P", "label"]
+    assert sorted(tuple(r) for r in df.collect()) == [(12, 7, "maize"), (80, 40, "rice")]
+    schema = T.StructType([T.StructField("farm_id", T.StringType()), T.StructField("seq", T.LongType())])
+    path = os.path.join(tempfile.mkdtemp(prefix="table-"), "farm")
+    assert ensure_table(spark, path, schema).count() == 0
+    spark.createDataFrame([("F1", 1)], schema).write.mode("append").parquet(path)
+    assert ensure_table(spark, path, schema).count() == 1
