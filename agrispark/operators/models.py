@@ -114,7 +114,7 @@ def crop_pipeline(scaling_statement: str, scaled_features: Sequence[str], labels
 
 
 def save_model(model: PipelineModel, path: str) -> str:
-    model.write().overwrite().save(path)
+    model.write().save(path)
     return path
 
 

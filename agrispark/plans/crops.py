@@ -145,7 +145,7 @@ class CropJob:
                                 self.scaling)
         coded = scaled.join(F.broadcast(self.label_codes), SHEET_LABEL, "left").drop(SHEET_LABEL)
         path = f"{self.out_dir}/splits"
-        coded.write.mode("overwrite").partitionBy("split").parquet(path)
+        coded.write.partitionBy("split").parquet(path)
         return path
 
     def save_and_reload(self):
@@ -255,13 +255,13 @@ def recommend_crops(spark: SparkSession, data_dir: str) -> DataFrame:
         "label_counts": value_counts(job.kept, [SHEET_LABEL]),
     }
     for name, df in reports.items():
-        df.write.mode("overwrite").parquet(f"{job.out_dir}/reports/{name}")
+        df.write.parquet(f"{job.out_dir}/reports/{name}")
     job.write_splits()
     reloaded = job.save_and_reload()
     preds = reloaded.transform(job.test_rows).select("line_id", SHEET_LABEL, "predicted_label")
     preds = materialize(preds, "crop_predictions")
-    accuracy(preds, SHEET_LABEL, "predicted_label").write.mode("overwrite").parquet(
+    accuracy(preds, SHEET_LABEL, "predicted_label").write.parquet(
         f"{job.out_dir}/reports/accuracy")
     report = classification_report(preds, SHEET_LABEL, "predicted_label")
-    report.write.mode("overwrite").parquet(f"{job.out_dir}/reports/classification_report")
+    report.write.parquet(f"{job.out_dir}/reports/classification_report")
     return spark.read.parquet(f"{job.out_dir}/reports/classification_report")

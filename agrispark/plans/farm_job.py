@@ -30,13 +30,13 @@ def analyze_farms(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = dict(TABLE_REPORTS)
     for name, build in reports.items():
         path = f"{out}/{name}"
-        build(table).write.mode("overwrite").parquet(path)
+        build(table).write.parquet(path)
         index.append((name, spark.read.parquet(path).count(), path))
     dup_path = f"{out}/farm_duplicate_rows"
-    count_duplicates(farm_log(spark, data_dir), FARM_COLUMNS).write.mode("overwrite").parquet(dup_path)
+    count_duplicates(farm_log(spark, data_dir), FARM_COLUMNS).write.parquet(dup_path)
     index.append(("farm_duplicate_rows", 1, dup_path))
     comparison = model_comparison_of(spark, table)
-    comparison.write.mode("overwrite").parquet(f"{out}/yield_model_comparison")
+    comparison.write.parquet(f"{out}/yield_model_comparison")
     index.append(("yield_model_comparison", comparison.count(), f"{out}/yield_model_comparison"))
     best = best_yield_model_of(spark.read.parquet(f"{out}/yield_model_comparison")).collect()[0]
     index.append(("best_yield_model", 1, best["model"]))

@@ -26,7 +26,7 @@ def publish(messages: DataFrame, path: str | None = None, kafka_servers: str | N
         (messages.select("value").write.format("kafka")
          .option("kafka.bootstrap.servers", kafka_servers).option("topic", topic).save())
     else:
-        messages.select("value").write.mode("overwrite").text(path)
+        messages.select("value").write.text(path)
 
 
 def publish_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:

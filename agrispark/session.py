@@ -71,5 +71,5 @@ def materialize(df, name: str):
     """
     spark = df.sparkSession
     path = f"{work_dir(spark, name)}/table"
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)

@@ -65,9 +65,12 @@ def read_sheet_folder(spark: SparkSession, path: str, max_files: int = 1_000_000
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ";", order_by: Sequence[str] = ()) -> str:
-    """Write rows as ``sep``-separated text files with a header and no index column."""
+    """Write rows as ``sep``-separated text files with a header and no index column.
+
+    ``path`` must not exist yet; existing data is never replaced.
+    """
     out = df.orderBy(*order_by) if order_by else df
-    out.write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
+    out.write.option("header", True).option("sep", sep).csv(path)
     return path
 
 

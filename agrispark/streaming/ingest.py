@@ -59,7 +59,12 @@ class IngestRun:
 
 
 def _batch_writer(outputs: dict, out_dir: str):
-    """A ``foreachBatch`` function writing each named output of a batch to ``<name>/batch=<id>``."""
+    """A ``foreachBatch`` function writing each named output of a batch to ``<name>/batch=<id>``.
+
+    A batch that runs again after a failure replaces only the folder of its
+    own batch id, which an earlier attempt of the same query wrote; this is
+    what makes the outputs exactly-once.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         for name, make in outputs.items():
