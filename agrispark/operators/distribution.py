@@ -199,7 +199,9 @@ def kde(df: DataFrame, cols: Sequence[str], points: int = 200, by: str | None =
         stats = stats.withColumn("_gmin", F.col("_min")).withColumn("_gmax", F.col("_max"))
     stats = (stats.withColumn("_a", F.col("_gmin") - F.lit(extend) * F.col("_h"))
              .withColumn("_b", F.col("_gmax") + F.lit(extend) * F.col("_h")))
-    stats = F.broadcast(stats)
+    # One row per column is a proven bound; with facets the row count is left
+    # to AQE, which broadcasts the statistics at run time when they are small.
+    stats = stats if by else F.broadcast(stats)
     if prebin:
         lo, hi = _widened(F.col("_min"), F.col("_max"))
         binned = long.join(stats.select(*keys, lo.alias("_lo"), hi.alias("_hi")), keys)

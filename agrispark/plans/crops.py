@@ -38,6 +38,8 @@ from agrispark.sources.sheets import sheet_rows, write_delimited
 
 SEED = 42
 TEST_FRACTION = 0.2
+# Largest crop vocabulary accepted (labels are held by the model).
+MAX_LABELS = 10_000
 SCALED_SUFFIX = "_scaled"
 
 
@@ -94,7 +96,11 @@ class CropJob:
 
     @cached_property
     def labels(self) -> list[str]:
-        return [r[SHEET_LABEL] for r in self.label_codes.orderBy("code").collect()]
+        """The crop vocabulary; it becomes part of the model, so it must stay small."""
+        rows = self.label_codes.orderBy("code").limit(MAX_LABELS + 1).collect()
+        if len(rows) > MAX_LABELS:
+            raise ValueError(f"more than {MAX_LABELS} distinct crop labels")
+        return [r[SHEET_LABEL] for r in rows]
 
     @cached_property
     def scaling(self) -> dict:
@@ -143,7 +149,8 @@ class CropJob:
         """Persist scaled features and label codes, partitioned by split."""
         scaled = standard_scale(self.split.select("line_id", "split", *SHEET_FEATURES, SHEET_LABEL),
                                 self.scaling)
-        coded = scaled.join(F.broadcast(self.label_codes), SHEET_LABEL, "left").drop(SHEET_LABEL)
+        codes = self.spark.createDataFrame(list(enumerate(self.labels)), f"code int, {SHEET_LABEL} string")
+        coded = scaled.join(F.broadcast(codes), SHEET_LABEL, "left").drop(SHEET_LABEL)
         path = f"{self.out_dir}/splits"
         coded.write.partitionBy("split").parquet(path)
         return path
