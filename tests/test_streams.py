@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from agrispark.plans import feeds
@@ -23,7 +25,9 @@ def test_restart_adds_no_rows(spark, small_dir):
     assert first == parsed.where("crop_type IS NOT NULL AND season IS NOT NULL").count()
 
 
-def test_soil_stream_outputs_match_batch(spark, small_dir):
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_soil_stream_outputs_match_batch(spark, request, folder):
+    small_dir = request.getfixturevalue(folder)
     out = tempfile.mkdtemp(prefix="ingest-")
     ingest_soil(spark, FeedSource(path=os.path.join(small_dir, "soil_feed.parquet")), out, console=False).wait()
     parsed = feeds.soil_lines_parsed(feeds.read_table(spark, small_dir, "soil_feed"))
@@ -39,7 +43,9 @@ def test_soil_stream_outputs_match_batch(spark, small_dir):
     assert abs(summary["p"]["mean"] - batch["m"]) < 1e-9
 
 
-def test_climate_stream_keeps_every_line(spark, small_dir):
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_climate_stream_keeps_every_line(spark, request, folder):
+    small_dir = request.getfixturevalue(folder)
     out = tempfile.mkdtemp(prefix="ingest-")
     ingest_climate(spark, FeedSource(path=os.path.join(small_dir, "climate_feed.parquet")), out,
                    console=False).wait()
