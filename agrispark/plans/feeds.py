@@ -55,18 +55,18 @@ def farm_keyed_from_feed(feed: DataFrame) -> DataFrame:
 
 def farm_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per text line of every farm message, blanks and replays included."""
-    return feed_lines(read_table(spark, data_dir, "farm_feed")).select("msg_id", "line_pos", "line")
+    return feed_lines(read_table(spark, data_dir, "farm_feed", spread=True)).select("msg_id", "line_pos", "line")
 
 
 def parse_farm_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every farm line typed into the ten fields, without filtering."""
-    parsed = farm_lines_parsed(read_table(spark, data_dir, "farm_feed"))
+    parsed = farm_lines_parsed(read_table(spark, data_dir, "farm_feed", spread=True))
     return parsed.select("msg_id", "line_pos", *[n for n, _ in FARM_FIELDS])
 
 
 def farm_ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines with a valid farm id but a null crop_type or season (not storable by key)."""
-    parsed = farm_accepted(farm_lines_parsed(read_table(spark, data_dir, "farm_feed"), keep_line=True))
+    parsed = farm_accepted(farm_lines_parsed(read_table(spark, data_dir, "farm_feed", spread=True), keep_line=True))
     return (parsed.where(any_null(["crop_type", "season"]))
             .select("msg_id", "line_pos", "line", *[n for n, _ in FARM_FIELDS]))
 
@@ -78,19 +78,19 @@ def soil_lines_parsed(feed: DataFrame) -> DataFrame:
 
 def parse_soil_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every soil line typed into the eight fields, without filtering."""
-    parsed = soil_lines_parsed(read_table(spark, data_dir, "soil_feed"))
+    parsed = soil_lines_parsed(read_table(spark, data_dir, "soil_feed", spread=True))
     return parsed.select("msg_id", "line_pos", *SOIL_COLUMNS)
 
 
 def soil_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed soil lines with a null in any field, before the ``n`` filter."""
-    parsed = soil_lines_parsed(read_table(spark, data_dir, "soil_feed"))
+    parsed = soil_lines_parsed(read_table(spark, data_dir, "soil_feed", spread=True))
     return parsed.where(any_null(SOIL_COLUMNS)).select("msg_id", "line_pos", *SOIL_COLUMNS)
 
 
 def top_soil_by_fertilizer_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw farm messages: per crop, the soil type with the highest mean fertilizer."""
-    table = farm_keyed_from_feed(read_table(spark, data_dir, "farm_feed"))
+    table = farm_keyed_from_feed(read_table(spark, data_dir, "farm_feed", spread=True))
     means = mean_by(table, ["crop_type", "soil_type"], "fertilizer_used_tons", "mean_fertilizer")
     means = means.withColumn("mean_fertilizer", F.col("mean_fertilizer"))
     return top_by_group(means, ["crop_type"], "soil_type", "mean_fertilizer", highest=True)
@@ -109,7 +109,7 @@ def climate_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     each band uses its non-null readings. One aggregate pass with partial
     aggregation over the unpivoted bands.
     """
-    parsed = climate_lines_parsed(read_table(spark, data_dir, "climate_feed"))
+    parsed = climate_lines_parsed(read_table(spark, data_dir, "climate_feed", spread=True))
     records = parsed.where(F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("lat").isNotNull())
     long = (records.select("lat", *CLIMATE_BANDS)
             .unpivot(["lat"], CLIMATE_BANDS, "band", "value")
@@ -127,7 +127,7 @@ def farm_feed_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     the payload (partial aggregation keeps a payload replayed many times to
     one row per task), then joined back on the hash and payload.
     """
-    feed = read_table(spark, data_dir, "farm_feed").select(
+    feed = read_table(spark, data_dir, "farm_feed", spread=True).select(
         "msg_id", "msg_ts", "kafka_partition", "kafka_offset", "value",
         F.xxhash64("value").alias("_h"))
     order = F.struct("msg_ts", "kafka_partition", "kafka_offset")
