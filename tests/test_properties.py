@@ -62,7 +62,10 @@ def test_histogram_counts_every_value_once(spark, xs, bins):
         return
     assert [r["bin"] for r in rows] == list(range(bins))
     assert sum(r["count"] for r in rows) == len(present)
-    assert rows[0]["lower"] <= min(present) and rows[-1]["upper"] >= max(present)
+    # Edges come from lo + i * (hi - lo) / bins, so they match min and max up to rounding.
+    span = max(present) - min(present) or 1.0
+    assert rows[0]["lower"] <= min(present)
+    assert rows[-1]["upper"] >= max(present) - 1e-12 * max(span, abs(max(present)), abs(min(present)))
 
 
 @SETTINGS
