@@ -81,3 +81,29 @@ means AS (
 SELECT crop_type, soil_type, mean_fertilizer FROM means WHERE mean_fertilizer IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY crop_type ORDER BY mean_fertilizer DESC, soil_type) = 1
 """)
+
+_CLIMATE_BANDS = ["lon_175_180w", "lon_170_175w", "lon_165_170w", "lon_160_165w", "lon_155_160w",
+                  "lon_150_155w", "lon_145_150w", "lon_140_145e", "lon_145_150e", "lon_150_155e",
+                  "lon_155_160e", "lon_160_165e", "lon_165_170e", "lon_170_175e", "lon_175_180e"]
+_CLIMATE = [("year", "i"), ("month", "i"), ("lat", "s"), *[(b, "c") for b in _CLIMATE_BANDS]]
+
+INGEST_FARM_SQL = (_lines_cte("farm_feed") + _parsed(",", _FARM) + f"""
+SELECT {_FARM_NAMES} FROM parsed
+WHERE regexp_full_match(farm_id, 'F[0-9]+') AND crop_type IS NOT NULL AND season IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY farm_id, crop_type, season
+                           ORDER BY msg_ts DESC, kafka_partition DESC, kafka_offset DESC, line_pos DESC) = 1
+""")
+
+SOIL_RUNNING_SUMMARY_SQL = (_lines_cte("soil_feed") + _parsed(";", _SOIL) + ",\nkept AS (SELECT * FROM parsed WHERE n >= 0)\n"
+                            + "\nUNION ALL\n".join(
+                                f"SELECT '{c}' AS column_name, CAST(count({c}) AS BIGINT) AS count, avg({c}) AS mean, "
+                                f"stddev_samp({c}) AS stddev, min({c}) AS min, max({c}) AS max FROM kept"
+                                for c in ["n", "p", "k"]) + "\n")
+
+CLIMATE_BAND_SUMMARY_SQL = (_lines_cte("climate_feed") + _parsed(";", _CLIMATE)
+                            + ",\nrecords AS (SELECT * FROM parsed WHERE year IS NOT NULL AND month IS NOT NULL "
+                            "AND lat IS NOT NULL),\nvals AS (" + "\nUNION ALL\n".join(
+                                f"SELECT lat, '{b}' AS band, {b} AS value FROM records WHERE {b} IS NOT NULL"
+                                for b in _CLIMATE_BANDS) + ")\n"
+                            "SELECT lat, band, CAST(count(*) AS BIGINT) AS count, avg(value) AS mean, min(value) AS min, "
+                            "max(value) AS max FROM vals GROUP BY lat, band\n")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from agrispark.plans import feeds, feeds_sql
+from agrispark.plans import feeds, feeds_sql, streams
 from tests.conftest import assert_matches_sql, duck_for
 
 CASES = [
@@ -14,6 +14,9 @@ CASES = [
     (feeds.parse_soil_lines, feeds_sql.PARSE_SOIL_LINES_SQL),
     (feeds.soil_null_audit, feeds_sql.SOIL_NULL_AUDIT_SQL),
     (feeds.top_soil_by_fertilizer_from_feed, feeds_sql.TOP_SOIL_FROM_FEED_SQL),
+    (feeds.climate_band_summary, feeds_sql.CLIMATE_BAND_SUMMARY_SQL),
+    (streams.ingest_farm_stream, feeds_sql.INGEST_FARM_SQL),
+    (streams.soil_running_summary, feeds_sql.SOIL_RUNNING_SUMMARY_SQL),
 ]
 
 
