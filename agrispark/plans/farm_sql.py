@@ -195,3 +195,43 @@ FROM stats s CROSS JOIN range(10) bx CROSS JOIN range(10) byy
 LEFT JOIN counts c ON c.measure_x = s.measure_x AND c.measure_y = s.measure_y
                   AND c.bin_x = bx.range AND c.bin_y = byy.range
 """
+
+_SEASON_VALS = ("vals AS (" + "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS measure, season, {m} AS value FROM farm WHERE season IS NOT NULL AND {m} IS NOT NULL"
+    for m in _SEASON_MEASURES) + ")")
+
+HISTOGRAMS_BY_SEASON_SQL = _with_farm(_SEASON_VALS + """,
+stats AS (SELECT measure, count(*) AS n, min(value) AS mn, max(value) AS mx,
+                 quantile_cont(value, 0.75) - quantile_cont(value, 0.25) AS iqr
+          FROM vals GROUP BY measure),
+sized AS (SELECT *, least(greatest(2.0 * iqr * pow(n, -1.0 / 3.0), (mx - mn) / sqrt(n) / 2.0),
+                          (mx - mn) / (log2(n) + 1.0)) AS width
+          FROM stats),
+edges AS (SELECT measure,
+                 CASE WHEN mn = mx THEN mn - 0.5 ELSE mn END AS lo,
+                 CASE WHEN mn = mx THEN mx + 0.5 ELSE mx END AS hi,
+                 CASE WHEN width > 0 THEN CAST(ceil((mx - mn) / width) AS INTEGER) ELSE 1 END AS b
+          FROM sized),
+seasons AS (SELECT DISTINCT season FROM farm WHERE season IS NOT NULL),
+grid AS (SELECT measure, lo, hi, b, unnest(range(b)) AS bin FROM edges),
+counts AS (SELECT v.measure, v.season,
+                  CAST(least(floor(e.b * (v.value - e.lo) / (e.hi - e.lo)), e.b - 1) AS INTEGER) AS bin,
+                  count(*) AS n
+           FROM vals v JOIN edges e USING (measure) GROUP BY 1, 2, 3)
+SELECT g.measure, s.season, CAST(g.bin AS INTEGER) AS bin, g.lo + g.bin * (g.hi - g.lo) / g.b AS lower,
+       g.lo + (g.bin + 1) * (g.hi - g.lo) / g.b AS upper, CAST(coalesce(c.n, 0) AS BIGINT) AS count
+FROM grid g CROSS JOIN seasons s
+LEFT JOIN counts c ON c.measure = g.measure AND c.season = s.season AND c.bin = g.bin
+""")
+
+KDE_BY_SEASON_SQL = _with_farm(_SEASON_VALS + """,
+span AS (SELECT measure, min(value) AS lo, max(value) AS hi FROM vals GROUP BY measure),
+groups AS (SELECT measure, season, count(*) AS n, stddev_samp(value) * pow(count(*), -0.2) AS h
+           FROM vals GROUP BY measure, season HAVING count(*) >= 2 AND stddev_samp(value) > 0),
+grid AS (SELECT g.measure, g.season, g.n, g.h, p.range AS point, s.lo + p.range * (s.hi - s.lo) / 199 AS x
+         FROM groups g JOIN span s USING (measure) CROSS JOIN range(200) p)
+SELECT g.measure, g.season, CAST(g.point AS INTEGER) AS point, g.x,
+       sum(exp(-0.5 * ((g.x - v.value) / g.h) * ((g.x - v.value) / g.h))) / (g.n * g.h * sqrt(2 * pi())) AS density
+FROM grid g JOIN vals v ON v.measure = g.measure AND v.season = g.season
+GROUP BY g.measure, g.season, g.point, g.x, g.n, g.h
+""")

@@ -32,6 +32,8 @@ CASES = [
     (farm.farm_kde, farm_sql.KDE_SQL),
     (farm.farm_pair_histograms, farm_sql.PAIR_HISTOGRAMS_SQL),
     (farm.farm_pair_diagonal_kde, farm_sql.PAIR_DIAGONAL_KDE_SQL),
+    (farm.farm_histograms_by_season, farm_sql.HISTOGRAMS_BY_SEASON_SQL),
+    (farm.farm_kde_by_season, farm_sql.KDE_BY_SEASON_SQL),
 ]
 
 
