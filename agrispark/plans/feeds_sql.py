@@ -107,3 +107,17 @@ CLIMATE_BAND_SUMMARY_SQL = (_lines_cte("climate_feed") + _parsed(";", _CLIMATE)
                                 for b in _CLIMATE_BANDS) + ")\n"
                             "SELECT lat, band, CAST(count(*) AS BIGINT) AS count, avg(value) AS mean, min(value) AS min, "
                             "max(value) AS max FROM vals GROUP BY lat, band\n")
+
+# Name-based (version 3) UUID of the line position: md5 of "msg_id<US>line_pos"
+# laid out 8-4-4-4-12 with the version digit 3 and an RFC 4122 variant digit.
+_HASH = "md5(concat_ws(chr(31), CAST(msg_id AS VARCHAR), CAST(line_pos AS VARCHAR)))"
+_LINE_UUID = (f"(SELECT substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-3' || substr(h, 14, 3) || '-' || "
+              f"substr('89ab', ((instr('0123456789abcdef', substr(h, 17, 1)) - 1) % 4) + 1, 1) || "
+              f"substr(h, 18, 3) || '-' || substr(h, 21, 12) FROM (SELECT {_HASH} AS h))")
+_CLIMATE_NAMES = ", ".join(n for n, _ in _CLIMATE)
+
+INGEST_SOIL_SQL = (_lines_cte("soil_feed") + _parsed(";", _SOIL)
+                   + f"\nSELECT msg_id, line_pos, {_LINE_UUID} AS id, {_SOIL_NAMES} FROM parsed WHERE n >= 0\n")
+
+INGEST_CLIMATE_SQL = (_lines_cte("climate_feed") + _parsed(";", _CLIMATE)
+                      + f"\nSELECT msg_id, line_pos, {_LINE_UUID} AS id, {_CLIMATE_NAMES} FROM parsed\n")

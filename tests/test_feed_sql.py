@@ -17,6 +17,8 @@ CASES = [
     (feeds.climate_band_summary, feeds_sql.CLIMATE_BAND_SUMMARY_SQL),
     (streams.ingest_farm_stream, feeds_sql.INGEST_FARM_SQL),
     (streams.soil_running_summary, feeds_sql.SOIL_RUNNING_SUMMARY_SQL),
+    (streams.ingest_soil_stream, feeds_sql.INGEST_SOIL_SQL),
+    (streams.ingest_climate_stream, feeds_sql.INGEST_CLIMATE_SQL),
 ]
 
 
