@@ -235,3 +235,33 @@ SELECT g.measure, g.season, CAST(g.point AS INTEGER) AS point, g.x,
 FROM grid g JOIN vals v ON v.measure = g.measure AND v.season = g.season
 GROUP BY g.measure, g.season, g.point, g.x, g.n, g.h
 """)
+
+# Encoded farm table in long form: id codes, measures, drop-first indicators.
+_ENCODED = ("codes AS (SELECT farm_id, CAST(row_number() OVER (ORDER BY farm_id) - 1 AS DOUBLE) AS code "
+            "FROM (SELECT DISTINCT farm_id FROM farm)),\n"
+            + ",\n".join(f"vocab_{c} AS (SELECT DISTINCT {c} AS v FROM farm WHERE {c} IS NOT NULL "
+                         f"AND {c} > (SELECT min({c}) FROM farm))" for c in _CATEGORIES)
+            + ",\nencoded AS (\n"
+            "SELECT f.seq, 'farm_id_code' AS feature, c.code AS value FROM farm f JOIN codes c USING (farm_id)\n"
+            + "".join(f"UNION ALL SELECT seq, '{m}', {m} FROM farm\n" for m in _MEASURES)
+            + "".join(f"UNION ALL SELECT f.seq, '{c}_' || v.v, CASE WHEN f.{c} = v.v THEN 1.0 ELSE 0.0 END "
+                      f"FROM farm f CROSS JOIN vocab_{c} v\n" for c in _CATEGORIES)
+            + ")")
+
+ENCODED_FEATURES_SQL = _with_farm(_ENCODED + "\nSELECT seq, feature, value FROM encoded\n")
+
+CORRELATION_MATRIX_SQL = _with_farm(_ENCODED + """,
+features AS (SELECT DISTINCT feature FROM encoded),
+pairs AS (
+  SELECT a.feature AS feature_a, b.feature AS feature_b, count(*) AS n,
+         covar_samp(a.value, b.value) AS cov, var_samp(a.value) AS va, var_samp(b.value) AS vb
+  FROM encoded a JOIN encoded b ON a.seq = b.seq
+  WHERE a.value IS NOT NULL AND b.value IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT fa.feature AS feature_a, fb.feature AS feature_b,
+       CASE WHEN p.n >= 2 AND p.va > 0 AND p.vb > 0
+            THEN CASE WHEN fa.feature = fb.feature THEN 1.0 ELSE p.cov / sqrt(p.va * p.vb) END END AS corr
+FROM features fa CROSS JOIN features fb
+LEFT JOIN pairs p ON p.feature_a = fa.feature AND p.feature_b = fb.feature
+""")

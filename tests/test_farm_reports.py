@@ -42,3 +42,14 @@ CASES = [
 def test_report_matches_sql(spark, request, folder, query, sql):
     data_dir = request.getfixturevalue(folder)
     assert_matches_sql(query(spark, data_dir), duck_for(data_dir), sql, rel=1e-7, abs_tol=1e-9)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_encoding_and_correlation_match_sql(spark, request, folder):
+    from agrispark.plans import yield_models
+
+    data_dir = request.getfixturevalue(folder)
+    con = duck_for(data_dir)
+    assert_matches_sql(yield_models.farm_encoded_features(spark, data_dir), con, farm_sql.ENCODED_FEATURES_SQL)
+    assert_matches_sql(yield_models.farm_correlation_matrix(spark, data_dir), con, farm_sql.CORRELATION_MATRIX_SQL,
+                       rel=1e-7, abs_tol=1e-9)
