@@ -121,3 +121,18 @@ INGEST_SOIL_SQL = (_lines_cte("soil_feed") + _parsed(";", _SOIL)
 
 INGEST_CLIMATE_SQL = (_lines_cte("climate_feed") + _parsed(";", _CLIMATE)
                       + f"\nSELECT msg_id, line_pos, {_LINE_UUID} AS id, {_CLIMATE_NAMES} FROM parsed\n")
+
+FARM_FEED_REPLAYS_SQL = """
+WITH ordered AS (
+  SELECT msg_id, kafka_partition, kafka_offset, value,
+         first_value(msg_id) OVER w AS replays_msg_id,
+         first_value(kafka_partition) OVER w AS replays_partition,
+         first_value(kafka_offset) OVER w AS replays_offset,
+         row_number() OVER w AS arrival
+  FROM farm_feed
+  WINDOW w AS (PARTITION BY value ORDER BY msg_ts, kafka_partition, kafka_offset
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT msg_id, kafka_partition, kafka_offset, replays_msg_id, replays_partition, replays_offset
+FROM ordered WHERE arrival > 1
+"""

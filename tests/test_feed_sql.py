@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from agrispark.plans import feeds, feeds_sql, streams
+from agrispark.plans import feeds, feeds_sql, sensor, sensor_sql, streams
 from tests.conftest import assert_matches_sql, duck_for
 
 CASES = [
@@ -19,6 +19,8 @@ CASES = [
     (streams.soil_running_summary, feeds_sql.SOIL_RUNNING_SUMMARY_SQL),
     (streams.ingest_soil_stream, feeds_sql.INGEST_SOIL_SQL),
     (streams.ingest_climate_stream, feeds_sql.INGEST_CLIMATE_SQL),
+    (feeds.farm_feed_replays, feeds_sql.FARM_FEED_REPLAYS_SQL),
+    (sensor.sensor_repeated_readings, sensor_sql.REPEATED_READINGS_SQL),
 ]
 
 
