@@ -265,3 +265,22 @@ SELECT fa.feature AS feature_a, fb.feature AS feature_b,
 FROM features fa CROSS JOIN features fb
 LEFT JOIN pairs p ON p.feature_a = fa.feature AND p.feature_b = fb.feature
 """)
+
+KDE_BINNED_SQL = _with_farm(_MEASURE_LONG + """,
+stats AS (SELECT measure, count(*) AS n, min(value) AS mn, max(value) AS mx,
+                 stddev_samp(value) * pow(count(*), -0.2) AS h,
+                 CASE WHEN min(value) = max(value) THEN min(value) - 0.5 ELSE min(value) END AS lo,
+                 CASE WHEN min(value) = max(value) THEN max(value) + 0.5 ELSE max(value) END AS hi
+          FROM vals GROUP BY measure HAVING count(*) >= 2 AND stddev_samp(value) > 0),
+centres AS (SELECT v.measure,
+                   s.lo + (least(floor(10000 * (v.value - s.lo) / (s.hi - s.lo)), 9999) + 0.5) * (s.hi - s.lo) / 10000
+                     AS c,
+                   count(*) AS w
+            FROM vals v JOIN stats s USING (measure) GROUP BY 1, 2),
+grid AS (SELECT measure, n, h, p.range AS point, mn + p.range * (mx - mn) / 199 AS x
+         FROM stats CROSS JOIN range(200) p)
+SELECT g.measure, CAST(g.point AS INTEGER) AS point, g.x,
+       sum(c.w * exp(-0.5 * ((g.x - c.c) / g.h) * ((g.x - c.c) / g.h))) / (g.n * g.h * sqrt(2 * pi())) AS density
+FROM grid g JOIN centres c USING (measure)
+GROUP BY g.measure, g.point, g.x, g.n, g.h
+""")

@@ -34,6 +34,7 @@ CASES = [
     (farm.farm_pair_diagonal_kde, farm_sql.PAIR_DIAGONAL_KDE_SQL),
     (farm.farm_histograms_by_season, farm_sql.HISTOGRAMS_BY_SEASON_SQL),
     (farm.farm_kde_by_season, farm_sql.KDE_BY_SEASON_SQL),
+    (farm.farm_kde_binned, farm_sql.KDE_BINNED_SQL),
 ]
 
 
