@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrispark.llm import bpe, fingerprint, language, licenses, mixing, neighbours, quality, substrings, toxicity
+from agrispark.llm import bpe, fingerprint, language, licenses, mixing, near_duplicates, neighbours, quality, substrings, toxicity
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -41,6 +41,11 @@ def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document; near duplicates and copies share one."""
+    return near_duplicates.near_duplicate_groups(read(spark, data_dir, "documents"))
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of each document, learned from the labels that aren't held out."""
     docs = read(spark, data_dir, "documents")
