@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +60,18 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts())
 
 
+def once(make: Callable) -> Callable:
+    """A function that calls ``make`` when first needed, in each task, and keeps the result."""
+    held: list = []
+
+    def get():
+        if not held:
+            held.append(make())
+        return held[0]
+
+    return get
+
+
 def texts_of(column: pa.Array) -> Texts:
     """View an Arrow string column as bytes; a null text counts as empty."""
     if column.null_count:
@@ -97,19 +108,10 @@ def words_of(texts: Texts) -> Words:
     return Words(starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, texts.bounds))
 
 
-@lru_cache(maxsize=2)
-def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
-    def run(base: np.uint64) -> np.ndarray:
-        out = np.full(length, base, dtype=np.uint64)
-        out[0] = 1
-        return np.cumprod(out, dtype=np.uint64)
-
-    return run(_ODD), run(_ODD_INVERSE)
-
-
-def _power_tables(length: int) -> tuple[np.ndarray, np.ndarray]:
-    size = 1 << max(21, (length + 1).bit_length())
-    return _powers(size)
+def _powers(base: np.uint64, length: int) -> np.ndarray:
+    out = np.full(length, base, dtype=np.uint64)
+    out[:1] = 1
+    return np.cumprod(out, dtype=np.uint64)
 
 
 def mixed(codes: np.ndarray) -> np.ndarray:
@@ -121,9 +123,9 @@ def mixed(codes: np.ndarray) -> np.ndarray:
 
 def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of spans of a code sequence; equal spans get equal hashes anywhere."""
-    powers, inverse = _power_tables(len(codes))
+    inverse = _powers(_ODD_INVERSE, len(codes) + 1)
     sums = np.zeros(len(codes) + 1, dtype=np.uint64)
-    np.cumsum(codes * powers[:len(codes)], out=sums[1:])
+    np.cumsum(codes * _powers(_ODD, len(codes)), out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 import base64
 import os
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from agrispark.llm.batches import map_texts
+from agrispark.llm.batches import map_texts, once
 
 #: How these ranks split a text before merging bytes.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
@@ -93,11 +92,6 @@ def read_ranks(folder: str | None = None) -> bytes:
         return file.read()
 
 
-@lru_cache(maxsize=1)
-def _encoder(ranks: bytes) -> TreeEncoder:
-    return TreeEncoder(ranks)
-
-
 def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text",
                  keep: list[str] | None = None) -> DataFrame:
     """Append ``token_ids`` (array<int>), the tokens of each whole text.
@@ -108,10 +102,10 @@ def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text",
     vocabulary) is broadcast.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    encoder = once(lambda: TreeEncoder(shared.value))
 
     def compute(column: pa.Array) -> dict[str, pa.Array]:
-        encoder = _encoder(shared.value)
-        made = [np.array(encoder.encode(t or ""), np.int32) for t in column.to_pylist()]
+        made = [np.array(encoder().encode(t or ""), np.int32) for t in column.to_pylist()]
         bounds = np.cumsum([0, *map(len, made)], dtype=np.int32)
         return {"token_ids": pa.ListArray.from_arrays(bounds, np.concatenate(made))}
 
@@ -130,7 +124,7 @@ def decode_tokens(tokens: DataFrame, ranks: bytes, ids: str = "token_ids") -> Da
     at = names.index(ids)
 
     def run(batches):
-        encoder = _encoder(shared.value)
+        encoder = TreeEncoder(shared.value)
         for batch in batches:
             column = batch.column(at)
             lengths = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)

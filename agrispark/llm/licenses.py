@@ -8,14 +8,13 @@ identifier. What follows a tag is read as an expression of identifiers joined by
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from agrispark.llm.batches import map_texts, texts_of
+from agrispark.llm.batches import map_texts, once, texts_of
 
 #: Phrase of consecutive words: the label that it gives.
 NOTICES = {
@@ -99,8 +98,7 @@ def parse_expression(expression: str) -> tuple[list[str], bool]:
     return sorted({label for labels in output for label in labels}), sound
 
 
-@lru_cache(maxsize=1)
-def _automaton() -> ahocorasick.Automaton:
+def notice_automaton() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for phrase in {**NOTICES, **MORE_NOTICES, TAG: ""}:
         found.add_word(f" {phrase} ", phrase)
@@ -108,13 +106,13 @@ def _automaton() -> ahocorasick.Automaton:
     return found
 
 
-def scan_text(raw: bytes) -> tuple[int, list[int], list[str], list[str], float]:
+def scan_text(raw: bytes, notices: ahocorasick.Automaton) -> tuple[int, list[int], list[str], list[str], float]:
     """Number of words, first words of notices, their labels, all labels, and a score."""
     words = raw.translate(_FOLD).split()
     line = f" {b' '.join(words).decode('latin-1')} "
     starts, base, labels, sound = [], set(), set(), 0.0
     passed, at = 0, 0  # words before position ``at``
-    for end, phrase in _automaton().iter(line):
+    for end, phrase in notices.iter(line):
         if phrase in NOTICES:
             passed, at = passed + line.count(" ", at, end), end
             starts.append(passed - len(phrase.split()))
@@ -142,9 +140,10 @@ def scan_licenses(docs: DataFrame, text: str = "text", keep: list[str] | None =
     phrase, 0.5: a tag that can't be read, 0: nothing). A null or empty text has
     no words and no labels; rows are independent of each other.
     """
+    notices = once(notice_automaton)
 
     def compute(column: pa.Array) -> dict[str, pa.Array]:
-        rows = [scan_text(raw) for raw in texts_of(column)]
+        rows = [scan_text(raw, notices()) for raw in texts_of(column)]
         words, starts, base, labels, score = zip(*rows)
         return {
             "n_words": pa.array(words, pa.int64()),

@@ -12,7 +12,10 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrispark.llm import bpe, fingerprint, language, licenses, mixing, near_duplicates, neighbours, quality, substrings, toxicity
+from agrispark.llm import (
+    archives, bpe, fingerprint, language, licenses, mixing, near_duplicates, neighbours, quality, substrings, toxicity,
+)
+from agrispark.session import materialize
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -61,6 +64,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_quality(docs, quality.learn_references(docs), keep=["doc_id"])
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a web archive of all pages holds of each, after writing and reading it."""
+    packages = materialize(archives.write_packages(read(spark, data_dir, "pages")), "web-archive")
+    return archives.read_packages(packages).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, by a model of the documents that aren't held out."""
     docs = read(spark, data_dir, "documents")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agrispark.llm.batches import (
-    Texts, letter_texts, map_texts, steps, texts_of, word_hashes, words_of,
+    Texts, letter_texts, map_texts, once, steps, texts_of, word_hashes, words_of,
 )
 from agrispark.session import materialize
 
@@ -157,9 +157,11 @@ class ToxicityModel:
 def restored_words(docs: DataFrame, characters: np.ndarray, keep: list[str], text: str = "text") -> DataFrame:
     """Append ``words``, the distinct words of each restored text."""
 
+    restorer = once(lambda: Restorer(characters))
+
     def compute(column: pa.Array) -> dict[str, pa.Array]:
         texts = texts_of(column)
-        places, readings = Restorer(characters).restored(texts)
+        places, readings = restorer().restored(texts)
         rows = [set(raw.decode("utf-8", "replace").split()) for raw in letter_texts(texts)]
         for place, reading in zip(places, readings):
             rows[place].add(reading)
@@ -217,8 +219,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text",
     place_of = {name: i for i, name in enumerate(names)}
 
     def compute(column: pa.Array) -> dict[str, pa.Array]:
-        nonlocal restorer
-        restorer = restorer or Restorer(model.characters)
         texts = texts_of(column)
         plain = letter_texts(texts)
         words = words_of(plain)
@@ -227,7 +227,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text",
         hit = codes[order][at] == hashes
         present = np.zeros((len(texts), len(weights)), bool)
         present[words.text_of()[hit], order[at[hit]]] = True
-        for place, reading in zip(*restorer.restored(texts)):
+        for place, reading in zip(*restorer().restored(texts)):
             if reading in place_of:
                 present[place, place_of[reading]] = True
         score = 1 / (1 + np.exp(-np.clip(model.intercept + present @ weights, -30, 30)))
@@ -236,5 +236,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text",
                 "toxic_words": pa.array([[names[i] for i in np.flatnonzero(row)] for row in raising],
                                         pa.list_(pa.string()))}
 
-    restorer = None
+    restorer = once(lambda: Restorer(model.characters))
     return map_texts(docs, compute, "toxicity double, toxic_words array<string>", text, keep)
