@@ -15,7 +15,8 @@ def _toward_least(links: DataFrame, both_ways: bool) -> DataFrame:
         seen = seen.union(seen.select("b", "a"))
     else:
         seen = seen.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    least = seen.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+    # Written first, so that Spark can split an id with many links in the join.
+    least = materialize(seen.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")), "least")
     moved = seen.join(least, "a").where("b > a" if both_ways else "b != least")
     moved = moved.select(F.col("b").alias("a"), F.col("least").alias("b"))
     if not both_ways:

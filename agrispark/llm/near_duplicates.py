@@ -169,7 +169,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         F.first("sketches").alias("sketches")), "distinct-texts")
     rows = texts.where("doc is not null").select("doc", "shingles", F.posexplode("sketches")).select(
         "doc", "shingles", F.xxhash64("pos", "col").alias("bucket"))
-    shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    # Written first, so that Spark can split a bucket of many rows in the join.
+    shared = materialize(rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket-sizes")
     shared = materialize(rows.join(shared, "bucket"), "shared-buckets")
     weights = shared.groupBy("doc").agg(F.sum("n").alias("weight"))
     members = materialize(shared.join(weights, "doc").select("bucket", "doc", "shingles", "weight"), "members")
