@@ -32,8 +32,9 @@ MIN_SIMILARITY = 0.8
 #: Sketches of a document, and the shingles that one keeps. Documents at the least
 #: similarity share a sketch with a chance of 0.8 ** 3, so 16 miss 1 pair in 100,000.
 SKETCHES, SKETCH_SHINGLES = 16, 3
-#: Hubs of a bucket in the first round and in each later one.
-FIRST_HUBS, MORE_HUBS = 1, 8
+#: Hubs of a bucket in the first round and in each later one. A large group fills a
+#: bucket of most sketches, each of which has other hubs.
+FIRST_HUBS, MORE_HUBS = 1, 3
 
 _ORDERS = np.random.default_rng(5).integers(1, 2**62, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -126,7 +127,7 @@ def _candidates(members: DataFrame, groups: DataFrame | None, hubs: int, salt: i
     if groups is not None:
         rows = members.join(groups, members["doc"] == groups["id"], "left").select(
             members["*"], F.coalesce("component", "doc").alias("group"))
-    part = F.pmod(F.xxhash64("doc", F.lit(salt)), F.lit(hubs))
+    part = F.pmod(F.xxhash64("doc", "bucket", F.lit(salt)), F.lit(hubs))
     chosen = rows.groupBy("bucket", part.alias("part")).agg(
         F.max(F.struct("weight", -F.col("doc"), "shingles", "group")).alias("hub"))
     hub = chosen.select("bucket", (-F.col("hub.col2")).alias("hub"), F.col("hub.shingles").alias("hub_shingles"),
