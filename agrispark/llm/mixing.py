@@ -137,12 +137,12 @@ def plan_mix(docs: DataFrame, depth: int = TREE_DEPTH, text: str = "text", sourc
         F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64(doc_id, text).alias("draw_key")), "mix-sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs"))
-    targets = materialize(
+    targets = (
         source_targets(totals).alias("t").join(totals.alias("n"), F.expr("t.source <=> n.source"))
         .select("t.*", F.greatest(F.ceil(F.col("n.docs") / BLOCK_DOCS), F.lit(1)).alias("blocks"))
         .withColumn("passes", F.when(F.col("source_size") > 0,
                                      F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
-        .withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size")), "mix-targets")
+        .withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size")))
 
     dealt = (sized.alias("d").join(targets.alias("t"), F.expr("d.source <=> t.source"))
              .select("d.*", "t.source_size", "t.target", "t.passes", "t.rest",
@@ -154,7 +154,9 @@ def plan_mix(docs: DataFrame, depth: int = TREE_DEPTH, text: str = "text", sourc
               .withColumn("drawn", F.col("before") < F.col("rest")))
     n_blocks = F.count("*").over(Window.partitionBy("source"))
     # Draw k of a source is its block (k - 1) mod blocks + 1 in permuted order.
-    blocks = materialize(blocks.withColumn("n_blocks", n_blocks), "mix-blocks")
+    # Blocks are few against the rows, so few files hold them.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 16 + 1
+    blocks = materialize(blocks.withColumn("n_blocks", n_blocks).coalesce(tasks), "mix-blocks")
     quotas = blocks.groupBy("source").agg(
         F.sum(F.col("passes") + F.col("drawn").cast("long")).cast("long").alias("draws"))
     shards = shard_quotas(quotas, depth)
