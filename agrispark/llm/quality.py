@@ -87,6 +87,8 @@ def _repeats(group: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _line_repeats(texts: Texts, words: Words) -> np.ndarray:
     """Lines of each text that have a word and equal an earlier line of it."""
+    if not len(words.starts):
+        return np.zeros(len(texts), np.int64)
     breaks = np.flatnonzero(texts.data == 10)
     starts = np.unique(np.concatenate([texts.bounds[:-1], breaks + 1]))
     starts = starts[starts < len(texts.data)]
