@@ -21,6 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from agrispark.session import materialize
+
 WARC_MEMBER, INDEX_MEMBER = "archive/data.warc", "indexes/index.cdx"
 #: Payload bytes after which a package is closed.
 PACKAGE_BYTES = 8_000_000
@@ -172,8 +174,9 @@ def write_packages(pages: DataFrame) -> DataFrame:
     """
     keyed = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn(
         "digest", F.sha2("html", 256))
-    first = (keyed.where(F.octet_length("html") >= MIN_REVISIT_BYTES).groupBy("digest")
-             .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1"))
+    # Written first, so that Spark can split a payload of many pages in the join.
+    first = materialize(keyed.where(F.octet_length("html") >= MIN_REVISIT_BYTES).groupBy("digest")
+             .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1"), "repeated-payloads")
     rows = keyed.join(first, "digest", "left").select(
         F.col("page_id").cast("long"), "url", "html", "digest",
         F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first")).cast("long").alias("refers_to"))

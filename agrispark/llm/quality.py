@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agrispark.llm.batches import (
-    Texts, Words, map_texts, mixed, span_hashes, texts_of, window_starts, word_hashes, words_of,
+    Texts, Words, map_texts, mixed, span_hashes, steps, texts_of, window_starts, word_hashes, words_of,
 )
 
 #: Function words whose shares describe a language, in lower case.
@@ -160,9 +160,9 @@ def learn_references(docs: DataFrame, text: str = "text", lang: str = "lang") ->
             langs = batch.column(0).dictionary_encode()
             sums = np.zeros((len(langs.dictionary), _CLASSES + _KINDS), np.int64)
             code = langs.indices.to_numpy(zero_copy_only=False)
-            for at in range(0, len(batch), 500):
-                parts = np.hstack(_histograms(texts_of(batch.column(1).slice(at, 500))))
-                np.add.at(sums, code[at:at + 500].astype(np.int64), parts)
+            for at, end in steps(batch.column(1)):
+                parts = np.hstack(_histograms(texts_of(batch.column(1).slice(at, end - at))))
+                np.add.at(sums, code[at:end].astype(np.int64), parts)
             yield pa.RecordBatch.from_arrays(
                 [langs.dictionary, pa.array(list(sums), pa.list_(pa.int64()))], ["lang", "counts"])
 
