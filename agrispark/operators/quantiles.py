@@ -81,12 +81,13 @@ def _distributed_quantiles(long, probs, keys, value_col, names) -> DataFrame:
         has_hi = (F.col("_before") <= hi) & (hi < F.col("_before") + F.col("_w"))
         lo_hi.append((F.max(F.when(has_lo, F.col(value_col))).alias(f"_lo{i}"),
                       F.max(F.when(has_hi, F.col(value_col))).alias(f"_hi{i}"),
-                      F.first(pos - lo).alias(f"_t{i}")))
+                      F.first(pos - lo).alias(f"_t{i}"), F.first(lo + 1 - pos).alias(f"_u{i}")))
         conds.append(has_lo | has_hi)
     picked = ranked.where(reduce(lambda a, b: a | b, conds))
-    agg = picked.groupBy(*keys).agg(*[e for trio in lo_hi for e in trio])
-    out = [F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * F.col(f"_t{i}")
-           for i in range(len(probs))]
+    agg = picked.groupBy(*keys).agg(*[e for parts in lo_hi for e in parts])
+    # The same expression as Spark's percentile, so both ways agree to the last digit.
+    out = [F.when(F.col(f"_lo{i}") == F.col(f"_hi{i}"), F.col(f"_lo{i}")).otherwise(
+        F.col(f"_u{i}") * F.col(f"_lo{i}") + F.col(f"_t{i}") * F.col(f"_hi{i}")) for i in range(len(probs))]
     return agg.select(*keys, *[o.alias(n) for o, n in zip(out, names)])
 
 

@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from agrispark.session import materialize
+
 # Tables at or below this many rows are ranked with a plain window in one task.
 LOCAL_RANK_MAX_ROWS = 200_000
 
@@ -96,9 +98,11 @@ def running_total(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence
         + [T.StructField(s, df.schema[c].dataType, True) for c, s in zip(order_cols, seg_cols)])
     fn = partial(_segment_prefix, group_cols=group_cols, order_cols=order_cols,
                  weight_col=weight_col, seg_cols=seg_cols, out_col=out_col)
-    local = (df.repartitionByRange(n_parts, *keys)
-             .sortWithinPartitions(*keys)
-             .mapInPandas(fn, schema))
+    # Stored once: range bounds come from a sample, so a second evaluation could cut
+    # the segments elsewhere, and rows would miss their offsets in the join.
+    local = materialize(df.repartitionByRange(n_parts, *keys)
+                        .sortWithinPartitions(*keys)
+                        .mapInPandas(fn, schema), "segment-totals")
     weight = F.col(weight_col) if weight_col else F.lit(1)
     seg_totals = local.groupBy(*group_cols, *seg_cols).agg(F.sum(weight).alias("_seg_total"))
     by_group = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()
