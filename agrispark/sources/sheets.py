@@ -39,38 +39,15 @@ def sheet_rows(lines: DataFrame, columns: Sequence[str], integers: Sequence[str]
     return project_once(body, [F.col("line_id"), *out])
 
 
-def read_sheet_folder(spark: SparkSession, path: str, max_files: int = 1_000_000) -> DataFrame:
-    """Read a folder of text files into the line layout ``(line_id, file_name, line_no, line)``.
-
-    Each file is read whole (``wholetext``) so that lines keep their number in
-    the file; ``line_no`` 0 is the header. ``line_id`` orders lines by file
-    name, then line number: the file's rank among the file names (a table of
-    at most ``max_files`` rows, broadcast) in the high 32 bits, the line number
-    in the low bits.
-    """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value"))
-    parts = F.split(F.col("value"), "\n", -1)
-    lines = files.select("file_name", F.size(parts).alias("_n"), F.posexplode(parts).alias("line_no", "line"))
-    # The text after a file's final line break is not a line.
-    lines = lines.where(~((F.col("line") == "") & (F.col("line_no") == F.col("_n") - 1)))
-    names = files.select("file_name").distinct().limit(max_files + 1).collect()
-    if len(names) > max_files:
-        raise ValueError(f"more than {max_files} files under {path}")
-    ranks = spark.createDataFrame(
-        [(n, i) for i, n in enumerate(sorted(r[0] for r in names))], "file_name string, _file int")
-    return (lines.join(F.broadcast(ranks), "file_name")
-            .select((F.col("_file").cast("long") * F.lit(1 << 32) + F.col("line_no")).alias("line_id"),
-                    "file_name", F.col("line_no").cast("int").alias("line_no"), "line"))
-
-
 def write_delimited(df: DataFrame, path: str, sep: str = ";", order_by: Sequence[str] = ()) -> str:
     """Write rows as ``sep``-separated text files with a header and no index column.
 
-    ``path`` must not exist yet; existing data is never replaced.
+    Values keep their outer spaces. ``path`` must not exist yet; existing data is
+    never replaced.
     """
     out = df.orderBy(*order_by) if order_by else df
-    out.write.option("header", True).option("sep", sep).csv(path)
+    (out.write.option("header", True).option("sep", sep)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
 
 

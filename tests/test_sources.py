@@ -39,21 +39,6 @@ def test_published_messages_land_as_text(spark, small_dir):
     assert all(set(m) == {"timestamp", "temperature", "humidity_soil", "air_quality"} for m in lines)
 
 
-def test_sheet_folder_round_trip(spark, small_dir):
-    import pandas as pd
-
-    from agrispark.sources.sheets import read_sheet_folder
-
-    lines = pd.read_parquet(os.path.join(small_dir, "soil_csv.parquet")).sort_values("line_id")
-    folder = tempfile.mkdtemp(prefix="sheets-")
-    for name, grp in lines.groupby("file_name"):
-        with open(os.path.join(folder, name), "w", newline="") as fh:
-            fh.write("\n".join(grp.sort_values("line_no")["line"]) + "\n")
-    got = read_sheet_folder(spark, folder).toPandas().sort_values("line_id")
-    assert got["line"].tolist() == lines["line"].tolist()
-    assert got["line_no"].tolist() == lines["line_no"].tolist()
-
-
 def test_read_delimited_and_ensure_table(spark):
     from pyspark.sql import types as T
 
