@@ -56,11 +56,3 @@ def drop_duplicates_first(df: DataFrame, cols: Sequence[str], order_col: str) ->
     """
     return (df.groupBy(*cols).agg(F.min(order_col).alias(order_col))
             .select(order_col, *cols))
-
-
-def replace_in_strings(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
-    """Regex replacement in every string column, in one projection."""
-    return df.select(*[
-        F.regexp_replace(F.col(f.name), pattern, replacement).alias(f.name)
-        if isinstance(f.dataType, StringType) else F.col(f.name)
-        for f in df.schema.fields])

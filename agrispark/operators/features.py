@@ -27,15 +27,6 @@ def join_codes(df: DataFrame, codes: DataFrame, on: str, max_broadcast_rows: int
     return df.join(F.broadcast(codes) if rows <= max_broadcast_rows else codes, on, "left")
 
 
-def label_encode(df: DataFrame, col: str, out_col: str | None = None) -> DataFrame:
-    """Replace ``col`` by its 0-based rank among the distinct values (code-point order)."""
-    out_col = out_col or col
-    codes, n = dense_codes(df, col, "_code")
-    joined = join_codes(df, codes, col, known_rows=n)
-    return joined.select(*[F.col("_code").alias(out_col) if c == col else qcol(c)
-                           for c in df.columns if not (c == out_col and c != col)])
-
-
 def one_hot_vocab(df: DataFrame, cols: Sequence[str], max_levels: int = 1000) -> dict[str, list[str]]:
     """Sorted distinct non-null values of each categorical column, in one pass.
 

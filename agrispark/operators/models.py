@@ -27,8 +27,7 @@ FOREST_MAX_BINS = 32
 # such a buffer at once, so it stays well below an executor's heap share.
 TREE_MEMORY_MB = 64
 # Training rows per partition. Tree passes are CPU-bound per row and tree, so
-# even small tables are spread over a few tasks (at most half the default
-# parallelism, keeping room for concurrent node-statistics buffers).
+# even small tables are spread over a few tasks.
 TRAIN_ROWS_PER_PARTITION = 4_000
 
 
@@ -122,12 +121,6 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def training_partitions(n_rows: int, parallelism: int = 8) -> int:
-    """Partitions for a training table of ``n_rows`` rows."""
-    return max(1, min(-(-n_rows // TRAIN_ROWS_PER_PARTITION), max(1, parallelism // 2)))
-
-
-def fit_predict(estimator, train: DataFrame, rows: DataFrame):
-    """Fit on ``train`` and return ``(model, predictions on rows)``."""
-    model = estimator.fit(train)
-    return model, model.transform(rows)
+def training_partitions(n_rows: int) -> int:
+    """Partitions for a training table of ``n_rows`` rows; they grow with the table."""
+    return max(1, -(-n_rows // TRAIN_ROWS_PER_PARTITION))

@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from agrispark.operators.profile import count_duplicates
 from agrispark.plans.farm import TABLE_REPORTS, analysis_table, farm_latest_state, farm_log
-from agrispark.plans.yield_models import best_yield_model_of, model_comparison_of
+from agrispark.plans.yield_models import (
+    best_yield_model_of,
+    encode_table,
+    encoded_correlations,
+    model_comparison_of,
+)
 from agrispark.schemas import FARM_COLUMNS
 from agrispark.session import checkpoint_root, materialize, work_dir
 
@@ -35,6 +40,10 @@ def analyze_farms(spark: SparkSession, data_dir: str) -> DataFrame:
     dup_path = f"{out}/farm_duplicate_rows"
     count_duplicates(farm_log(spark, data_dir), FARM_COLUMNS).write.parquet(dup_path)
     index.append(("farm_duplicate_rows", 1, dup_path))
+    correlations = encoded_correlations(encode_table(table))
+    correlations.write.parquet(f"{out}/farm_correlation_matrix")
+    index.append(("farm_correlation_matrix", spark.read.parquet(f"{out}/farm_correlation_matrix").count(),
+                  f"{out}/farm_correlation_matrix"))
     comparison = model_comparison_of(spark, table)
     comparison.write.parquet(f"{out}/yield_model_comparison")
     index.append(("yield_model_comparison", comparison.count(), f"{out}/yield_model_comparison"))

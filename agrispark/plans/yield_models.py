@@ -89,7 +89,10 @@ def farm_encoded_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def farm_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of every pair of encoded columns over pairwise-complete rows."""
-    enc = encode_farms(spark, data_dir)
+    return encoded_correlations(encode_farms(spark, data_dir))
+
+
+def encoded_correlations(enc: Encoded) -> DataFrame:
     return correlation_matrix(enc.table, enc.columns, labels=enc.labels)
 
 
@@ -149,7 +152,7 @@ def training_frame_of(enc: Encoded) -> DataFrame:
     scaled = scaled_of(enc)
     frame = assembler(enc.features).transform(scaled).select("seq", "split", FARM_TARGET, "features")
     n = frame.count()
-    return frame.repartition(training_partitions(n, frame.sparkSession.sparkContext.defaultParallelism)).persist()
+    return frame.repartition(training_partitions(n)).persist()
 
 
 def _predict(model_estimator, frame: DataFrame) -> DataFrame:
