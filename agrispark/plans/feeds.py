@@ -101,16 +101,22 @@ def climate_lines_parsed(feed: DataFrame) -> DataFrame:
     return parse_delimited(feed_lines(feed), CLIMATE_FIELDS, CLIMATE_SEPARATOR, keep=[*FEED_KEEP, "line_pos"])
 
 
+#: A latitude band: two degrees and a hemisphere.
+LATITUDE_BAND = r"^\s*\d+-\d+[NS]\s*$"
+
+
 def climate_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per latitude band and longitude band: count, mean, minimum and maximum reading.
 
-    Only climate records count: lines with a year, a month and a latitude
-    band (headers, blanks and stray soil lines on the shared topic drop out);
+    Only climate records count: lines with a year, a month and a latitude band
+    such as ``35-40N``. Headers, blanks and stray soil lines on the shared topic,
+    whose third field is a number, drop out;
     each band uses its non-null readings. One aggregate pass with partial
     aggregation over the unpivoted bands.
     """
     parsed = climate_lines_parsed(read_table(spark, data_dir, "climate_feed", spread=True))
-    records = parsed.where(F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("lat").isNotNull())
+    records = parsed.where(F.col("year").isNotNull() & F.col("month").isNotNull()
+                           & F.col("lat").rlike(LATITUDE_BAND))
     long = (records.select("lat", *CLIMATE_BANDS)
             .unpivot(["lat"], CLIMATE_BANDS, "band", "value")
             .where(F.col("value").isNotNull()))

@@ -102,7 +102,7 @@ SOIL_RUNNING_SUMMARY_SQL = (_lines_cte("soil_feed") + _parsed(";", _SOIL) + ",\n
 
 CLIMATE_BAND_SUMMARY_SQL = (_lines_cte("climate_feed") + _parsed(";", _CLIMATE)
                             + ",\nrecords AS (SELECT * FROM parsed WHERE year IS NOT NULL AND month IS NOT NULL "
-                            "AND lat IS NOT NULL),\nvals AS (" + "\nUNION ALL\n".join(
+                            "AND regexp_matches(lat, '^ *[0-9]+-[0-9]+[NS] *$')),\nvals AS (" + "\nUNION ALL\n".join(
                                 f"SELECT lat, '{b}' AS band, {b} AS value FROM records WHERE {b} IS NOT NULL"
                                 for b in _CLIMATE_BANDS) + ")\n"
                             "SELECT lat, band, CAST(count(*) AS BIGINT) AS count, avg(value) AS mean, min(value) AS min, "
