@@ -23,6 +23,10 @@ FEED_SCHEMA = T.StructType([
 ])
 
 
+#: Landed files that one micro-batch reads at most; later batches read the others.
+MAX_FILES_PER_BATCH = 1_000
+
+
 @dataclass(frozen=True)
 class FeedSource:
     """Where a feed comes from: a Kafka topic, or a folder or file of landed messages."""
@@ -60,6 +64,7 @@ def read_messages(spark: SparkSession, source: FeedSource, streaming: bool = Tru
             F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
             F.col("timestamp").cast("timestamp_ntz").alias("msg_ts"), "value")
     if streaming:
-        return (spark.readStream.schema(FEED_SCHEMA).options(**source.options)
+        return (spark.readStream.schema(FEED_SCHEMA)
+                .options(**{"maxFilesPerTrigger": MAX_FILES_PER_BATCH} | source.options)
                 .parquet(_stream_path(source.path)))
     return spark.read.schema(FEED_SCHEMA).parquet(source.path)

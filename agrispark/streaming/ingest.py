@@ -4,7 +4,7 @@ Each job parses a feed once per micro-batch inside ``foreachBatch`` and writes
 every output of that batch into a folder named by the batch id, replacing it
 if the batch runs again after a failure. With one checkpoint per query, a
 restart resumes from the recorded offsets and never doubles or loses rows.
-A console copy prints each micro-batch in full as a separate query.
+A console copy prints the first rows of each micro-batch as a separate query.
 
 Keyed tables are append logs of rows with their arrival position; reading a
 log through :func:`agrispark.operators.keyed.latest_per_key` gives the
@@ -78,7 +78,8 @@ def _start(df: DataFrame, name: str, out_dir: str, writer=None, output_mode: str
     w = df.writeStream.option("checkpointLocation", f"{out_dir}/_checkpoints/{name}").outputMode(output_mode)
     w = w.trigger(availableNow=True) if available_now else w
     if writer is None:
-        return w.format("console").option("truncate", False).start()
+        # Only the printed rows reach the driver.
+        return w.foreachBatch(lambda batch, _: batch.show(truncate=False)).start()
     return w.foreachBatch(writer).start()
 
 
