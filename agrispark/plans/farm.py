@@ -22,10 +22,11 @@ from agrispark.operators.profile import (
     table_info,
     value_counts,
 )
-from agrispark.operators.quantiles import describe, fits_in_task
+from agrispark.operators.quantiles import describe, exact_quantiles_long, fits_in_task
 from agrispark.operators.ranking import head, top_by_group
 from agrispark.plans.tables import read_table
 from agrispark.schemas import FARM_CATEGORIES, FARM_COLUMNS, FARM_KEY, FARM_MEASURES
+from agrispark.session import work_dir
 
 # Measures of the per-season plots, in plot order.
 SEASON_MEASURES = ["fertilizer_used_tons", "yield_tons", "pesticide_used_kg", "water_usage_cubic_meters"]
@@ -58,6 +59,45 @@ def farm_latest_state(spark: SparkSession, data_dir: str, columns=None) -> DataF
     return latest_per_key(log, FARM_KEY, ["seq"])
 
 
+def compact_log(log: DataFrame, path: str) -> str:
+    """Write the keyed table of ``log`` to the new folder ``path``, partitioned by crop.
+
+    The result has the log's columns, so it can stand in for the log: followed
+    by newer writes, it gives the same table as the whole log. The partition
+    key ``crop_part`` is the crop's text in hex, which keeps case, spaces,
+    empty and number-like names apart in folder names.
+    """
+    latest = latest_per_key(log.drop("crop_part"), FARM_KEY, ["seq"])
+    (latest.withColumn("crop_part", F.concat(F.lit("x"), F.hex(F.encode("crop_type", "UTF-8"))))
+     .write.partitionBy("crop_part").parquet(path))
+    return path
+
+
+def farm_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The farm log rewritten with one row per key, so that reports need not reduce it again."""
+    path = compact_log(farm_log(spark, data_dir), f"{work_dir(spark, 'farm_log_compaction')}/farm_log.parquet")
+    return spark.read.parquet(path).drop("crop_part")
+
+
+def yield_by_crop_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per crop and season: count, mean and exact quartiles of the yield per acre.
+
+    Only rows with a finite yield and a finite, positive area have a value; a
+    crop and season without any keeps its row, with count 0.
+    """
+    infinite = [F.lit(float("inf")), F.lit(float("-inf")), F.lit(float("nan"))]
+    usable = ~F.col("yield_tons").isin(infinite) & ~F.col("farm_area_acres").isin(infinite) & (
+        F.col("farm_area_acres") > 0)
+    table = farm_latest_state(spark, data_dir, ["yield_tons", "farm_area_acres"]).select(
+        "crop_type", "season", F.when(usable, F.try_divide("yield_tons", "farm_area_acres")).alias("value"))
+    groups = ["crop_type", "season"]
+    quartiles = exact_quantiles_long(table.where("value is not null"), [0.25, 0.5, 0.75], groups)
+    return (table.groupBy(*groups).agg(F.count("value").alias("count"), F.avg("value").alias("mean"))
+            .join(quartiles, groups, "left")
+            .select(*groups, "count", "mean", F.col("q_0").alias("q25"), F.col("q_1").alias("q50"),
+                    F.col("q_2").alias("q75")))
+
+
 def analysis_table(latest: DataFrame) -> DataFrame:
     """The keyed table prepared for analysis: NaN measures become null."""
     return nans_to_nulls(latest, FARM_MEASURES)
@@ -166,8 +206,8 @@ def _report(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def farm_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First ten rows of the farm table in arrival order."""
-    return _report("farm_head", spark, data_dir)
+    """First ten rows of the farm table in arrival order, as stored."""
+    return TABLE_REPORTS["farm_head"](farm_latest_state(spark, data_dir))
 
 
 def farm_table_info(spark: SparkSession, data_dir: str) -> DataFrame:
