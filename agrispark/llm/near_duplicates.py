@@ -34,7 +34,7 @@ MIN_SIMILARITY = 0.8
 SKETCHES, SKETCH_SHINGLES = 16, 3
 #: Hubs of a bucket in the first round and in each later one. A large group fills a
 #: bucket of most sketches, each of which has other hubs.
-FIRST_HUBS, MORE_HUBS = 1, 3
+FIRST_HUBS, MORE_HUBS = 1, 2
 
 _ORDERS = np.random.default_rng(5).integers(1, 2**62, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -186,7 +186,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
             pairs = pairs.join(checked, ["a", "b"], "left_anti")
         pairs = materialize(pairs, "candidate-pairs")
         found = materialize(_verified(pairs, kept), "verified-pairs")
-        if found.isEmpty() and salt:
+        if salt and found.isEmpty():
             break
         checked = pairs if checked is None else checked.union(pairs)
         links = found if links is None else links.union(found)
