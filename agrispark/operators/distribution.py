@@ -3,9 +3,8 @@
 Every operator works on a long table ``(name, value)`` (see
 :func:`agrispark.operators.quantiles.long_values`) and joins per-column
 statistics back as a broadcast table whose size is the number of columns (or
-column and facet pairs). Density curves first count equal values, so their
-cost is distinct values times grid points, computed as one aggregate with a
-sum per grid point rather than one generated row per point.
+column and facet pairs). Density curves first reduce the values to narrow cells,
+whose number depends on the spread of the values and hardly on their count.
 """
 
 from __future__ import annotations
@@ -17,8 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agrispark.operators.quantiles import exact_quantiles_long, long_values
+from agrispark.session import materialize
 
 _SQRT_2PI = math.sqrt(2.0 * math.pi)
+# Width of a cell in bandwidths, and terms of its series: what is left out is below
+# 1e-15 of a kernel's peak.
+CELL_WIDTH, CELL_TERMS = 0.25, 12
 
 
 def _widened(lo: Column, hi: Column):
@@ -78,14 +81,14 @@ def auto_bin_count(n: Column, lo: Column, hi: Column, iqr: Column) -> Column:
 
 def histogram_by(df: DataFrame, cols: Sequence[str], by: str, name_col: str = "measure",
                  bins: int | None = None, in_task: bool | None = None,
-                 facets: Sequence[str] | None = None) -> DataFrame:
+                 facets: DataFrame | None = None) -> DataFrame:
     """Per-facet histograms on edges shared by all facets of a column.
 
     Only rows with a non-null ``by`` take part. With ``bins=None`` the bin
     count is NumPy's automatic choice over all facets' values (which needs
     the exact interquartile range; ``in_task`` is as for
     :func:`agrispark.operators.quantiles.exact_quantiles_long`). Every bin
-    appears for every facet present (``facets`` when the caller knows them).
+    appears for every facet present in ``by`` (of ``facets``, if the caller has a cheaper table).
     """
     rows = df.where(F.col(by).isNotNull())
     long = long_values(rows, cols, [by], name_col)
@@ -103,24 +106,14 @@ def histogram_by(df: DataFrame, cols: Sequence[str], by: str, name_col: str = "m
               .select(name_col, by, bin_index(F.col("value"), F.col("_lo"), F.col("_hi"),
                                              F.col("_bins")).alias("bin"))
               .groupBy(name_col, by, "bin").agg(F.count(F.lit(1)).alias("count")))
-    facets = sorted(facets) if facets is not None else distinct_small(rows, by)
-    grid = _bin_rows(stats, [name_col], "_bins")
-    keyed_grid = grid.select("*", F.explode(F.array(*[F.lit(v) for v in facets])).alias(by)) \
-        if facets else grid.select("*", F.lit(None).cast("string").alias(by)).where(F.lit(False))
+    present = (facets if facets is not None else rows).select(by).where(F.col(by).isNotNull()).distinct()
+    present = present.select(by, F.explode(F.array(*[F.lit(c) for c in cols])).alias(name_col))
+    keyed_grid = _bin_rows(stats, [name_col], "_bins").join(present, name_col)
     return (keyed_grid.join(counts, [name_col, by, "bin"], "left")
             .select(name_col, by, "bin", "lower", "upper",
                     F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count")))
 
 
-def distinct_small(df: DataFrame, col: str, max_values: int = 10_000) -> list:
-    """The distinct non-null values of a categorical column, sorted; refuses more than ``max_values``."""
-    vals = (df.where(F.col(col).isNotNull()).select(col).distinct()
-            .limit(max_values + 1).collect())
-    if len(vals) > max_values:
-        raise ValueError(f"{col} has more than {max_values} distinct values; not a facet column")
-    return sorted(r[0] for r in vals)
-
-
 def pair_histograms(df: DataFrame, cols: Sequence[str], bins: int) -> DataFrame:
     """10-by-10 (``bins``-by-``bins``) joint counts for each ordered pair of columns.
 
@@ -155,17 +148,30 @@ def pair_histograms(df: DataFrame, cols: Sequence[str], bins: int) -> DataFrame:
 def _density_sums(values: DataFrame, keys: Sequence[str], points: int) -> DataFrame:
     """Per group, the Gaussian kernel sum at each grid point: ``(keys, _n, _h, point, x, _sum)``.
 
-    ``values`` holds ``(keys..., value, _w, _a, _b, _h, _n)``: a distinct value,
-    its count, the grid ends, the bandwidth and the count of its group. Each
-    value meets every grid point inside one pipelined stage, and the partial
-    aggregate leaves one row per group and point per task before the shuffle.
+    ``values`` holds ``(keys..., value, _min, _a, _b, _h, _n)``: a value, the least
+    of its group, the grid ends, the bandwidth and the count. With ``t`` and ``z``
+    the distances of a value and of a grid point from the centre of the value's
+    cell, in bandwidths, the kernel is ``exp(-z*z/2) * exp(-t*t/2) * exp(z*t)``. The
+    last factor is expanded in powers of ``z*t``, so a cell needs only a few
+    sums over its values, and no value meets the grid.
     """
-    grid = values.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    width = F.col("_h") * F.lit(CELL_WIDTH)
+    centre = F.col("_min") + (F.floor((F.col("value") - F.col("_min")) / width) + F.lit(0.5)) * width
+    placed = values.withColumn("_c", centre).withColumn("_t", (F.col("value") - F.col("_c")) / F.col("_h"))
+    term, sums = F.exp(F.lit(-0.5) * F.col("_t") * F.col("_t")), []
+    for i in range(CELL_TERMS):
+        sums.append(F.sum(term).alias(f"_m{i}"))
+        term = term * F.col("_t") / F.lit(float(i + 1))
+    cells = placed.groupBy(*keys, "_n", "_h", "_a", "_b", "_c").agg(*sums)
     x = F.col("_a") + F.col("point") * (F.col("_b") - F.col("_a")) / F.lit(points - 1)
-    z = (x - F.col("value")) / F.col("_h")
-    sums = grid.groupBy(*keys, "_n", "_h", "_a", "_b", "point").agg(
-        F.sum(F.col("_w") * F.exp(F.lit(-0.5) * z * z)).alias("_sum"))
-    return sums.select(*keys, "_n", "_h", "point", x.alias("x"), "_sum")
+    grid = (cells.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+            .withColumn("_z", (x - F.col("_c")) / F.col("_h")))
+    series = F.col(f"_m{CELL_TERMS - 1}")
+    for i in range(CELL_TERMS - 2, -1, -1):
+        series = series * F.col("_z") + F.col(f"_m{i}")
+    total = grid.groupBy(*keys, "_n", "_h", "_a", "_b", "point").agg(
+        F.sum(F.exp(F.lit(-0.5) * F.col("_z") * F.col("_z")) * series).alias("_sum"))
+    return total.select(*keys, "_n", "_h", "point", x.alias("x"), "_sum")
 
 
 def kde(df: DataFrame, cols: Sequence[str], points: int = 200, by: str | None = None,
@@ -199,20 +205,14 @@ def kde(df: DataFrame, cols: Sequence[str], points: int = 200, by: str | None =
         stats = stats.withColumn("_gmin", F.col("_min")).withColumn("_gmax", F.col("_max"))
     stats = (stats.withColumn("_a", F.col("_gmin") - F.lit(extend) * F.col("_h"))
              .withColumn("_b", F.col("_gmax") + F.lit(extend) * F.col("_h")))
-    # One row per column is a proven bound; with facets the row count is left
-    # to AQE, which broadcasts the statistics at run time when they are small.
-    stats = stats if by else F.broadcast(stats)
+    # One row per column is a proven bound. With facets the table is written, so
+    # that Spark knows its size when it chooses the join.
+    stats = materialize(stats, "density-statistics") if by else F.broadcast(stats)
+    values = long.join(stats.select(*keys, "_a", "_b", "_h", "_n", "_min", "_max"), keys)
     if prebin:
         lo, hi = _widened(F.col("_min"), F.col("_max"))
-        binned = long.join(stats.select(*keys, lo.alias("_lo"), hi.alias("_hi")), keys)
-        b = bin_index(F.col("value"), F.col("_lo"), F.col("_hi"), prebin)
-        centre = F.col("_lo") + (b + F.lit(0.5)) * (F.col("_hi") - F.col("_lo")) / F.lit(prebin)
-        counted = binned.select(*keys, centre.alias("value")).groupBy(*keys, "value").agg(
-            F.count(F.lit(1)).alias("_w"))
-    else:
-        counted = long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_w"))
-    values = counted.join(stats.select(*keys, "_a", "_b", "_h", "_n", "_min", "_max"), keys)
-    values = values.drop("_min", "_max")
+        b = bin_index(F.col("value"), lo, hi, prebin)
+        values = values.withColumn("value", lo + (b + F.lit(0.5)) * (hi - lo) / F.lit(prebin))
     dens = _density_sums(values, keys, points)
     density = F.col("_sum") / (F.col("_n") * F.col("_h") * F.lit(_SQRT_2PI))
     out = [*keys, F.col("point").cast("int").alias("point"), "x", density.alias("density")]

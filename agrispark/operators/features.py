@@ -117,13 +117,19 @@ def exact_split(df: DataFrame, key_col: str, test_fraction: float = 0.2, seed: i
 
     Rows are ordered by a seeded hash of ``key_col`` (ties by the key), so the
     split depends only on the seed and the rows, never on partitioning or
-    reruns. The cut is found with a distributed rank and applied as a literal
-    comparison, so no row moves to decide its side.
+    reruns. Rows are counted per range of the hash, and only the range that
+    holds the cut is ranked. The cut is applied as a literal comparison, so no
+    row moves to decide its side.
     """
     keyed = df.withColumn("_h", split_key(seed, key_col))
-    m = keyed.count()
-    k = math.ceil(test_fraction * m) if m else 0
-    cut = kth_smallest(keyed, ["_h", key_col], k - 1, n_rows=m) if k > 0 else None
+    place = F.shiftright("_h", 52)  # 4,096 ranges in hash order
+    ranges = keyed.groupBy(place.alias("place")).agg(F.count("*").alias("n")).orderBy("place").collect()
+    k = math.ceil(test_fraction * sum(r["n"] for r in ranges))
+    cut, before = None, 0
+    for r in ranges:
+        if before < k <= before + r["n"]:
+            cut = kth_smallest(keyed.where(place == r["place"]), ["_h", key_col], k - 1 - before, n_rows=r["n"])
+        before += r["n"]
     if cut is None:
         side = F.lit("train")
     else:

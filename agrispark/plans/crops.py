@@ -38,8 +38,6 @@ from agrispark.sources.sheets import sheet_rows, write_delimited
 
 SEED = 42
 TEST_FRACTION = 0.2
-# Largest crop vocabulary accepted (labels are held by the model).
-MAX_LABELS = 10_000
 SCALED_SUFFIX = "_scaled"
 
 
@@ -96,11 +94,8 @@ class CropJob:
 
     @cached_property
     def labels(self) -> list[str]:
-        """The crop vocabulary; it becomes part of the model, so it must stay small."""
-        rows = self.label_codes.orderBy("code").limit(MAX_LABELS + 1).collect()
-        if len(rows) > MAX_LABELS:
-            raise ValueError(f"more than {MAX_LABELS} distinct crop labels")
-        return [r[SHEET_LABEL] for r in rows]
+        """The crop vocabulary, which becomes part of the model."""
+        return [r[SHEET_LABEL] for r in self.label_codes.orderBy("code").collect()]
 
     @cached_property
     def scaling(self) -> dict:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from agrispark.operators.aggregate import collect_by, extremes, mean_by, total_by
 from agrispark.operators.cleaning import nans_to_nulls
-from agrispark.operators.distribution import distinct_small, histogram, histogram_by, kde, pair_histograms
+from agrispark.operators.distribution import histogram, histogram_by, kde, pair_histograms
 from agrispark.operators.keyed import latest_per_key
 from agrispark.operators.profile import (
     category_shares,
@@ -201,7 +201,7 @@ def _report(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
         # Seasons of the keyed table are those of log rows with a complete key.
         keyed_rows = farm_log(spark, data_dir).where(F.col("farm_id").isNotNull() & F.col("crop_type").isNotNull())
         return histogram_by(table, SEASON_MEASURES, "season", in_task=small,
-                            facets=distinct_small(keyed_rows, "season"))
+                            facets=keyed_rows)
     return TABLE_REPORTS[name](table)
 
 

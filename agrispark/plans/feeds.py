@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agrispark.functions import full_match
 from agrispark.operators.cleaning import any_null, filter_pattern
 from agrispark.operators.keyed import latest_per_key
 from agrispark.operators.lines import message_lines, parse_delimited
@@ -146,3 +147,22 @@ def farm_feed_replays(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("_first.msg_id").alias("replays_msg_id"),
                     F.col("_first.kafka_partition").alias("replays_partition"),
                     F.col("_first.kafka_offset").alias("replays_offset")))
+
+
+def climate_trend_by_latitude(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per latitude band: readings, years, mean, and change per decade of the least-squares line.
+
+    Lines with equal text count once, so a replayed message changes nothing. All
+    longitude bands of a line are readings of its year. The change is null where
+    all readings are of one year.
+    """
+    lines = feed_lines(read_table(spark, data_dir, "climate_feed", spread=True)).select("line").distinct()
+    parsed = parse_delimited(lines, CLIMATE_FIELDS, CLIMATE_SEPARATOR, keep=[])
+    records = parsed.where(F.col("year").isNotNull() & full_match("lat", "[0-9]+-[0-9]+[NS]"))
+    readings = (records.select("lat", "year", *CLIMATE_BANDS)
+                .unpivot(["lat", "year"], CLIMATE_BANDS, "band", "value").where("value is not null"))
+    first, last = F.min("year"), F.max("year")
+    return readings.groupBy("lat").agg(
+        F.count("*").alias("readings"), first.alias("first_year"), last.alias("last_year"),
+        F.avg("value").alias("mean"),
+        F.when(first < last, 10 * F.regr_slope("value", "year")).alias("change_per_decade"))

@@ -9,6 +9,7 @@ from agrispark.functions import round_half_even_exact
 from agrispark.plans.tables import read_table
 from agrispark.schemas import SENSOR_MEASURES, SENSOR_TIME_FORMAT
 from agrispark.session import work_dir
+from agrispark.streaming.ingest import ingest_sensor_messages, read_log
 
 
 def sensor_messages(readings: DataFrame, time_col: str = "ts", id_col: str = "reading_id") -> DataFrame:
@@ -50,3 +51,27 @@ def sensor_repeated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = readings.join(originals, [readings[c].eqNullSafe(originals[c]) for c in cols])
     return (joined.where(F.col("reading_id") != F.col("repeats_reading_id"))
             .select("reading_id", "repeats_reading_id"))
+
+
+def hourly_summary(readings: DataFrame) -> DataFrame:
+    """Per hour and measure: count, mean, min and max; equal readings count once."""
+    hour = F.concat(F.substring(F.col("timestamp").cast("string"), 1, 13), F.lit(":00:00"))  # free of time zones
+    long = (readings.select("timestamp", *SENSOR_MEASURES).distinct()
+            .select(hour.cast("timestamp_ntz").alias("hour_start"), *SENSOR_MEASURES)
+            .unpivot(["hour_start"], SENSOR_MEASURES, "measure", "value"))
+    return long.groupBy("hour_start", "measure").agg(
+        F.count("value").alias("count"), F.avg("value").alias("mean"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+
+
+def sensor_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all readings, consume the messages as a stream, and summarise each hour.
+
+    The parsed readings are a typed table; messages without a time go to a reject
+    output. The summary reads the table, so a late message counts in its own hour.
+    """
+    out = work_dir(spark, "sensor_summary")
+    publish(sensor_messages(read_table(spark, data_dir, "sensor_readings")), f"{out}/messages")
+    run = ingest_sensor_messages(spark, f"{out}/messages", out)
+    run.wait()
+    return hourly_summary(read_log(spark, run.path("readings")))

@@ -14,6 +14,8 @@ from agrispark.session import work_dir
 from agrispark.sources.feeds import FeedSource
 from agrispark.streaming.ingest import (
     farm_table_from_log,
+    ingest_account,
+    ingest_all,
     ingest_climate,
     ingest_farm,
     ingest_soil,
@@ -50,3 +52,12 @@ def ingest_climate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                          work_dir(spark, "ingest_climate"))
     run.wait()
     return read_log(spark, run.path("climate_table"))
+
+
+def ingest_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All three feeds streamed into their tables, with an account of every line."""
+    feeds = ("farm_feed", "soil_feed", "climate_feed")
+    run = ingest_all(spark, {f: FeedSource(path=table_path(data_dir, f)) for f in feeds},
+                     work_dir(spark, "ingest_all"))
+    run.wait()
+    return ingest_account(spark, run)

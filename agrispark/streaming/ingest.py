@@ -14,12 +14,14 @@ upserted table (the last write per key wins).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from agrispark.functions import derived_uuid
+from agrispark.functions import derived_uuid, full_match, integer_part
 from agrispark.operators.cleaning import any_null, filter_non_negative, filter_pattern
 from agrispark.operators.keyed import latest_per_key
 from agrispark.operators.lines import message_lines, parse_delimited
@@ -31,6 +33,7 @@ from agrispark.schemas import (
     FARM_KEY,
     FARM_SEPARATOR,
     FEED_ORDER,
+    SENSOR_MEASURES,
     SOIL_COLUMNS,
     SOIL_FIELDS,
     SOIL_SEPARATOR,
@@ -184,10 +187,112 @@ def ensure_table(spark: SparkSession, path: str, schema) -> DataFrame:
     """Create an empty Parquet table with ``schema`` at ``path`` unless one exists; return it.
 
     Keyed tables here are append logs in folders, so creating a table means
-    writing an empty Parquet file set with the declared types.
+    writing an empty Parquet file set with the declared types. A folder that
+    exists is left as it is, and one that can't be read is an error.
     """
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
-        return spark.read.parquet(path)
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+    return spark.read.parquet(path)
+
+
+def recommend_for_soil_feed(spark: SparkSession, source: FeedSource, model: PipelineModel, out_dir: str,
+                            available_now: bool = True) -> IngestRun:
+    """Score every complete soil sample of the feed; its own label plays no part."""
+    parsed = filter_non_negative(parsed_soil_lines(read_messages(spark, source)), "n")
+    measures = [c for c in SOIL_COLUMNS if c != "label"]
+    samples = parsed.where(~any_null(measures)).select(
+        "msg_id", "line_pos", F.col("n").alias("N"), F.col("p").alias("P"), F.col("k").alias("K"), *measures[3:],
+        F.col("label").alias("own_label"), F.lit("").alias("label"))
+
+    def recommend(batch: DataFrame) -> DataFrame:
+        return model.transform(batch).select("msg_id", "line_pos", F.col("own_label").alias("label"),
+                                             F.col("predicted_label").alias("recommended_crop"))
+
+    return IngestRun(out_dir, [_start(samples, "recommendations", out_dir,
+                                      _batch_writer({"recommendations": recommend}, out_dir),
+                                      available_now=available_now)])
+
+
+def ingest_sensor_messages(spark: SparkSession, path: str, out_dir: str, available_now: bool = True) -> IngestRun:
+    """JSON sensor messages of a text folder to a typed table; those without a time to ``rejects``.
+
+    Measures that are not finite count as missing.
+    """
+    schema = "timestamp string, " + ", ".join(f"{m} double" for m in SENSOR_MEASURES)
+    body = spark.readStream.option("maxFilesPerTrigger", 1000).text(path).select(
+        "value", F.from_json("value", schema).alias("m"))
+    parsed = body.select(
+        "value", F.col("m.timestamp").try_cast("timestamp_ntz").alias("timestamp"),
+        *[F.when(F.abs(F.col(f"m.{m}")) < float("inf"), F.col(f"m.{m}")).alias(m) for m in SENSOR_MEASURES])
+    outputs = {"readings": lambda b: b.where("timestamp is not null").drop("value"),
+               "rejects": lambda b: b.where("timestamp is null").select("value")}
+    return IngestRun(out_dir, [_start(parsed, "sensor_messages", out_dir, _batch_writer(outputs, out_dir),
+                                      available_now=available_now)])
+
+
+#: Tables of the whole ingest, with the fields of a line of each.
+TABLES = {"farm": (FARM_FIELDS, FARM_SEPARATOR), "soil": (SOIL_FIELDS, SOIL_SEPARATOR),
+          "climate": (CLIMATE_FIELDS, CLIMATE_SEPARATOR)}
+REJECTS = "rejects"
+
+
+def line_targets(lines: DataFrame, feed: str) -> DataFrame:
+    """Add ``target``: the table that each line belongs to, or ``rejects``.
+
+    Soil and climate share a topic, so there the line decides, not its feed: a
+    latitude band such as ``35-40N`` in third place makes it a climate line.
+    """
+    if feed == "farm_feed":
+        part = F.split("line", FARM_SEPARATOR, -1)
+        crop, season = (F.get(part, [n for n, _ in FARM_FIELDS].index(c)) for c in ("crop_type", "season"))
+        stored = full_match(F.get(part, 0), FARM_ID_PATTERN) & crop.isNotNull() & season.isNotNull()
+        return lines.withColumn("target", F.when(stored, "farm").otherwise(REJECTS))
+    part = F.split("line", SOIL_SEPARATOR, -1)
+    return lines.withColumn("target", F.when(full_match(F.get(part, 2), "[0-9]+-[0-9]+[NS]"), "climate")
+                            .when(integer_part(F.get(part, 0)) >= 0, "soil").otherwise(REJECTS))
+
+
+def _table_rows(table: str, feed: str):
+    fields, separator = TABLES[table]
+
+    def make(batch: DataFrame) -> DataFrame:
+        rows = parse_delimited(batch.where(F.col("target") == table), fields, separator, keep=[*FEED_KEEP, "line_pos"])
+        return rows.withColumn("id", derived_uuid(F.lit(feed), "msg_id", "line_pos"))
+
+    return make
+
+
+def ingest_all(spark: SparkSession, sources: dict[str, FeedSource], out_dir: str,
+               available_now: bool = True) -> IngestRun:
+    """Create the farm, soil and climate tables, then stream each feed's lines to where they belong.
+
+    Tables are folders ``<table>/feed=<feed>``; ids are unique across feeds. Lines
+    that belong to no table go to ``rejects`` as they are.
+    """
+    for table, (fields, separator) in TABLES.items():
+        empty = spark.createDataFrame([], "msg_id long, msg_ts timestamp_ntz, kafka_partition int, "
+                                          "kafka_offset long, line_pos int, line string")
+        typed = _table_rows(table, "")(empty.withColumn("target", F.lit(table)))
+        ensure_table(spark, f"{out_dir}/{table}/feed=none/batch=0", typed.schema)
+    queries = []
+    for feed, source in sources.items():
+        tables = ["farm"] if feed == "farm_feed" else ["soil", "climate"]
+        outputs = {f"{t}/feed={feed}": _table_rows(t, feed) for t in tables}
+        outputs[f"{REJECTS}/feed={feed}"] = lambda b: b.where(F.col("target") == REJECTS).drop("target")
+        lines = line_targets(message_lines(read_messages(spark, source), FEED_KEEP), feed)
+        queries.append(_start(lines, feed, out_dir, _batch_writer(outputs, out_dir), available_now=available_now))
+    return IngestRun(out_dir, queries)
+
+
+def ingest_account(spark: SparkSession, run: IngestRun) -> DataFrame:
+    """Per feed and target: lines sent there, and rows that the target holds from them."""
+    counts = []
+    for target in [*TABLES, REJECTS]:
+        rows = spark.read.parquet(run.path(target))
+        lines = rows.groupBy("feed").agg(F.count("*").alias("lines"))
+        if target == "farm":
+            held = latest_per_key(rows, FARM_KEY, FEED_ORDER).groupBy("feed").agg(F.count("*").alias("stored"))
+            lines = lines.join(held, "feed")
+        else:
+            lines = lines.withColumn("stored", F.col("lines"))
+        counts.append(lines.select("feed", F.lit(target).alias("target"), "lines", "stored"))
+    return reduce(DataFrame.unionByName, counts)
