@@ -105,7 +105,9 @@ def find_windows(rows: DataFrame, window: int) -> DataFrame:
 def find_repeats(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
     """Runs (key, start, windows) of windows that occur elsewhere too, for rows (key, text)."""
     blocks = find_blocks(docs, window, anchor)
-    known = blocks.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Written first, so that Spark can split an anchor of many blocks in the join.
+    known = materialize(blocks.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"),
+                        "known-anchors")
     shared = materialize(blocks.join(known, "anchor"), "shared-blocks")
     distinct = shared.groupBy("anchor", "block").agg(
         F.count("*").alias("n"), F.first(F.struct("key", "start", "windows")).alias("at"))
