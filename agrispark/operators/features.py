@@ -27,24 +27,17 @@ def join_codes(df: DataFrame, codes: DataFrame, on: str, max_broadcast_rows: int
     return df.join(F.broadcast(codes) if rows <= max_broadcast_rows else codes, on, "left")
 
 
-def one_hot_vocab(df: DataFrame, cols: Sequence[str], max_levels: int = 1000) -> dict[str, list[str]]:
+def one_hot_vocab(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
     """Sorted distinct non-null values of each categorical column, in one pass.
 
-    The vocabulary defines output columns, so it must be small: more than
-    ``max_levels`` values in a column is an error rather than a huge table.
+    The vocabulary defines output columns, so the caller names only columns
+    whose values are categories.
     """
-    cols = list(cols)
     items = F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in cols])
-    pairs = (df.select(F.inline(items)).where(F.col("v").isNotNull()).distinct()
-             .limit(len(cols) * max_levels + 1).collect())
     vocab: dict[str, list[str]] = {c: [] for c in cols}
-    for r in pairs:
+    for r in df.select(F.inline(items)).where(F.col("v").isNotNull()).distinct().collect():
         vocab[r["c"]].append(r["v"])
-    for c, vals in vocab.items():
-        if len(vals) > max_levels:
-            raise ValueError(f"{c} has more than {max_levels} distinct values; not a category")
-        vals.sort(key=lambda v: v.encode("utf-8"))
-    return vocab
+    return {c: sorted(values, key=lambda v: v.encode("utf-8")) for c, values in vocab.items()}
 
 
 def one_hot_drop_first(df: DataFrame, vocab: dict[str, list[str]],
