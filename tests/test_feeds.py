@@ -109,7 +109,8 @@ def test_climate_band_summary(spark, request, folder):
     acc = {}
     for *_, line in _lines(data_dir, "climate_feed"):
         f = _parse(line, CLIMATE_FIELDS, ";")
-        if f[0] is None or f[1] is None or f[2] is None:
+        # Soil lines stray into this feed; only a climate line has a latitude band in third place.
+        if f[0] is None or f[1] is None or f[2] is None or f[2].strip(" ")[-1:] not in ("N", "S"):
             continue
         for band, v in zip(CLIMATE_BANDS, f[3:]):
             if v is not None:
