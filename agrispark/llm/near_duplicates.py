@@ -5,11 +5,13 @@ first under a random order, and keeps them in text order. Documents that agree
 in a sketch are likely to be alike as sequences, not only as sets. Those that
 share one are compared by aligning their shingles.
 
-Groups can be large, so no bucket is expanded into pairs. Its members are
+Groups can be large, so no bucket is expanded into pairs. Its members are first
 compared with a few hubs: those that share most buckets with others, as an
 original does with its copies. Links found join members into components, and
-further rounds compare only members that are still apart, with other hubs, until
-a round finds no link.
+further rounds compare only members that are still apart, with hubs of other
+components, until a round links few of its pairs. Members of a bucket that are
+apart even then meet by their rarest shingles: texts alike enough must have one of
+those in common, so this last step leaves out no pair.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from agrispark.llm.batches import Texts, map_texts, span_hashes, texts_of, word_hashes, words_of
@@ -32,9 +34,11 @@ MIN_SIMILARITY = 0.8
 #: Sketches of a document, and the shingles that one keeps. Documents at the least
 #: similarity share a sketch with a chance of 0.8 ** 3, so 16 miss 1 pair in 100,000.
 SKETCHES, SKETCH_SHINGLES = 16, 3
-#: Hubs of a bucket in the first round and in each later one. A large group fills a
-#: bucket of most sketches, each of which has other hubs.
+#: Hubs of a bucket in the first round and in each later one. They only spare the exact
+#: last step the pairs within large groups.
 FIRST_HUBS, MORE_HUBS = 1, 2
+#: Links among the pairs of a round from which on another round is worth its time.
+WORTHWHILE_LINKS = 0.1
 
 _ORDERS = np.random.default_rng(5).integers(1, 2**62, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -121,13 +125,21 @@ def _sketched(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
                      "shingles int, sketches array<long>", keep=["doc", "text_key"])
 
 
-def _candidates(members: DataFrame, groups: DataFrame | None, hubs: int, salt: int) -> DataFrame:
-    """Pairs (a, b) of a member and a hub of its bucket that aren't in one group yet."""
-    rows = members.withColumn("group", F.col("doc"))
-    if groups is not None:
-        rows = members.join(groups, members["doc"] == groups["id"], "left").select(
-            members["*"], F.coalesce("component", "doc").alias("group"))
-    part = F.pmod(F.xxhash64("doc", "bucket", F.lit(salt)), F.lit(hubs))
+def _grouped(members: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Append each member's group, which is its own id while it has no link."""
+    if groups is None:
+        return members.withColumn("group", F.col("doc"))
+    return members.join(groups, members["doc"] == groups["id"], "left").select(
+        members["*"], F.coalesce("component", "doc").alias("group"))
+
+
+def _hub_pairs(members: DataFrame, groups: DataFrame | None, hubs: int, salt: int) -> DataFrame:
+    """Pairs (a, b) of a member and a hub of its bucket that aren't in one group yet.
+
+    Each hub stands for a share of the bucket's groups, so a large group has one at most.
+    """
+    rows = _grouped(members, groups)
+    part = F.pmod(F.xxhash64("group" if groups is not None else "doc", "bucket", F.lit(salt)), F.lit(hubs))
     chosen = rows.groupBy("bucket", part.alias("part")).agg(
         F.max(F.struct("weight", -F.col("doc"), "shingles", "group")).alias("hub"))
     hub = chosen.select("bucket", (-F.col("hub.col2")).alias("hub"), F.col("hub.shingles").alias("hub_shingles"),
@@ -138,6 +150,50 @@ def _candidates(members: DataFrame, groups: DataFrame | None, hubs: int, salt: i
             .select(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")).distinct())
 
 
+def _least_shared(one: Column, other: Column) -> Column:
+    """Shingles that texts with so many must share to be near duplicates."""
+    return F.ceil(MIN_SIMILARITY * (one + other) / (1 + MIN_SIMILARITY) - 1e-9)
+
+
+def _pairs_apart(members: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) from different groups that can be near duplicates, none left out.
+
+    Only members of buckets with several groups need the search. Each text's shingles are put in one order for all texts: first those that
+    only one group has, then the others from rare to common. If texts of n and m
+    shingles share k, one of these is among the first n - k + 1 of the one and
+    the first m - k + 1 of the other. Only those are joined.
+    """
+    rows = _grouped(members, groups)
+    mixed = rows.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+    apart = materialize(rows.join(mixed, "bucket").select("doc", "group").distinct(), "members-apart")
+
+    def compute(column: pa.Array) -> dict[str, pa.Array]:
+        return {"codes": pa.array([_labelled(r).view(np.int64) for r in shingles_of(texts_of(column))],
+                                  pa.list_(pa.int64()))}
+
+    coded = map_texts(texts.join(apart, "doc"), compute, "codes array<long>", keep=["doc", "group"])
+    coded = materialize(coded.select("doc", "group", F.size("codes").alias("n"), F.explode("codes").alias("code")),
+                        "shingles-apart")
+    common = materialize(coded.groupBy("code").agg(
+        F.count("*").alias("docs"), F.min("group").alias("low"), F.max("group").alias("high"))
+        .where("low != high").select("code", "docs"), "common-shingles")
+    own = Window.partitionBy("doc")
+    place = F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("docs", "code"))
+    first = materialize(coded.join(common, "code").withColumn("place", place)
+                        .where(F.col("place") <= F.col("n") - F.ceil(MIN_SIMILARITY * F.col("n") - 1e-9) + 1)
+                        .select("code", "doc", "group", "n", "place"), "first-shingles")
+    # A code's largest group is joined with the others only, not with itself.
+    largest = first.groupBy("code", "group").agg(F.count("*").alias("size")).groupBy("code").agg(
+        F.max(F.struct("size", "group"))["group"].alias("largest"))
+    others = materialize(first.join(largest, "code").where("group != largest").drop("largest"), "smaller-groups")
+    one, other = others.alias("x"), first.alias("y")
+    shared = _least_shared(F.col("x.n"), F.col("y.n"))
+    return (one.join(other, (F.col("x.code") == F.col("y.code")) & (F.col("x.group") != F.col("y.group"))
+                     & (F.col("x.place") + shared <= F.col("x.n") + 1)
+                     & (F.col("y.place") + shared <= F.col("y.n") + 1))
+            .select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct())
+
+
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose texts align."""
 
@@ -179,19 +235,22 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         weights.select("doc"), "doc").dropDuplicates(["doc"]), "candidate-texts")
 
     links = groups = checked = None
-    hubs, salt = FIRST_HUBS, 0
-    while True:
-        pairs = _candidates(members, groups, hubs, salt)
+    hubs, salt, searching = FIRST_HUBS, 0, True
+    while searching:
+        pairs = _hub_pairs(members, groups, hubs, salt)
         if checked is not None:
             pairs = pairs.join(checked, ["a", "b"], "left_anti")
         pairs = materialize(pairs, "candidate-pairs")
         found = materialize(_verified(pairs, kept), "verified-pairs")
-        if salt and found.isEmpty():
-            break
+        searching = found.count() > WORTHWHILE_LINKS * pairs.count()
         checked = pairs if checked is None else checked.union(pairs)
         links = found if links is None else links.union(found)
         groups = connected_components(links)
         hubs, salt = MORE_HUBS, salt + 1
+    pairs = materialize(_pairs_apart(members, groups, kept).join(checked, ["a", "b"], "left_anti"), "pairs-apart")
+    found = materialize(_verified(pairs, kept), "verified-apart")
+    if not found.isEmpty():
+        groups = connected_components(links.union(found))
 
     named = texts.alias("t").join(groups.alias("g"), F.expr("t.doc = g.id"), "left").select(
         "t.text_key", F.coalesce("g.component", "t.doc").alias("group_id"))

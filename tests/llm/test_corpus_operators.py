@@ -85,6 +85,32 @@ def test_copies_of_one_original_meet_in_its_group(spark):
     assert {r.group_id for r in rows if r.doc_id} == {1}
 
 
+def test_close_pairs_within_a_template_match_brute_force(spark):
+    """Pages of one template are apart, but some have a closer partner among them."""
+    rng = random.Random(3)
+    base, texts = _text(rng, 300).split(), []
+
+    def edited(words, edits):
+        words = list(words)
+        for at in rng.sample(range(len(words)), edits):
+            words[at] = f"edit{rng.random()}"
+        return words
+
+    for i in range(160):
+        page = edited(base, 5 if i < 80 else 9)
+        texts += [page] if i < 80 else [page, edited(page, 5)]
+    shingles = [[hash(tuple(t[i:i + 5])) for i in range(len(t) - 4)] for t in texts]
+    group = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if group[a] != group[b] and near_duplicates.alignment(shingles[a], shingles[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(frame).collect()}
+    assert found == dict(enumerate(group)) and 80 < len(set(group)) < 200
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(20, 40)] + [(1, 9), (9, 5), (7, 7)]
     found = components.connected_components(spark.createDataFrame(chain, "a long, b long")).collect()
