@@ -3,19 +3,24 @@
 A noisy channel explains how a word came to be written: letters replaced by
 look-alikes, repeated, or set apart. For each disguised word a Viterbi pass over
 the lattice of its possible letters finds the reading that a character model of
-the corpus likes best. The words of the restored text are then scored.
+the corpus likes best. The words of the restored text are then scored, and so are
+beginnings that many of its words share: where endings vary, no single word is
+frequent enough to be learned, but its stem is.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agrispark.llm.batches import (
@@ -32,13 +37,15 @@ LOOKALIKES = {
 SEPARATORS = " .-_*"
 #: Labelled documents that the classifier is fitted on at most.
 MAX_TRAINING_DOCS = 10_000
-#: The classifier chooses among this many of the most frequent words in them.
-MAX_WORDS = 20_000
+#: The classifier chooses among this many of the most frequent words and beginnings in them.
+MAX_WORDS = 200_000
 MIN_WORD_DOCS = 5
 #: Tasks that share each step of the fit, whose rows are few.
-FIT_TASKS = 4
-#: Penalty under which only telling words stay in the classifier.
-PENALTY = 0.005
+FIT_TASKS = 2
+#: Letters of a word's beginnings, and the least share of a text's words that have one.
+BEGINNING_LETTERS, MIN_SHARE = (4, 6), 0.01
+#: Penalties that cross-validation chooses from; under a high one only frequent words tell.
+PENALTIES, FOLDS = (0.002, 0.0007, 0.0002), 3
 #: Letters in a row that are set apart before they count as one word.
 MIN_SPACED = 4
 
@@ -147,25 +154,35 @@ class Restorer:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The character model, and the words that raise a score, with their weights."""
+    """The character model, and the words that move a score, with their weights.
+
+    A beginning is written with a star: ``idio*``.
+    """
 
     characters: np.ndarray
     words: dict[str, float]
     intercept: float
 
 
+def frequent_beginnings(words: list[str]) -> list[str]:
+    """The beginnings, each with a star, that at least MIN_SHARE of the words have."""
+    counts = Counter(word[:size] for word in words for size in BEGINNING_LETTERS if len(word) >= size)
+    return [f"{beginning}*" for beginning, n in counts.items() if n >= MIN_SHARE * len(words)]
+
+
 def restored_words(docs: DataFrame, characters: np.ndarray, keep: list[str], text: str = "text") -> DataFrame:
-    """Append ``words``, the distinct words of each restored text."""
+    """Append ``words``, the distinct words and frequent beginnings of each restored text."""
 
     restorer = once(lambda: Restorer(characters))
 
     def compute(column: pa.Array) -> dict[str, pa.Array]:
         texts = texts_of(column)
         places, readings = restorer().restored(texts)
-        rows = [set(raw.decode("utf-8", "replace").split()) for raw in letter_texts(texts)]
+        rows = [[word.decode("utf-8", "replace") for word in raw.split()] for raw in letter_texts(texts)]
         for place, reading in zip(places, readings):
-            rows[place].add(reading)
-        return {"words": pa.array([sorted(row) for row in rows], pa.list_(pa.string()))}
+            rows[place].append(reading)
+        return {"words": pa.array([sorted({*row, *frequent_beginnings(row)}) for row in rows],
+                                  pa.list_(pa.string()))}
 
     return map_texts(docs, compute, "words array<string>", text, keep)
 
@@ -176,38 +193,48 @@ def learn_toxicity(docs: DataFrame, labelled: DataFrame, doc_id: str = "doc_id",
 
     ``labelled`` has the ids and labels (0 or 1) to learn from. At most
     MAX_TRAINING_DOCS of them are used, chosen by a hash of the id. A penalised
-    regression chooses the telling words; each then weighs as much as it moves
-    the odds of label 1 from those of documents without any. If only one label
-    occurs, or none, no word tells.
+    regression chooses the telling words and weighs them; its penalty is the one
+    that predicts left-out rows best. If only one label occurs, or none, no word
+    tells.
     """
     characters = learn_characters(docs, text)
     sample = (labelled.select(doc_id, F.col(label).cast("double").alias("label")).dropna()
               .dropDuplicates([doc_id]).orderBy(F.xxhash64(doc_id), doc_id).limit(MAX_TRAINING_DOCS))
+    within = Window.partitionBy("label").orderBy(F.xxhash64(doc_id), doc_id)
+    sample = sample.withColumn("fold", F.row_number().over(within) % FOLDS)
     rows = docs.select(doc_id, text).join(F.broadcast(sample), doc_id)
-    rows = materialize(restored_words(rows, characters, ["label"], text), "toxicity-training")
+    rows = materialize(restored_words(rows, characters, ["label", "fold"], text), "toxicity-training")
     share = rows.agg(F.avg("label")).first()[0] or 0.0
     if share in (0.0, 1.0):
         return ToxicityModel(characters, {}, 20.0 * share - 10.0)
-    rows = rows.repartition(FIT_TASKS).persist()
     counted = CountVectorizer(inputCol="words", outputCol="features", binary=True,
                               minDF=MIN_WORD_DOCS, vocabSize=MAX_WORDS).fit(rows)
-    chosen = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, maxIter=30,
-                                standardization=False).fit(counted.transform(rows))
-    telling = [counted.vocabulary[i] for i in (chosen.coefficients.toArray() > 0).nonzero()[0]]
-    told = F.array_intersect("words", F.array(*map(F.lit, telling)).cast("array<string>"))
-    odds = (rows.select("label", F.explode(F.when(F.size(told) > 0, told).otherwise(F.array(F.lit("")))))
-            .groupBy("col").agg(F.log((F.sum("label") + 0.5) / (F.sum(1 - F.col("label")) + 0.5)).alias("odds")))
-    found = {row["col"]: row["odds"] for row in odds.collect()}
+    rows = counted.transform(rows).select("label", "fold", "features").repartition(FIT_TASKS).persist()
+    regression = LogisticRegression(elasticNetParam=1.0, regParam=PENALTIES[0], maxIter=30, standardization=False)
+    if rows.select("label", "fold").distinct().count() == 2 * FOLDS:
+        grid = ParamGridBuilder().addGrid(regression.regParam, PENALTIES).build()
+        chosen = CrossValidator(
+            estimator=regression, estimatorParamMaps=grid, numFolds=FOLDS, foldCol="fold", parallelism=len(PENALTIES),
+            evaluator=MulticlassClassificationEvaluator(metricName="logLoss")).fit(rows).bestModel
+    else:
+        chosen = regression.fit(rows)
     rows.unpersist()
-    plain = found.pop("", 0.0)
-    return ToxicityModel(characters, {word: value - plain for word, value in found.items() if value > plain}, plain)
+    weights = chosen.coefficients.toArray()
+    return ToxicityModel(characters, {counted.vocabulary[i]: float(weights[i]) for i in weights.nonzero()[0]},
+                         float(chosen.intercept))
+
+
+def _opening(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The four bytes from each start on, as one number."""
+    padded = np.concatenate([data, np.zeros(3, np.uint8)]).astype(np.int64)
+    return padded[starts] | padded[starts + 1] << 8 | padded[starts + 2] << 16 | padded[starts + 3] << 24
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text",
                    keep: list[str] | None = None) -> DataFrame:
     """Append ``toxicity`` (0 to 1) and ``toxic_words`` for each whole text.
 
-    ``toxic_words`` are the restored words that raise the score, sorted. A null
+    ``toxic_words`` are the restored words and beginnings that raise the score, sorted. A null
     or empty text gets the score of a text without any telling word. Rows are
     scored independently; columns named like new ones are replaced.
     """
@@ -217,6 +244,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text",
     order = np.argsort(codes)
     weights = np.array([model.words[n] for n in names] or [0.0])
     place_of = {name: i for i, name in enumerate(names)}
+    beginnings = [(name[:-1].encode(), i) for name, i in place_of.items() if name.endswith("*")]
+    openings = np.array(sorted({_opening(np.frombuffer(raw, np.uint8), np.zeros(1, int))[0] for raw, _ in beginnings}),
+                        np.int64)
+
+    def begun(word: bytes) -> list[int]:
+        return [i for raw, i in beginnings if word.startswith(raw)]
 
     def compute(column: pa.Array) -> dict[str, pa.Array]:
         texts = texts_of(column)
@@ -227,9 +260,23 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text",
         hit = codes[order][at] == hashes
         present = np.zeros((len(texts), len(weights)), bool)
         present[words.text_of()[hit], order[at[hit]]] = True
-        for place, reading in zip(*restorer().restored(texts)):
+        places, readings = restorer().restored(texts)
+        for place, reading in zip(places, readings):
             if reading in place_of:
                 present[place, place_of[reading]] = True
+        if beginnings:
+            text_of = words.text_of()
+            alike = np.flatnonzero((words.ends - words.starts >= min(BEGINNING_LETTERS))
+                                   & np.isin(_opening(plain.data, words.starts), openings))
+            found = Counter((int(text_of[i]), plain.data[words.starts[i]:words.ends[i]].tobytes()) for i in alike)
+            found.update((int(place), reading.encode()) for place, reading in zip(places, readings))
+            counts = Counter()
+            for (place, word), n in found.items():
+                for i in begun(word):
+                    counts[place, i] += n
+            sizes = words.counts() + np.bincount(places, minlength=len(texts))
+            for (place, i), n in counts.items():
+                present[place, i] = n >= MIN_SHARE * sizes[place]
         score = 1 / (1 + np.exp(-np.clip(model.intercept + present @ weights, -30, 30)))
         raising = present & (weights > 0)
         return {"toxicity": pa.array(score),

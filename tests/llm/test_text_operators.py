@@ -153,6 +153,24 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert [r.toxicity >= 0.5 for r in scored] == [True, True, True, False, False, False]
 
 
+def test_stems_with_varying_endings_are_learned(spark):
+    # All texts are made up for this test; the invented stem stands for any toxic one.
+    rng = random.Random(9)
+
+    def text(toxic):
+        words = rng.choices(["field", "water", "stone", "plain", "river", "cloud"], k=60)
+        endings = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(3)]
+        return " ".join([*words, *(f"grömel{e}" if toxic else e for e in endings)])
+
+    rows = [(i, text(i % 5 == 0), int(i % 5 == 0)) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    new = spark.createDataFrame([(text(i % 2), i % 2) for i in range(20)], "text string, toxic int")
+    scored = toxicity.score_toxicity(new, model).collect()
+    assert all((r.toxicity >= 0.5) == bool(r.toxic) for r in scored)
+    assert all(("gröm*" in r.toxic_words) == bool(r.toxic) for r in scored)
+
+
 def test_archives_return_every_page(spark):
     long = "<p>ä" + "x" * 200
     pages = [(1, "http://a/ b", long), (2, None, long), (3, "u", "short"), (4, "u", "short"), (5, "u", None),
