@@ -112,6 +112,10 @@ def alignment(one: list[int], other: list[int], least: float = MIN_SIMILARITY) -
     return aligned / (total - aligned) if aligned >= needed else 0.0
 
 
+def _text_key(text: Column) -> Column:
+    return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
+
+
 def _sketched(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Rows (doc, text_key, shingles, sketches)."""
 
@@ -120,8 +124,9 @@ def _sketched(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
         return {"shingles": pa.array([len(r) for r in rows], pa.int32()),
                 "sketches": pa.array([sketch(r) if len(r) else [] for r in rows], pa.list_(pa.int64()))}
 
-    keyed = docs.select(docs[doc_id].cast("long").alias("doc"), F.coalesce(docs[text], F.lit("")).alias("text"))
-    return map_texts(keyed.withColumn("text_key", F.unhex(F.md5("text"))), compute,
+    keyed = docs.select(docs[doc_id].cast("long").alias("doc"), _text_key(docs[text]).alias("text_key"),
+                        F.coalesce(docs[text], F.lit("")).alias("text"))
+    return map_texts(keyed, compute,
                      "shingles int, sketches array<long>", keep=["doc", "text_key"])
 
 
@@ -141,8 +146,8 @@ def _hub_pairs(members: DataFrame, groups: DataFrame | None, hubs: int, salt: in
     rows = _grouped(members, groups)
     part = F.pmod(F.xxhash64("group" if groups is not None else "doc", "bucket", F.lit(salt)), F.lit(hubs))
     chosen = rows.groupBy("bucket", part.alias("part")).agg(
-        F.max(F.struct("weight", -F.col("doc"), "shingles", "group")).alias("hub"))
-    hub = chosen.select("bucket", (-F.col("hub.col2")).alias("hub"), F.col("hub.shingles").alias("hub_shingles"),
+        F.max(F.struct("weight", "doc", "shingles", "group")).alias("hub"))
+    hub = chosen.select("bucket", F.col("hub.doc").alias("hub"), F.col("hub.shingles").alias("hub_shingles"),
                         F.col("hub.group").alias("hub_group"))
     smaller, larger = F.least("shingles", "hub_shingles"), F.greatest("shingles", "hub_shingles")
     return (rows.join(hub, "bucket").where((F.col("group") != F.col("hub_group"))
@@ -209,29 +214,26 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     one, other = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
     return pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(
-        run, "a long, b long")
+        run, "a binary, b binary")
 
 
-def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Rows (doc_id, group_id): documents linked by near duplicates share the least id among them.
+def _grouped_texts(docs: DataFrame, sketched: DataFrame, text: str) -> DataFrame:
+    """Rows (text_key, doc, group_id, first_key) for each distinct text.
 
-    Equal texts (null counts as empty) always share a group, and stand for one
-    text in all comparisons. Rows of equal ids belong together. A row without
-    an id gets the group of an equal text that has one, else null. Every row of
-    ``docs`` gives one row.
+    ``doc`` is the least id of the text, and ``group_id`` that of its group; null
+    if there is none. ``first_key`` names the text of the group that has this id.
     """
-    sketched = materialize(_sketched(docs, doc_id, text), "sketches")
     texts = materialize(sketched.groupBy("text_key").agg(
         F.min("doc").alias("doc"), F.first("shingles").alias("shingles"),
         F.first("sketches").alias("sketches")), "distinct-texts")
-    rows = texts.where("doc is not null").select("doc", "shingles", F.posexplode("sketches")).select(
+    rows = texts.select(F.col("text_key").alias("doc"), "shingles", F.posexplode("sketches")).select(
         "doc", "shingles", F.xxhash64("pos", "col").alias("bucket"))
     # Written first, so that Spark can split a bucket of many rows in the join.
     shared = materialize(rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket-sizes")
     shared = materialize(rows.join(shared, "bucket"), "shared-buckets")
     weights = shared.groupBy("doc").agg(F.sum("n").alias("weight"))
     members = materialize(shared.join(weights, "doc").select("bucket", "doc", "shingles", "weight"), "members")
-    kept = materialize(docs.select(docs[doc_id].cast("long").alias("doc"), docs[text].alias("text")).join(
+    kept = materialize(docs.select(_text_key(docs[text]).alias("doc"), docs[text].alias("text")).join(
         weights.select("doc"), "doc").dropDuplicates(["doc"]), "candidate-texts")
 
     links = groups = checked = None
@@ -252,13 +254,30 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     if not found.isEmpty():
         groups = connected_components(links.union(found))
 
-    named = texts.alias("t").join(groups.alias("g"), F.expr("t.doc = g.id"), "left").select(
-        "t.text_key", F.coalesce("g.component", "t.doc").alias("group_id"))
-    return sketched.join(named, "text_key").select(F.col("doc").alias("doc_id"), "group_id")
+    named = texts.alias("t").join(groups.alias("g"), F.expr("t.text_key = g.id"), "left").select(
+        "t.text_key", "t.doc", F.coalesce("g.component", "t.text_key").alias("group"))
+    first = named.groupBy("group").agg(F.min(F.struct(F.col("doc").isNull(), "doc", "text_key")).alias("first"))
+    return named.join(first, "group").select(
+        "text_key", "doc", F.col("first.doc").alias("group_id"), F.col("first.text_key").alias("first_key"))
+
+
+def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Rows (doc_id, group_id): documents linked by near duplicates share the least id among them.
+
+    Equal texts (null counts as empty) always share a group, and stand for one
+    text in all comparisons. Rows are compared by their texts, whatever their
+    ids; a group without any id has a null one. Every row of ``docs`` gives one row.
+    """
+    sketched = materialize(_sketched(docs, doc_id, text), "sketches")
+    return sketched.join(_grouped_texts(docs, sketched, text), "text_key").select(
+        sketched["doc"].alias("doc_id"), "group_id")
 
 
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents, with all columns, that give their group its id; the others go."""
-    named = near_duplicate_groups(docs, doc_id, text).where("doc_id = group_id").select(
-        F.col("doc_id").alias("__kept")).distinct()
-    return docs.join(named, docs[doc_id] == named["__kept"]).drop("__kept").dropDuplicates([doc_id])
+    """One document of each group, with all columns: that of the least id, if any has one."""
+    sketched = materialize(_sketched(docs, doc_id, text), "sketches")
+    kept = _grouped_texts(docs, sketched, text).where("text_key = first_key").select(
+        F.col("text_key").alias("__key"), F.col("doc").alias("__doc"))
+    return (docs.join(kept, (_text_key(docs[text]) == kept["__key"])
+                      & docs[doc_id].cast("long").eqNullSafe(kept["__doc"]))
+            .dropDuplicates(["__key"]).drop("__key", "__doc"))

@@ -111,6 +111,14 @@ def test_close_pairs_within_a_template_match_brute_force(spark):
     assert found == dict(enumerate(group)) and 80 < len(set(group)) < 200
 
 
+def test_one_document_stays_of_each_group_whatever_its_id(spark):
+    rng = random.Random(4)
+    own, first, second, alike = (_text(rng, 200) for _ in range(4))
+    rows = [(None, own), (None, own), (5, first), (5, second), (6, alike), (None, f"{alike} more")]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(None, own), (5, first), (5, second), (6, alike)])
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(20, 40)] + [(1, 9), (9, 5), (7, 7)]
     found = components.connected_components(spark.createDataFrame(chain, "a long, b long")).collect()
