@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrispark.llm import (
-    archives, bpe, fingerprint, language, licenses, mixing, near_duplicates, neighbours, quality, substrings, toxicity,
+    archives, bpe, contamination, fingerprint, language, licenses, mixing, near_duplicates, neighbours, quality,
+    substrings, toxicity,
 )
 from agrispark.session import materialize
 
@@ -111,3 +112,12 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         read(spark, data_dir, "documents"), _edited_likeness,
         "n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
         "near_edited double, near_next double")
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is text of benchmark items, and of which."""
+    found = contamination.find_contamination(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near_items").cast("long").alias("n_near_items"))
