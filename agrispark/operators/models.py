@@ -1,21 +1,22 @@
 """MLlib estimators for yield regression and crop classification.
 
-All training is distributed MLlib: least squares from an aggregated Gram
-matrix, forests and boosted trees from per-level histogram aggregates. The
-settings below fix what a single-machine notebook leaves to library defaults
-(tree count, features per split, depth, rounds, learning rate, seed).
+Training is distributed MLlib: least squares from an aggregated Gram matrix,
+forests from per-level histogram aggregates. Boosted trees have a trainer of
+their own (:mod:`agrispark.operators.boosting`). The settings below fix what a
+single-machine notebook leaves to library defaults (tree count, features per
+split, depth, rounds, learning rate, seed).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+
+from agrispark.operators.boosting import BoostPreset
 
 SEED = 42
 # Depth limit of the forests. Unlimited growth is not practical in a
@@ -26,22 +27,10 @@ FOREST_MAX_BINS = 32
 # Memory for node statistics per task during tree growth; several tasks hold
 # such a buffer at once, so it stays well below an executor's heap share.
 TREE_MEMORY_MB = 64
-# Training rows per partition. Tree passes are CPU-bound per row and tree, so
-# even small tables are spread over a few tasks.
-TRAIN_ROWS_PER_PARTITION = 4_000
-
-
-@dataclass(frozen=True)
-class BoostPreset:
-    """Gradient boosting settings: rounds, tree depth and learning rate."""
-    rounds: int
-    depth: int
-    rate: float
-
-    @property
-    def name(self) -> str:
-        return f"rounds{self.rounds}_depth{self.depth}_rate{self.rate}"
-
+# Training rows per task until all cores have work, and bytes of features per
+# task beyond that. Tree passes are CPU-bound per row and tree.
+TRAIN_ROWS_PER_TASK = 4_000
+TRAIN_BYTES_PER_TASK = 64 << 20
 
 # Boosting presets, in the order they are reported.
 BOOST_PRESETS = [BoostPreset(100, 6, 0.3), BoostPreset(100, 5, 0.1), BoostPreset(1000, 6, 0.03)]
@@ -68,25 +57,6 @@ def forest_regression(label: str, features_col: str = "features", trees: int = 1
                                  maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True)
 
 
-def boosted_regression(label: str, preset: BoostPreset, features_col: str = "features",
-                       seed: int = SEED) -> GBTRegressor:
-    """Gradient-boosted regression trees on squared error."""
-    return GBTRegressor(featuresCol=features_col, labelCol=label, predictionCol="prediction",
-                        lossType="squared", maxIter=preset.rounds, maxDepth=preset.depth,
-                        stepSize=preset.rate, subsamplingRate=1.0, featureSubsetStrategy="all",
-                        maxBins=FOREST_MAX_BINS, seed=seed, cacheNodeIds=False, checkpointInterval=10,
-                        maxMemoryInMB=TREE_MEMORY_MB)
-
-
-def regressors(label: str) -> list[tuple[str, int, object]]:
-    """The five yield regressors as ``(name, position, estimator)``."""
-    models = [("linear_regression", 1, linear_regression(label)),
-              ("random_forest", 2, forest_regression(label))]
-    for i, p in enumerate(BOOST_PRESETS):
-        models.append((p.name, 3 + i, boosted_regression(label, p)))
-    return models
-
-
 def crop_pipeline(scaling_statement: str, scaled_features: Sequence[str], labels: Sequence[str],
                   label_col: str = "label", trees: int = 100, features_per_split: int = 2,
                   seed: int = SEED) -> Pipeline:
@@ -121,6 +91,7 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def training_partitions(n_rows: int) -> int:
-    """Partitions for a training table of ``n_rows`` rows; they grow with the table."""
-    return max(1, -(-n_rows // TRAIN_ROWS_PER_PARTITION))
+def training_partitions(n_rows: int, n_features: int, cores: int) -> int:
+    """Partitions for a training table: enough for the cores, and more as its bytes grow."""
+    busy = min(cores, -(-n_rows // TRAIN_ROWS_PER_TASK))
+    return max(1, busy, -(-n_rows * n_features * 8 // TRAIN_BYTES_PER_TASK))

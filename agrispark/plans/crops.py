@@ -110,8 +110,8 @@ class CropJob:
         pipe = crop_pipeline(scaling_sql(self.scaling, SCALED_SUFFIX),
                              [c + SCALED_SUFFIX for c in SHEET_FEATURES], self.labels, SHEET_LABEL)
         train = self.split.where(F.col("split") == "train")
-        n = train.count()
-        train = train.repartition(training_partitions(n)).persist()
+        cores = train.sparkSession.sparkContext.defaultParallelism
+        train = train.repartition(training_partitions(train.count(), len(SHEET_FEATURES), cores)).persist()
         model = pipe.fit(train)
         train.unpersist()
         return model

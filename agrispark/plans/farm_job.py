@@ -40,11 +40,12 @@ def analyze_farms(spark: SparkSession, data_dir: str) -> DataFrame:
     dup_path = f"{out}/farm_duplicate_rows"
     count_duplicates(farm_log(spark, data_dir), FARM_COLUMNS).write.parquet(dup_path)
     index.append(("farm_duplicate_rows", 1, dup_path))
-    correlations = encoded_correlations(encode_table(table))
+    encoded = encode_table(table)
+    correlations = encoded_correlations(encoded)
     correlations.write.parquet(f"{out}/farm_correlation_matrix")
     index.append(("farm_correlation_matrix", spark.read.parquet(f"{out}/farm_correlation_matrix").count(),
                   f"{out}/farm_correlation_matrix"))
-    comparison = model_comparison_of(spark, table)
+    comparison = model_comparison_of(encoded)
     comparison.write.parquet(f"{out}/yield_model_comparison")
     index.append(("yield_model_comparison", comparison.count(), f"{out}/yield_model_comparison"))
     best = best_yield_model_of(spark.read.parquet(f"{out}/yield_model_comparison")).collect()[0]

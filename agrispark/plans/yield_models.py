@@ -4,18 +4,21 @@ Encoding: ``farm_id`` becomes its rank among distinct farm ids; each category
 becomes drop-first 0/1 indicators. Model rows are encoded rows without a
 missing feature or target. Exactly ``ceil(0.2 * m)`` of them are held out by
 a seeded hash order; features are standardised with training statistics only;
-five regressors are fitted on the same cached split and scored on the
+five regressors are fitted on the same stored split and scored on the
 held-out rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agrispark.operators.boosting import BoostedTrees, fit_boosted_trees, predict_trees
 from agrispark.operators.correlation import correlation_matrix
 from agrispark.operators.features import (
     exact_split,
@@ -29,20 +32,22 @@ from agrispark.operators.features import (
 from agrispark.operators.metrics import best_model, regression_metrics
 from agrispark.operators.models import (
     BOOST_PRESETS,
-    assembler,
-    boosted_regression,
     forest_regression,
     linear_regression,
-    regressors,
     training_partitions,
 )
 from agrispark.operators.ranking import dense_codes
 from agrispark.plans.farm import farm_table
+from agrispark.plans.farm_history import clean_farm_table
 from agrispark.session import checkpoint_root, materialize
 from agrispark.schemas import FARM_CATEGORIES, FARM_MEASURES, FARM_TARGET
 
 SEED = 42
 TEST_FRACTION = 0.2
+NUMERIC_FEATURES = ["farm_id_code", *(c for c in FARM_MEASURES if c != FARM_TARGET)]
+
+#: Appends a ``prediction`` to rows of the coded farm table.
+Predictor = Callable[[DataFrame], DataFrame]
 
 
 @dataclass
@@ -52,6 +57,8 @@ class Encoded:
     columns: list[str]        # encoded columns, target included
     labels: dict[str, str]    # column name -> feature label ('{col}_{value}' for indicators)
     never_null: list[str]     # columns that cannot be null (codes and indicators)
+    coded: DataFrame          # the farm table with its farm codes, categories as text
+    vocab: dict[str, list[str]]  # levels of each category, sorted
 
     @property
     def features(self) -> list[str]:
@@ -76,7 +83,9 @@ def encode_table(table: DataFrame) -> Encoded:
     wide, indicators, indicator_labels = one_hot_drop_first(wide, vocab)
     cols = ["farm_id_code", *FARM_MEASURES, *indicators]
     labels = {c: c for c in ["farm_id_code", *FARM_MEASURES]} | dict(zip(indicators, indicator_labels))
-    return Encoded(wide, cols, labels, ["farm_id_code", *indicators])
+    coded = coded.select("seq", "farm_id", F.col("farm_id_code").cast("double").alias("farm_id_code"),
+                         *FARM_MEASURES, *FARM_CATEGORIES)
+    return Encoded(wide, cols, labels, ["farm_id_code", *indicators], coded, vocab)
 
 
 def farm_encoded_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,64 +148,114 @@ def yield_feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaled.select("seq", "split", F.inline(items))
 
 
-def _training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_frame_of(encode_farms(spark, data_dir))
-
-
-def training_frame_of(enc: Encoded) -> DataFrame:
-    """Model rows with their split, target and assembled scaled features, cached.
+@dataclass
+class ModelRows:
+    """The model rows with their split, written once, and what turns them into features.
 
-    The five estimators each make many passes over the same rows, so the
-    frame is persisted and sized to ``training_partitions``.
+    ``table`` has seq, split, the farm code, the measures and the categories as
+    text; indicators and scaling are expressions over these.
     """
-    scaled = scaled_of(enc)
-    frame = assembler(enc.features).transform(scaled).select("seq", "split", FARM_TARGET, "features")
-    n = frame.count()
-    return frame.repartition(training_partitions(n)).persist()
+    table: DataFrame
+    vocab: dict[str, list[str]]
 
+    @classmethod
+    def of(cls, enc: Encoded) -> ModelRows:
+        complete = enc.coded.dropna(subset=["farm_id_code", *FARM_MEASURES])
+        return cls(materialize(exact_split(complete, "seq", TEST_FRACTION, SEED), "model-rows"), enc.vocab)
 
-def _predict(model_estimator, frame: DataFrame) -> DataFrame:
-    train = frame.where(F.col("split") == "train")
-    model = model_estimator.fit(train)
-    return model.transform(frame).select("seq", "split", FARM_TARGET, "prediction")
+    @property
+    def train(self) -> DataFrame:
+        return self.table.where(F.col("split") == "train")
+
+    @cached_property
+    def n_train(self) -> int:
+        return self.train.count()
+
+    @cached_property
+    def _scaled_features(self) -> Column:
+        """All features, scaled by the training rows, as one vector."""
+        columns = [F.col(c) for c in NUMERIC_FEATURES]
+        columns += [F.when(F.col(c) == F.lit(v), 1.0).otherwise(0.0) for c in FARM_CATEGORIES for v in self.vocab[c][1:]]
+        names = [f"f{i}" for i in range(len(columns))]
+        stats = fit_standard_scaler(self.train.select(*(c.alias(n) for c, n in zip(columns, names))), names)
+        return array_to_vector(F.array(*(
+            (c - F.lit(stats[n][0])) / F.lit(stats[n][1]) if stats[n][1] else F.lit(0.0)
+            for c, n in zip(columns, names))))
+
+    def with_features(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("features", self._scaled_features)
+
+    def fit_linear(self) -> Predictor:
+        model = linear_regression(FARM_TARGET).fit(self.with_features(self.train))
+        return lambda rows: model.transform(self.with_features(rows)).drop("features")
+
+    def fit_forest(self) -> Predictor:
+        cores = self.table.sparkSession.sparkContext.defaultParallelism
+        width = len(NUMERIC_FEATURES) + sum(map(len, self.vocab.values()))
+        train = self.with_features(self.train).repartition(training_partitions(self.n_train, width, cores))
+        model = forest_regression(FARM_TARGET).fit(train)
+        return lambda rows: model.transform(self.with_features(rows)).drop("features")
+
+    def fit_boosted(self) -> list[BoostedTrees]:
+        """One model per preset, trained side by side."""
+        return fit_boosted_trees(self.train, FARM_TARGET, NUMERIC_FEATURES, self.vocab, BOOST_PRESETS, self.n_train)
+
+    def fit_all(self) -> dict[str, Predictor]:
+        """The five regressors by name, in declared order."""
+        def boosted(model: BoostedTrees) -> Predictor:
+            return lambda rows: (predict_trees(rows, [model]).withColumn("prediction", F.col("predictions")[0])
+                                 .drop("predictions"))
+
+        return {"linear_regression": self.fit_linear(), "random_forest": self.fit_forest(),
+                **{model.preset.name: boosted(model) for model in self.fit_boosted()}}
+
+    def compare(self, models: dict[str, Predictor]) -> DataFrame:
+        """Test MSE and R² of each model."""
+        test = self.table.where(F.col("split") == "test")
+        scores = []
+        for position, (name, predict) in enumerate(models.items(), 1):
+            m = regression_metrics(predict(test), FARM_TARGET, "prediction").first()
+            scores.append((name, position, m["mse"], m["r2"], int(m["n"])))
+        return self.table.sparkSession.createDataFrame(
+            scores, "model string, position int, mse double, r2 double, n_test long")
+
+
+def model_rows_of(spark: SparkSession, data_dir: str) -> ModelRows:
+    return ModelRows.of(encode_farms(spark, data_dir))
 
 
 def yield_linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares predictions of yield for every model row."""
-    return _predict(linear_regression(FARM_TARGET), _training_frame(spark, data_dir))
+    rows = model_rows_of(spark, data_dir)
+    return rows.fit_linear()(rows.table).select("seq", "split", FARM_TARGET, "prediction")
 
 
 def yield_forest_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """100-tree random forest predictions of yield for every model row."""
-    return _predict(forest_regression(FARM_TARGET), _training_frame(spark, data_dir))
+    rows = model_rows_of(spark, data_dir)
+    return rows.fit_forest()(rows.table).select("seq", "split", FARM_TARGET, "prediction")
 
 
 def yield_boosted_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted-tree predictions of yield for every model row, for each preset."""
-    frame = _training_frame(spark, data_dir)
-    parts = [_predict(boosted_regression(FARM_TARGET, p), frame).select(F.lit(p.name).alias("preset"), "*")
-             for p in BOOST_PRESETS]
-    return reduce(DataFrame.unionByName, parts)
+    rows = model_rows_of(spark, data_dir)
+    models = rows.fit_boosted()
+    named = F.arrays_zip(F.array(*(F.lit(m.preset.name) for m in models)).alias("preset"),
+                         F.col("predictions").alias("prediction"))
+    return predict_trees(rows.table, models).select("seq", "split", FARM_TARGET, F.inline(named)).select(
+        "preset", "seq", "split", FARM_TARGET, "prediction")
 
 
 def yield_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test MSE and R² of the five regressors fitted on one cached split."""
-    return _comparison(spark, _training_frame(spark, data_dir))
+    """Test MSE and R² of the five regressors fitted on one stored split."""
+    rows = model_rows_of(spark, data_dir)
+    return rows.compare(rows.fit_all())
 
 
-def model_comparison_of(spark: SparkSession, table: DataFrame) -> DataFrame:
-    """:func:`yield_model_comparison` over an analysis-ready farm table."""
-    return _comparison(spark, training_frame_of(encode_table(table)))
-
-
-def _comparison(spark: SparkSession, frame: DataFrame) -> DataFrame:
-    scores = []
-    for name, position, estimator in regressors(FARM_TARGET):
-        preds = _predict(estimator, frame).where(F.col("split") == "test")
-        m = regression_metrics(preds, FARM_TARGET, "prediction").collect()[0]
-        scores.append((name, position, m["mse"], m["r2"], int(m["n"])))
-    frame.unpersist()
-    return spark.createDataFrame(scores, "model string, position int, mse double, r2 double, n_test long")
+def model_comparison_of(enc: Encoded) -> DataFrame:
+    """:func:`yield_model_comparison` over an encoded farm table."""
+    rows = ModelRows.of(enc)
+    return rows.compare(rows.fit_all())
 
 
 def best_yield_model_of(comparison: DataFrame) -> DataFrame:
@@ -206,3 +265,47 @@ def best_yield_model_of(comparison: DataFrame) -> DataFrame:
 def best_yield_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regressor with the lowest test MSE (ties to the first declared) and its scores."""
     return best_yield_model_of(yield_model_comparison(spark, data_dir))
+
+
+def _best(rows: ModelRows) -> tuple[str, float, Predictor]:
+    """Name, test MSE and predictor of the best of all models."""
+    models = rows.fit_all()
+    best = best_yield_model_of(rows.compare(models)).first()
+    return best["model"], best["mse"], models[best["model"]]
+
+
+def predict_missing_yields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best model's prediction for every farm row without a yield but with all other measures.
+
+    Farm codes and indicators come from the whole farm table, so each such farm
+    and category has the code that it has in training.
+    """
+    enc = encode_farms(spark, data_dir)
+    name, _, predict = _best(ModelRows.of(enc))
+    known = [c for c in FARM_MEASURES if c != FARM_TARGET]
+    rows = enc.coded.where(F.col(FARM_TARGET).isNull()).dropna(subset=["farm_id_code", *known])
+    return predict(rows).select("seq", "farm_id", "crop_type", "season", F.lit(name).alias("model"),
+                                F.col("prediction").alias("predicted_yield"))
+
+
+def recommend_irrigation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every farm row, the irrigation type with the largest predicted harvest, and what it gains.
+
+    Uses the farm table with one spelling per category and only possible
+    measures. Rows may lack a yield or an irrigation type, but no other measure.
+    """
+    enc = encode_table(materialize(clean_farm_table(spark, data_dir), "clean-farm-table"))
+    _, _, predict = _best(ModelRows.of(enc))
+    rows = enc.coded.dropna(subset=["farm_id_code", *(c for c in FARM_MEASURES if c != FARM_TARGET)])
+    types = F.array(*map(F.lit, enc.vocab["irrigation_type"])).cast("array<string>")
+    tried = predict(rows.withColumnRenamed("irrigation_type", "own").withColumn("irrigation_type", F.explode(types)))
+    # The first of these in order: the largest harvest, then the own type, then the least name.
+    best = F.struct(-F.col("prediction"), ~F.coalesce(F.col("own") == F.col("irrigation_type"), F.lit(False)),
+                    F.col("irrigation_type").alias("name"), F.col("prediction").alias("tons"))
+    return tried.groupBy("seq").agg(
+        *(F.first(c).alias(c) for c in ("farm_id", "crop_type", "season")), F.first("own").alias("irrigation_type"),
+        F.min(best).alias("best"),
+        F.max(F.when(F.col("own") == F.col("irrigation_type"), F.col("prediction"))).alias("now")).select(
+            "seq", "farm_id", "crop_type", "season", "irrigation_type",
+            F.col("best.name").alias("recommended_type"), F.col("best.tons").alias("predicted_yield"),
+            (F.col("best.tons") - F.col("now")).alias("gain"))

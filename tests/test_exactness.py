@@ -91,4 +91,5 @@ def test_compacted_log_stands_in_for_the_log(spark, tmp_path):
 
 
 def test_training_partitions_grow_with_the_table():
-    assert [training_partitions(n) for n in (0, 4_000, 4_001, 4_000_000)] == [1, 1, 2, 1_000]
+    assert [training_partitions(n, 10, 8) for n in (0, 4_000, 4_001, 4_000_000)] == [1, 1, 2, 8]
+    assert training_partitions(10**10, 10, 8) == 11_921

@@ -5,14 +5,13 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from agrispark.operators import models
 from agrispark.operators.aggregate import mean_by
 from agrispark.operators.distribution import pair_histograms
 from agrispark.operators.features import one_hot_drop_first, one_hot_vocab
 from agrispark.operators.metrics import best_model
 from agrispark.operators.profile import category_shares, count_missing, count_unique, table_info, value_counts
 from agrispark.operators.ranking import top_by_group
-from agrispark.plans import crops, farm_job, yield_models
+from agrispark.plans import crops, farm, farm_job, yield_models
 
 
 @pytest.fixture(scope="module")
@@ -55,11 +54,7 @@ def test_categories_may_have_many_levels(spark):
     assert table.select(F.sum(names[0]), F.sum(names[-1])).first() == (1.0, 1.0)
 
 
-def test_farm_analysis_writes_every_report(spark, small_dir, monkeypatch):
-    # Short boosting runs: the test is about the job, not about the presets.
-    presets = [models.BoostPreset(3, 3, 0.3), models.BoostPreset(3, 2, 0.3), models.BoostPreset(4, 3, 0.3)]
-    monkeypatch.setattr(models, "BOOST_PRESETS", presets)
-    monkeypatch.setattr(yield_models, "BOOST_PRESETS", presets[:1])
+def test_farm_analysis_writes_every_report(spark, small_dir):
     index = {r.report: r for r in farm_job.analyze_farms(spark, small_dir).collect()}
     assert set(farm_job.TABLE_REPORTS) | {"farm_correlation_matrix", "yield_model_comparison"} < set(index)
     for name, row in index.items():
@@ -68,8 +63,10 @@ def test_farm_analysis_writes_every_report(spark, small_dir, monkeypatch):
     scores = spark.read.parquet(index["yield_model_comparison"].path).collect()
     assert len(scores) == 5 and index["best_yield_model"].path == min(scores, key=lambda r: (r.mse, r.position)).model
     boosted = yield_models.yield_boosted_regression(spark, small_dir).toPandas()
-    test, train = boosted[boosted.split == "test"], boosted[boosted.split == "train"]
-    assert ((test.prediction - test.yield_tons) ** 2).mean() < ((train.yield_tons.mean() - test.yield_tons) ** 2).mean()
+    assert boosted.preset.nunique() == 3
+    for _, rows in boosted.groupby("preset"):
+        test, mean = rows[rows.split == "test"], rows[rows.split == "train"].yield_tons.mean()
+        assert ((test.prediction - test.yield_tons) ** 2).mean() < ((mean - test.yield_tons) ** 2).mean()
 
 
 def test_crop_job_as_a_whole(spark, small_dir):
@@ -77,3 +74,36 @@ def test_crop_job_as_a_whole(spark, small_dir):
     kept = crops.CropJob(spark, small_dir).kept.count()
     assert report["weighted avg"].support == -(-kept // 5)
     assert report["accuracy"].f1 > 0.5
+
+
+def test_missing_yields_are_predicted_better_than_by_their_mean(spark, small_dir, tmp_path):
+    """Blanks a fifth of the known yields, and compares the predictions with them."""
+    log = spark.read.parquet(f"{small_dir}/farm_log.parquet")
+    hide = F.xxhash64("farm_id", "crop_type", "season") % 5 == 0
+    log.withColumn("yield_tons", F.when(~F.coalesce(hide, F.lit(False)), F.col("yield_tons"))).write.parquet(
+        f"{tmp_path}/farm_log.parquet")
+    found = yield_models.predict_missing_yields(spark, str(tmp_path)).toPandas()
+    assert found.model.nunique() == 1 and found.predicted_yield.notna().all() and found.seq.is_unique
+    known = farm.farm_table(spark, small_dir).select("seq", "yield_tons").dropna().toPandas()
+    both = found.merge(known, on="seq")
+    rest = known[~known.seq.isin(found.seq)].yield_tons.mean()
+    assert len(both) > 50
+    assert ((both.predicted_yield - both.yield_tons) ** 2).mean() < ((both.yield_tons - rest) ** 2).mean()
+
+
+def test_irrigation_is_recommended_where_it_alone_matters(spark, tmp_path):
+    """Made-up farms whose harvest depends on the irrigation type only."""
+    types = F.array(*map(F.lit, ["Drip", "Flood", "manual"]))
+    farms = spark.range(600).select(
+        F.col("id").alias("seq"), F.lit("2025-01-01").cast("timestamp").alias("written_at"),
+        F.format_string("F%d", "id").alias("farm_id"), F.lit("Rice").alias("crop_type"), F.lit("Rabi").alias("season"),
+        F.lit("Clay").alias("soil_type"), F.when(F.col("id") % 10 > 0, types[(F.col("id") % 3).cast("int")]).alias("irrigation_type"),
+        *((F.xxhash64("id", F.lit(c)) % 50 + 60.0).alias(c) for c in (
+            "farm_area_acres", "fertilizer_used_tons", "pesticide_used_kg", "water_usage_cubic_meters")))
+    farms = farms.withColumn("yield_tons", F.when(F.col("irrigation_type") == "Flood", 50.0).otherwise(10.0))
+    farms.write.parquet(f"{tmp_path}/farm_log.parquet")
+    found = yield_models.recommend_irrigation(spark, str(tmp_path)).toPandas()
+    assert len(found) == 600 and set(found.recommended_type) == {"Flood"}
+    own = found.dropna(subset=["irrigation_type"])
+    assert (own.gain >= 0).all() and ((own.gain == 0) == (own.irrigation_type == "Flood")).all()
+    assert found[found.irrigation_type.isna()].gain.isna().all()
