@@ -16,16 +16,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agrispark.llm.batches import (
     Texts, letter_texts, map_texts, once, steps, texts_of, word_hashes, words_of,
 )
+from agrispark.llm.regression import fit_words
 from agrispark.session import materialize
 
 #: Letters that a character can stand for.
@@ -37,11 +34,8 @@ LOOKALIKES = {
 SEPARATORS = " .-_*"
 #: Labelled documents that the classifier is fitted on at most.
 MAX_TRAINING_DOCS = 10_000
-#: The classifier chooses among this many of the most frequent words and beginnings in them.
-MAX_WORDS = 200_000
+#: The classifier chooses among the words and beginnings that this many of them have.
 MIN_WORD_DOCS = 5
-#: Tasks that share each step of the fit, whose rows are few.
-FIT_TASKS = 2
 #: Letters of a word's beginnings, and the least share of a text's words that have one.
 BEGINNING_LETTERS, MIN_SHARE = (4, 6), 0.01
 #: Penalties that cross-validation chooses from; under a high one only frequent words tell.
@@ -207,21 +201,8 @@ def learn_toxicity(docs: DataFrame, labelled: DataFrame, doc_id: str = "doc_id",
     share = rows.agg(F.avg("label")).first()[0] or 0.0
     if share in (0.0, 1.0):
         return ToxicityModel(characters, {}, 20.0 * share - 10.0)
-    counted = CountVectorizer(inputCol="words", outputCol="features", binary=True,
-                              minDF=MIN_WORD_DOCS, vocabSize=MAX_WORDS).fit(rows)
-    rows = counted.transform(rows).select("label", "fold", "features").repartition(FIT_TASKS).persist()
-    regression = LogisticRegression(elasticNetParam=1.0, regParam=PENALTIES[0], maxIter=30, standardization=False)
-    if rows.select("label", "fold").distinct().count() == 2 * FOLDS:
-        grid = ParamGridBuilder().addGrid(regression.regParam, PENALTIES).build()
-        chosen = CrossValidator(
-            estimator=regression, estimatorParamMaps=grid, numFolds=FOLDS, foldCol="fold", parallelism=len(PENALTIES),
-            evaluator=MulticlassClassificationEvaluator(metricName="logLoss")).fit(rows).bestModel
-    else:
-        chosen = regression.fit(rows)
-    rows.unpersist()
-    weights = chosen.coefficients.toArray()
-    return ToxicityModel(characters, {counted.vocabulary[i]: float(weights[i]) for i in weights.nonzero()[0]},
-                         float(chosen.intercept))
+    words, intercept = fit_words(rows, PENALTIES, FOLDS, MIN_WORD_DOCS)
+    return ToxicityModel(characters, words, intercept)
 
 
 def _opening(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
