@@ -145,6 +145,14 @@ def letter_texts(texts: Texts) -> Texts:
     return Texts(_LETTERS[texts.data], texts.bounds)
 
 
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """The name, made longer until no other column has it, in any case of letters."""
+    held = {other.lower() for other in taken}
+    while name.lower() in held:
+        name += "_"
+    return name
+
+
 def map_texts(docs: DataFrame, compute: Callable[[pa.Array], dict[str, pa.Array]],
               fields: str, text: str = "text", keep: list[str] | None = None,
               step_bytes: int = STEP_BYTES) -> DataFrame:
@@ -157,12 +165,16 @@ def map_texts(docs: DataFrame, compute: Callable[[pa.Array], dict[str, pa.Array]
     new = T.StructType.fromDDL(fields)
     names = [c for c in (docs.columns if keep is None else keep) if c not in new.names]
     kept = docs.select(*names)
-    source = docs.select(*names, docs[text].cast("string").alias("__text"))
+    if text in names and docs.schema[text].dataType == T.StringType():
+        source, place = kept, names.index(text)
+    else:
+        source = docs.select(*names, docs[text].cast("string").alias(unused_name("text", names)))
+        place = len(names)
     added = new.names
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column = batch.column(batch.num_columns - 1)
+            column = batch.column(place)
             for at, end in steps(column, step_bytes):
                 made = compute(column.slice(at, end - at))
                 part = batch.slice(at, end - at)

@@ -206,7 +206,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
     return map_texts(docs, compute, "lang_pred string, score double, lang_spans "
                      "array<struct<lang: string, start: long, words: long>>", text, keep,
-                     step_bytes=8 * STEP_BYTES)
+                     step_bytes=4 * STEP_BYTES)
 
 
 _LETTER = np.array([chr(c).isalpha() and c < 128 for c in range(256)])

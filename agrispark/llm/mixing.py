@@ -188,12 +188,13 @@ def plan_mix(docs: DataFrame, depth: int = TREE_DEPTH, text: str = "text", sourc
 def mix_documents(docs: DataFrame, depth: int = TREE_DEPTH) -> DataFrame:
     """The mixed documents: one row, with all columns, for each copy that the mix takes.
 
-    Copies stand in their shard's files in random order. Documents without any
+    Copies of a shard follow each other in random order, in as many files as
+    the shuffle has partitions. Documents without any
     words carry no weight and may be left out.
     """
     plan = plan_mix(docs, depth).select("draw_key", "shards").dropDuplicates(["draw_key"])
-    keyed = docs.withColumn("__key", F.xxhash64("doc_id", "text"))
-    copies = keyed.join(plan, keyed["__key"] == plan["draw_key"]).withColumn("__shard", F.explode("shards"))
-    return (copies.repartition("__shard", F.pmod("__key", F.lit(64)))
-            .sortWithinPartitions("__shard", F.xxhash64("__key", "__shard"))
-            .select(*docs.columns))
+    # In one column, the document's own can have any names.
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"))
+    copies = keyed.join(plan, F.col("key") == F.col("draw_key")).select("row", "key", F.explode("shards").alias("shard"))
+    return (copies.repartition("shard", "key").sortWithinPartitions("shard", F.xxhash64("key", "shard"))
+            .select("row.*"))

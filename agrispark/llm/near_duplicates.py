@@ -3,14 +3,15 @@
 A sketch samples the few occurrence-labelled shingles of five words that come
 first under a random order, and keeps them in text order. Documents that agree
 in a sketch are likely to be alike as sequences, not only as sets. Those that
-share one are compared by aligning their shingles.
+share one are compared by aligning their words, since one changed word costs five
+shingles.
 
 Groups can be large, so no bucket is expanded into pairs. Its members are first
 compared with a few hubs: those that share most buckets with others, as an
 original does with its copies. Links found join members into components, and
 further rounds compare only members that are still apart, with hubs of other
 components, until a round links few of its pairs. Members of a bucket that are
-apart even then meet by their rarest shingles: texts alike enough must have one of
+apart even then meet by their rarest words: texts alike enough must have one of
 those in common, so this last step leaves out no pair.
 """
 
@@ -29,11 +30,12 @@ from agrispark.llm.components import connected_components
 from agrispark.session import materialize
 
 SHINGLE_WORDS = 5
-#: Aligned shingles among all of both documents, from which on they are near duplicates.
+#: Aligned words among all of both documents, from which on they are near duplicates.
 MIN_SIMILARITY = 0.8
-#: Sketches of a document, and the shingles that one keeps. Documents at the least
-#: similarity share a sketch with a chance of 0.8 ** 3, so 16 miss 1 pair in 100,000.
-SKETCHES, SKETCH_SHINGLES = 16, 3
+#: Sketches of a document, and the shingles that one keeps. Documents that have a share s
+#: of their shingles in common agree in a sketch with a chance of s ** 3. So 24 miss 1 pair
+#: in 250 with one changed word in 20 (s = 0.6), and 1 in 7 with one in 10.
+SKETCHES, SKETCH_SHINGLES = 24, 3
 #: Hubs of a bucket in the first round and in each later one. They only spare the exact
 #: last step the pairs within large groups.
 FIRST_HUBS, MORE_HUBS = 1, 2
@@ -43,16 +45,16 @@ WORTHWHILE_LINKS = 0.1
 _ORDERS = np.random.default_rng(5).integers(1, 2**62, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def shingles_of(texts: Texts) -> list[np.ndarray]:
-    """Hashes of each text's shingles, in order; a shorter text is one shingle, an empty one none."""
+def words_in(texts: Texts) -> list[np.ndarray]:
+    """Hashes of each text's words, in order."""
     words = words_of(texts)
-    codes = word_hashes(texts, words)
-    made = []
-    for first, end in zip(words.first, words.first[1:]):
-        at = np.arange(first, max(end - SHINGLE_WORDS, first) + 1) if end > first else np.zeros(0, np.int64)
-        made.append(span_hashes(codes[first:end], at - first, np.minimum(at + SHINGLE_WORDS, end) - first)
-                    if len(at) else np.zeros(0, np.uint64))
-    return made
+    return np.split(word_hashes(texts, words), words.first[1:-1])
+
+
+def shingles_of(codes: np.ndarray) -> np.ndarray:
+    """Hashes of all runs of five words, in order; fewer words are one shingle."""
+    at = np.arange(max(len(codes) - SHINGLE_WORDS, 0) + 1)
+    return span_hashes(codes, at, np.minimum(at + SHINGLE_WORDS, len(codes))) if len(codes) else codes
 
 
 def _labelled(shingles: np.ndarray) -> np.ndarray:
@@ -85,9 +87,9 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
 
 
 def alignment(one: list[int], other: list[int], least: float = MIN_SIMILARITY) -> float:
-    """Shingles aligned in order, as a share of all in both; 0 if that is below ``least``.
+    """Words aligned in order, as a share of all in both; 0 if that is below ``least``.
 
-    So many shingles must align that no pair of them can stand further apart
+    So many words must align that no pair of them can stand further apart
     than the rest of the longer text: only that band is searched, a whole
     column of it at once, as the bits of one number.
     """
@@ -117,17 +119,17 @@ def _text_key(text: Column) -> Column:
 
 
 def _sketched(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Rows (doc, text_key, shingles, sketches)."""
+    """Rows (doc, text_key, words, sketches)."""
 
     def compute(column: pa.Array) -> dict[str, pa.Array]:
-        rows = shingles_of(texts_of(column))
-        return {"shingles": pa.array([len(r) for r in rows], pa.int32()),
-                "sketches": pa.array([sketch(r) if len(r) else [] for r in rows], pa.list_(pa.int64()))}
+        rows = words_in(texts_of(column))
+        return {"words": pa.array([len(r) for r in rows], pa.int32()),
+                "sketches": pa.array([sketch(shingles_of(r)) if len(r) else [] for r in rows], pa.list_(pa.int64()))}
 
     keyed = docs.select(docs[doc_id].cast("long").alias("doc"), _text_key(docs[text]).alias("text_key"),
                         F.coalesce(docs[text], F.lit("")).alias("text"))
     return map_texts(keyed, compute,
-                     "shingles int, sketches array<long>", keep=["doc", "text_key"])
+                     "words int, sketches array<long>", keep=["doc", "text_key"])
 
 
 def _grouped(members: DataFrame, groups: DataFrame | None) -> DataFrame:
@@ -146,26 +148,27 @@ def _hub_pairs(members: DataFrame, groups: DataFrame | None, hubs: int, salt: in
     rows = _grouped(members, groups)
     part = F.pmod(F.xxhash64("group" if groups is not None else "doc", "bucket", F.lit(salt)), F.lit(hubs))
     chosen = rows.groupBy("bucket", part.alias("part")).agg(
-        F.max(F.struct("weight", "doc", "shingles", "group")).alias("hub"))
-    hub = chosen.select("bucket", F.col("hub.doc").alias("hub"), F.col("hub.shingles").alias("hub_shingles"),
+        F.max(F.struct("weight", "doc", "words", "group")).alias("hub"))
+    hub = chosen.select("bucket", F.col("hub.doc").alias("hub"), F.col("hub.words").alias("hub_words"),
                         F.col("hub.group").alias("hub_group"))
-    smaller, larger = F.least("shingles", "hub_shingles"), F.greatest("shingles", "hub_shingles")
+    smaller, larger = F.least("words", "hub_words"), F.greatest("words", "hub_words")
     return (rows.join(hub, "bucket").where((F.col("group") != F.col("hub_group"))
                                            & (smaller >= MIN_SIMILARITY * larger))
             .select(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")).distinct())
 
 
 def _least_shared(one: Column, other: Column) -> Column:
-    """Shingles that texts with so many must share to be near duplicates."""
+    """Words that texts with so many must share to be near duplicates."""
     return F.ceil(MIN_SIMILARITY * (one + other) / (1 + MIN_SIMILARITY) - 1e-9)
 
 
 def _pairs_apart(members: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs (a, b) from different groups that can be near duplicates, none left out.
 
-    Only members of buckets with several groups need the search. Each text's shingles are put in one order for all texts: first those that
+    Only members of buckets with several groups need the search. Each text's words,
+    their occurrences told apart, are put in one order for all texts: first those that
     only one group has, then the others from rare to common. If texts of n and m
-    shingles share k, one of these is among the first n - k + 1 of the one and
+    words share k, one of these is among the first n - k + 1 of the one and
     the first m - k + 1 of the other. Only those are joined.
     """
     rows = _grouped(members, groups)
@@ -173,20 +176,20 @@ def _pairs_apart(members: DataFrame, groups: DataFrame, texts: DataFrame) -> Dat
     apart = materialize(rows.join(mixed, "bucket").select("doc", "group").distinct(), "members-apart")
 
     def compute(column: pa.Array) -> dict[str, pa.Array]:
-        return {"codes": pa.array([_labelled(r).view(np.int64) for r in shingles_of(texts_of(column))],
+        return {"codes": pa.array([_labelled(r).view(np.int64) for r in words_in(texts_of(column))],
                                   pa.list_(pa.int64()))}
 
     coded = map_texts(texts.join(apart, "doc"), compute, "codes array<long>", keep=["doc", "group"])
     coded = materialize(coded.select("doc", "group", F.size("codes").alias("n"), F.explode("codes").alias("code")),
-                        "shingles-apart")
+                        "words-apart")
     common = materialize(coded.groupBy("code").agg(
         F.count("*").alias("docs"), F.min("group").alias("low"), F.max("group").alias("high"))
-        .where("low != high").select("code", "docs"), "common-shingles")
+        .where("low != high").select("code", "docs"), "common-words")
     own = Window.partitionBy("doc")
     place = F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("docs", "code"))
     first = materialize(coded.join(common, "code").withColumn("place", place)
                         .where(F.col("place") <= F.col("n") - F.ceil(MIN_SIMILARITY * F.col("n") - 1e-9) + 1)
-                        .select("code", "doc", "group", "n", "place"), "first-shingles")
+                        .select("code", "doc", "group", "n", "place"), "first-words")
     # A code's largest group is joined with the others only, not with itself.
     largest = first.groupBy("code", "group").agg(F.count("*").alias("size")).groupBy("code").agg(
         F.max(F.struct("size", "group"))["group"].alias("largest"))
@@ -207,7 +210,7 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             links = []
             for at in range(0, len(batch), 200):
                 part = batch.slice(at, 200)
-                ones, others = (shingles_of(texts_of(part.column(i))) for i in (2, 3))
+                ones, others = (words_in(texts_of(part.column(i))) for i in (2, 3))
                 links += [at + i for i, (x, y) in enumerate(zip(ones, others))
                           if alignment(x.tolist(), y.tolist()) > 0]
             yield batch.select([0, 1]).take(pa.array(links, pa.int64()))
@@ -224,15 +227,15 @@ def _grouped_texts(docs: DataFrame, sketched: DataFrame, text: str) -> DataFrame
     if there is none. ``first_key`` names the text of the group that has this id.
     """
     texts = materialize(sketched.groupBy("text_key").agg(
-        F.min("doc").alias("doc"), F.first("shingles").alias("shingles"),
+        F.min("doc").alias("doc"), F.first("words").alias("words"),
         F.first("sketches").alias("sketches")), "distinct-texts")
-    rows = texts.select(F.col("text_key").alias("doc"), "shingles", F.posexplode("sketches")).select(
-        "doc", "shingles", F.xxhash64("pos", "col").alias("bucket"))
+    rows = texts.select(F.col("text_key").alias("doc"), "words", F.posexplode("sketches")).select(
+        "doc", "words", F.xxhash64("pos", "col").alias("bucket"))
     # Written first, so that Spark can split a bucket of many rows in the join.
     shared = materialize(rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket-sizes")
     shared = materialize(rows.join(shared, "bucket"), "shared-buckets")
     weights = shared.groupBy("doc").agg(F.sum("n").alias("weight"))
-    members = materialize(shared.join(weights, "doc").select("bucket", "doc", "shingles", "weight"), "members")
+    members = materialize(shared.join(weights, "doc").select("bucket", "doc", "words", "weight"), "members")
     kept = materialize(docs.select(_text_key(docs[text]).alias("doc"), docs[text].alias("text")).join(
         weights.select("doc"), "doc").dropDuplicates(["doc"]), "candidate-texts")
 
@@ -277,7 +280,9 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     """One document of each group, with all columns: that of the least id, if any has one."""
     sketched = materialize(_sketched(docs, doc_id, text), "sketches")
     kept = _grouped_texts(docs, sketched, text).where("text_key = first_key").select(
-        F.col("text_key").alias("__key"), F.col("doc").alias("__doc"))
-    return (docs.join(kept, (_text_key(docs[text]) == kept["__key"])
-                      & docs[doc_id].cast("long").eqNullSafe(kept["__doc"]))
-            .dropDuplicates(["__key"]).drop("__key", "__doc"))
+        F.col("text_key").alias("first"), F.col("doc").alias("first_doc"))
+    # In one column, the document's own can have any names.
+    keyed = docs.select(F.struct("*").alias("row"), _text_key(docs[text]).alias("key"),
+                        docs[doc_id].cast("long").alias("doc"))
+    return (keyed.join(kept, (F.col("key") == F.col("first")) & F.col("doc").eqNullSafe(F.col("first_doc")))
+            .dropDuplicates(["key"]).select("row.*"))

@@ -105,10 +105,10 @@ def fit_words(rows: DataFrame, penalties: Sequence[float], folds: int, min_docs:
 
     tries = F.array(*(F.struct(F.lit(float(p)).alias("penalty"), F.lit(k).alias("left_out"))
                       for p in penalties for k in range(-1, folds)))
-    fits = (rows.select("label", "fold", "words", F.inline(tries)).groupBy("penalty", "left_out")
-            .applyInArrow(fit, _FIT).orderBy(F.desc("penalty")).collect())
+    fits = rows.select("label", "fold", "words", F.inline(tries)).groupBy("penalty", "left_out").applyInArrow(
+        fit, _FIT).collect()
     losses: dict[float, float] = {}
-    for found in fits:
+    for found in sorted(fits, key=lambda found: -found.penalty):
         if found.loss is not None:
             losses[found.penalty] = losses.get(found.penalty, 0.0) + found.loss
     best = min(losses, key=losses.get)

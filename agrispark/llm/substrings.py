@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from agrispark.llm.batches import (
-    Words, span_hashes, steps, texts_of, window_starts, word_hashes, words_of,
+    Words, span_hashes, steps, texts_of, unused_name, window_starts, word_hashes, words_of,
 )
 from agrispark.session import materialize
 
@@ -135,13 +135,16 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR,
     named like new ones are replaced.
     """
     names = docs.columns if keep is None else keep
-    keyed = docs.select(F.xxhash64(doc_id, text).alias("__key"), *{*names, text})
-    repeats = (find_repeats(keyed.select(F.col("__key").alias("key"), F.col(text).alias("text")),
-                            window, anchor)
-               .groupBy("key").agg(F.collect_set(F.struct("start", "windows")).alias("__runs")))
-    joined = keyed.join(repeats, keyed["__key"] == repeats["key"], "left")
     kept_names = [n for n in names if n not in ("kept_text", "n_words", "n_removed")]
-    source = joined.select(*kept_names, F.col(text).cast("string").alias("__text"), "__runs")
+    # In one column, the document's own can have any names.
+    keyed = docs.select(F.xxhash64(doc_id, text).alias("key"), F.col(text).cast("string").alias("text"),
+                        F.struct(*kept_names).alias("row") if kept_names else F.struct(F.lit(0)).alias("row"))
+    repeats = (find_repeats(keyed.select("key", "text"), window, anchor)
+               .groupBy(F.col("key").alias("own")).agg(F.collect_set(F.struct("start", "windows")).alias("runs")))
+    joined = keyed.join(repeats, F.col("key") == F.col("own"), "left")
+    source = joined.select(*(F.col("row")[n].alias(n) for n in kept_names),
+                           F.col("text").alias(unused_name("text", kept_names)),
+                           F.col("runs").alias(unused_name("runs", [*kept_names, "text"])))
     schema = T.StructType([*docs.select(*kept_names).schema.fields, *T.StructType.fromDDL(
         "kept_text string, n_words long, n_removed long").fields])
 

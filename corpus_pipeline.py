@@ -19,10 +19,18 @@ MIN_LANGUAGE_SHARE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters, and those with no language for half of their text."""
-    found = language.identify_languages(docs, language.learn_languages(docs), keep=docs.columns)
+    """Drop documents without letters, and those with no language for half of their text.
+
+    All stay if no document names its language, since none can be learned then.
+    """
+    model = language.learn_languages(docs)
+    if not model.langs:
+        return docs
+    # Numbered meanwhile, so that no column gives way to a new one of its name.
+    numbered = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))
+    found = language.identify_languages(numbered, model, f"c{docs.columns.index('text')}", numbered.columns)
     known = (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SHARE)
-    return found.where(known).select(*docs.columns)
+    return found.where(known).select(*numbered.columns).toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,10 +40,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that repeat anywhere; other texts stay as they are, empty ones go."""
-    cut = substrings.remove_repeats(docs)
-    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    return (cut.withColumns({"text": text, "n_chars": F.length(text).cast("long")})
-            .where("n_removed < n_words").select(*docs.columns))
+    numbered = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))
+    place = {name: F.col(f"c{i}") for i, name in enumerate(docs.columns)}
+    cut = substrings.remove_repeats(numbered, text=f"c{docs.columns.index('text')}",
+                                    doc_id=f"c{docs.columns.index('doc_id')}")
+    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(place["text"])
+    changed = place | {"text": text, "n_chars": F.length(text).cast("long")}
+    return cut.where("n_removed < n_words").select(*(changed[name].alias(name) for name in docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -97,13 +97,12 @@ def test_close_pairs_within_a_template_match_brute_force(spark):
         return words
 
     for i in range(160):
-        page = edited(base, 5 if i < 80 else 9)
+        page = edited(base, 12 if i < 80 else 40)
         texts += [page] if i < 80 else [page, edited(page, 5)]
-    shingles = [[hash(tuple(t[i:i + 5])) for i in range(len(t) - 4)] for t in texts]
     group = list(range(len(texts)))
     for b in range(len(texts)):
         for a in range(b):
-            if group[a] != group[b] and near_duplicates.alignment(shingles[a], shingles[b]):
+            if group[a] != group[b] and near_duplicates.alignment(texts[a], texts[b]):
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
     frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
