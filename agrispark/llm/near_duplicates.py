@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from agrispark.llm.batches import Texts, map_texts, span_hashes, texts_of, word_hashes, words_of
+from agrispark.llm.batches import Texts, map_texts, span_hashes, steps, texts_of, word_hashes, words_of
 from agrispark.llm.components import connected_components
 from agrispark.session import materialize
 
@@ -208,8 +208,8 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
             links = []
-            for at in range(0, len(batch), 200):
-                part = batch.slice(at, 200)
+            for at, end in steps(batch.column(2)):
+                part = batch.slice(at, end - at)
                 ones, others = (words_in(texts_of(part.column(i))) for i in (2, 3))
                 links += [at + i for i, (x, y) in enumerate(zip(ones, others))
                           if alignment(x.tolist(), y.tolist()) > 0]
