@@ -11,8 +11,9 @@ compared with a few hubs: those that share most buckets with others, as an
 original does with its copies. Links found join members into components, and
 further rounds compare only members that are still apart, with hubs of other
 components, until a round links few of its pairs. Members of a bucket that are
-apart even then meet by their rarest words: texts alike enough must have one of
-those in common, so this last step leaves out no pair.
+apart even then meet by their rarest shingles: texts that have MIN_SIMILARITY of
+their shingles in common must share one of those, so none of these pairs is left
+out. Pairs with more changes than that are found through their hubs only.
 """
 
 from __future__ import annotations
@@ -158,38 +159,38 @@ def _hub_pairs(members: DataFrame, groups: DataFrame | None, hubs: int, salt: in
 
 
 def _least_shared(one: Column, other: Column) -> Column:
-    """Words that texts with so many must share to be near duplicates."""
+    """Shingles that texts with so many must share to be near duplicates."""
     return F.ceil(MIN_SIMILARITY * (one + other) / (1 + MIN_SIMILARITY) - 1e-9)
 
 
 def _pairs_apart(members: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) from different groups that can be near duplicates, none left out.
+    """Pairs (a, b) from different groups, all that share enough of their shingles.
 
-    Only members of buckets with several groups need the search. Each text's words,
-    their occurrences told apart, are put in one order for all texts: first those that
-    only one group has, then the others from rare to common. If texts of n and m
-    words share k, one of these is among the first n - k + 1 of the one and
-    the first m - k + 1 of the other. Only those are joined.
+    Only members of buckets with several groups need the search. Each text's
+    shingles are put in one order for all texts: first those that only one group
+    has, then the others from rare to common. If texts of n and m shingles share k,
+    one of these is among the first n - k + 1 of the one and the first m - k + 1 of
+    the other. Only those are joined.
     """
     rows = _grouped(members, groups)
     mixed = rows.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
     apart = materialize(rows.join(mixed, "bucket").select("doc", "group").distinct(), "members-apart")
 
     def compute(column: pa.Array) -> dict[str, pa.Array]:
-        return {"codes": pa.array([_labelled(r).view(np.int64) for r in words_in(texts_of(column))],
+        return {"codes": pa.array([_labelled(r).view(np.int64) for r in map(shingles_of, words_in(texts_of(column)))],
                                   pa.list_(pa.int64()))}
 
     coded = map_texts(texts.join(apart, "doc"), compute, "codes array<long>", keep=["doc", "group"])
     coded = materialize(coded.select("doc", "group", F.size("codes").alias("n"), F.explode("codes").alias("code")),
-                        "words-apart")
+                        "shingles-apart")
     common = materialize(coded.groupBy("code").agg(
         F.count("*").alias("docs"), F.min("group").alias("low"), F.max("group").alias("high"))
-        .where("low != high").select("code", "docs"), "common-words")
+        .where("low != high").select("code", "docs"), "common-shingles")
     own = Window.partitionBy("doc")
     place = F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("docs", "code"))
     first = materialize(coded.join(common, "code").withColumn("place", place)
                         .where(F.col("place") <= F.col("n") - F.ceil(MIN_SIMILARITY * F.col("n") - 1e-9) + 1)
-                        .select("code", "doc", "group", "n", "place"), "first-words")
+                        .select("code", "doc", "group", "n", "place"), "first-shingles")
     # A code's largest group is joined with the others only, not with itself.
     largest = first.groupBy("code", "group").agg(F.count("*").alias("size")).groupBy("code").agg(
         F.max(F.struct("size", "group"))["group"].alias("largest"))
