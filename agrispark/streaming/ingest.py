@@ -161,6 +161,25 @@ def ingest_soil(spark: SparkSession, source: FeedSource, out_dir: str, console:
     return IngestRun(out_dir, queries)
 
 
+def ingest_clean_samples(spark: SparkSession, source: FeedSource, out_dir: str,
+                         available_now: bool = True) -> IngestRun:
+    """Complete soil samples of the feed, each of them once, to ``samples``.
+
+    A sample repeats an earlier one if all its fields are equal, in whatever message
+    and however late it comes. The query's state therefore keeps every sample seen; a
+    feed with more of them than executors can hold needs Spark's RocksDB state store.
+    Ids derive from the fields, so they don't depend on the order of messages.
+    """
+    parsed = filter_non_negative(parsed_soil_lines(read_messages(spark, source)), "n")
+    complete = parsed.where(~any_null(SOIL_COLUMNS) & (F.col("label") != "")).select(*(
+        # -0.0 and 0.0 are one value.
+        F.when(F.col(name) == 0, 0.0).otherwise(F.col(name)).alias(name) if kind == "decimal_comma" else name
+        for name, kind in SOIL_FIELDS))
+    samples = complete.dropDuplicates(SOIL_COLUMNS).select(derived_uuid(*SOIL_COLUMNS).alias("id"), *SOIL_COLUMNS)
+    return IngestRun(out_dir, [_start(samples, "samples", out_dir, _batch_writer({"samples": lambda b: b}, out_dir),
+                                      available_now=available_now)])
+
+
 def latest_summary(spark: SparkSession, summary_path: str) -> DataFrame:
     """The summary written by the most recent micro-batch."""
     snapshots = spark.read.parquet(summary_path)
