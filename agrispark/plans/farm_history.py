@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agrispark.operators.keyed import latest_per_key
+from agrispark.operators.quantiles import exact_quantiles_long
+from agrispark.operators.ranking import running_total
 from agrispark.plans.farm import farm_log
 from agrispark.schemas import FARM_CATEGORIES, FARM_COLUMNS, FARM_KEY, FARM_MEASURES
 from agrispark.session import materialize, work_dir
@@ -75,3 +77,20 @@ def farm_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     values = [c for c in FARM_COLUMNS if c not in FARM_KEY]
     versions = row_versions(farm_log(spark, data_dir), FARM_KEY, "seq", values)
     return versions.select(*FARM_KEY, "version", "from_seq", "to_seq", "written_at", *values)
+
+
+def farm_peer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each farm row's harvest per acre, ranked among all farms with the same crop and season.
+
+    Equal harvests share a rank. Ranks come from counts of equal values, summed over
+    all tasks, so a crop that most farms grow isn't sorted in one of them.
+    """
+    peers = ["crop_type", "season"]
+    rows = (clean_farm_table(spark, data_dir).where("yield_tons is not null and farm_area_acres > 0")
+            .select("seq", "farm_id", *peers, (F.col("yield_tons") / F.col("farm_area_acres")).alias("yield_per_acre")))
+    counts = rows.groupBy(*peers, (-F.col("yield_per_acre")).alias("below")).agg(F.count("*").alias("equal"))
+    ranked = running_total(counts, ["below"], peers, "equal", "higher", "peers").select(
+        *peers, (-F.col("below")).alias("yield_per_acre"), (F.col("higher") + 1).alias("rank"), "peers")
+    medians = exact_quantiles_long(rows, [0.5], peers, "yield_per_acre").withColumnRenamed("q_0", "peer_median")
+    return rows.join(ranked, [*peers, "yield_per_acre"]).join(medians, peers).select(
+        "seq", "farm_id", *peers, "yield_per_acre", "rank", "peers", "peer_median")

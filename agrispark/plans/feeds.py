@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agrispark.functions import full_match
@@ -166,3 +166,25 @@ def climate_trend_by_latitude(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("readings"), first.alias("first_year"), last.alias("last_year"),
         F.avg("value").alias("mean"),
         F.when(first < last, 10 * F.regr_slope("value", "year")).alias("change_per_decade"))
+
+
+def climate_year_against_normal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per latitude band and year: readings, their mean, and what is normal for the same places and months.
+
+    The normal of a reading is the mean over all years of its latitude band,
+    longitude band and month. Lines with equal text count once. Readings are summed
+    per place, month and year first, so only these sums are compared across years.
+    """
+    lines = feed_lines(read_table(spark, data_dir, "climate_feed", spread=True)).select("line").distinct()
+    parsed = parse_delimited(lines, CLIMATE_FIELDS, CLIMATE_SEPARATOR, keep=[])
+    records = parsed.where(F.col("year").isNotNull() & F.col("month").isNotNull()
+                           & full_match("lat", "[0-9]+-[0-9]+[NS]"))
+    months = (records.select("lat", "year", "month", *CLIMATE_BANDS)
+              .unpivot(["lat", "year", "month"], CLIMATE_BANDS, "band", "value").where("value is not null")
+              .groupBy("lat", "band", "month", "year").agg(F.count("*").alias("n"), F.sum("value").alias("total")))
+    place = Window.partitionBy("lat", "band", "month")
+    normal = F.sum("total").over(place) / F.sum("n").over(place)
+    readings = F.sum("n")
+    return months.withColumn("normal", normal).groupBy("lat", "year").agg(
+        readings.alias("readings"), (F.sum("total") / readings).alias("mean"),
+        (F.sum(F.col("normal") * F.col("n")) / readings).alias("normal"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrispark.functions import round_half_even_exact
+from agrispark.operators.ranking import running_total
 from agrispark.plans.tables import read_table
 from agrispark.schemas import SENSOR_MEASURES, SENSOR_TIME_FORMAT
 from agrispark.session import work_dir
@@ -75,3 +76,24 @@ def sensor_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     run = ingest_sensor_messages(spark, f"{out}/messages", out)
     run.wait()
     return hourly_summary(read_log(spark, run.path("readings")))
+
+
+def sensor_dry_spells(spark: SparkSession, data_dir: str, limit: float = 30.0) -> DataFrame:
+    """Spells during which the soil stayed drier than ``limit`` percent, and the reading that ended each.
+
+    Of readings at one time the driest counts. The moist readings before a reading,
+    counted over all tasks, number its spell: all dry readings of a spell share this
+    number with the moist one that ends it.
+    """
+    moisture = F.col("humidity_soil")
+    readings = (read_table(spark, data_dir, "sensor_readings")
+                .where(F.col("ts").isNotNull() & (F.abs(moisture) < float("inf")))
+                .groupBy("ts").agg(F.min(moisture).alias("moisture")))
+    numbered = running_total(readings.withColumn("moist", (F.col("moisture") >= limit).cast("long")), ["ts"],
+                             weight_col="moist", out_col="spell", total_col=None)
+    dry = F.col("moist") == 0
+    spells = numbered.groupBy("spell").agg(
+        F.min(F.when(dry, F.col("ts"))).alias("start_ts"), F.max(F.when(dry, F.col("ts"))).alias("last_ts"),
+        F.min(F.when(~dry, F.col("ts"))).alias("end_ts"), F.count_if(dry).alias("readings"),
+        F.min(F.when(dry, F.col("moisture"))).alias("lowest"))
+    return spells.where("readings > 0").drop("spell")

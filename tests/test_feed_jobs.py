@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from agrispark.operators.features import exact_split, split_key
-from agrispark.plans import crop_advice, crops, feeds, sensor, streams
+from agrispark.plans import crop_advice, crops, farm_history, feeds, sensor, streams
 from agrispark.sources.keyed_store import KeyedStore
 
 FEED = "msg_id long, topic string, kafka_partition int, kafka_offset long, msg_ts timestamp_ntz, value binary"
@@ -96,3 +96,48 @@ def test_keyed_store_options():
     options = KeyedStore("db", "agri", options={"ttl": "1"}).table_options("farm")
     assert options == {"spark.cassandra.connection.host": "db", "spark.cassandra.connection.port": "9042",
                        "keyspace": "agri", "table": "farm", "ttl": "1"}
+
+
+def test_climate_years_against_normal_by_hand(spark, tmp_path):
+    january, july = [_climate(1990, "1,0"), _climate(2000, "3,0")], _climate(2000, "20,0").replace(";1;", ";7;", 1)
+    _feed(spark, tmp_path, "climate_feed", "year;month;lat\n" + "\n".join([*january, july]), january[0],
+          _climate(1990, "8,0", "0-5S") + "\n" + _climate("", "9,0") + "\n90;42;43;20,8;82,0;6,5;202,9;rice")
+    found = {(r.lat, r.year): tuple(r)[2:] for r in feeds.climate_year_against_normal(spark, str(tmp_path)).collect()}
+    assert found == {("35-40N", 1990): (1, 1.0, 2.0), ("35-40N", 2000): (2, 11.5, 11.0), ("0-5S", 1990): (1, 8.0, 8.0)}
+
+
+def test_dry_spells_match_a_plain_loop(spark, tmp_path):
+    start = dt.datetime(2024, 3, 31)
+    moist = [29.9, 30.0, 10.0, None, 12.0, float("nan"), 5.0, 31.0, 31.0, 3.0, float("inf"), 4.0]
+    rows = [(i, start + dt.timedelta(hours=i), m) for i, m in enumerate(moist)]
+    rows += [(20, start + dt.timedelta(hours=7), 28.0), (21, start + dt.timedelta(hours=9), 3.0), (22, None, 50.0)]
+    spark.createDataFrame(rows[::-1], "reading_id long, ts timestamp_ntz, humidity_soil double").write.parquet(
+        str(tmp_path / "sensor_readings.parquet"))
+    lowest = {}
+    for _, ts, m in rows:
+        if ts is not None and m is not None and abs(m) < float("inf"):
+            lowest[ts] = min(m, lowest.get(ts, m))
+    spells, spell = [], None
+    for ts, m in sorted(lowest.items()):
+        if m < 30:
+            spell = [spell[0], ts, None, spell[3] + 1, min(m, spell[4])] if spell else [ts, ts, None, 1, m]
+        elif spell:
+            spells.append((*spell[:2], ts, *spell[3:]))
+            spell = None
+    expected = [*spells, tuple(spell)] if spell else spells
+    assert sorted(map(tuple, sensor.sensor_dry_spells(spark, str(tmp_path)).collect())) == expected and len(expected) == 3
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_peer_ranks_match_pandas(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    found = farm_history.farm_peer_ranking(spark, data_dir).toPandas().set_index("seq").sort_index()
+    rows = farm_history.clean_farm_table(spark, data_dir).toPandas().set_index("seq").sort_index()
+    rows = rows[rows["yield_tons"].notna() & (rows["farm_area_acres"] > 0)]
+    rows["value"] = rows["yield_tons"] / rows["farm_area_acres"]
+    peers = rows.groupby(["crop_type", "season"])["value"]
+    assert list(found.index) == list(rows.index) and len(rows)
+    assert (found["yield_per_acre"] == rows["value"]).all()
+    assert (found["rank"] == peers.rank(method="min", ascending=False)).all()
+    assert (found["peers"] == peers.transform("size")).all()
+    assert found["peer_median"].to_numpy() == pytest.approx(peers.transform("median").to_numpy())
