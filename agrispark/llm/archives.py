@@ -26,6 +26,8 @@ from agrispark.session import materialize
 WARC_MEMBER, INDEX_MEMBER = "archive/data.warc", "indexes/index.cdx"
 #: Payload bytes after which a package is closed.
 PACKAGE_BYTES = 8_000_000
+#: Packages to store in one file; a reading task holds this many at once.
+FILE_PACKAGES = 4
 #: Smaller payloads are stored again rather than referred to.
 MIN_REVISIT_BYTES = 100
 

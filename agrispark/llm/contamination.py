@@ -31,6 +31,8 @@ WINDOW, NEAR = 10, 8
 BLOCK_WORDS = 1_000_000
 #: Possible places of windows that are compared at once.
 STEP_PLACES = 250_000
+#: Segments in one file of the index; a reading task holds this many at once.
+FILE_SEGMENTS = 8
 #: No matches: piece, start, end and whether exact.
 NOTHING = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))
 
@@ -233,7 +235,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     words. An item without an id marks words, but isn't named. Items are
     searched for in blocks of bounded size, each in a pass over the index.
     """
-    index = materialize(build_index(docs, window, text, doc_id), "positional-index")
+    index = materialize(build_index(docs, window, text, doc_id), "positional-index", FILE_SEGMENTS)
     pieces = materialize(split_items(items, window, item_text, item_id), "benchmark-pieces")
     total = pieces.agg(F.sum(F.size("terms"))).first()[0] or 0
     blocks = total // BLOCK_WORDS + 1

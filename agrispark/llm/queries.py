@@ -67,7 +67,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a web archive of all pages holds of each, after writing and reading it."""
-    packages = materialize(archives.write_packages(read(spark, data_dir, "pages")), "web-archive")
+    packages = materialize(archives.write_packages(read(spark, data_dir, "pages")), "web-archive",
+                           archives.FILE_PACKAGES)
     return archives.read_packages(packages).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 

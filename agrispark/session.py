@@ -61,15 +61,19 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def materialize(df, name: str):
+def materialize(df, name: str, rows_per_file: int | None = None):
     """Write ``df`` once as Parquet below the shared checkpoint root and read it back.
 
     Used where one intermediate table feeds several later passes: the lineage
     is cut, the table is computed exactly once, and later readers get column
     pruning and filter pushdown. Executors lost later re-read the files
     instead of recomputing the whole plan.
+
+    Spark reads up to thousands of rows of a file at once. Where single rows
+    take megabytes, ``rows_per_file`` bounds the memory of a reading task.
     """
     spark = df.sparkSession
     path = f"{work_dir(spark, name)}/table"
-    df.write.parquet(path)
+    writer = df.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else df.write
+    writer.parquet(path)
     return spark.read.parquet(path)

@@ -6,8 +6,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from agrispark.llm import contamination, queries
+from agrispark.session import materialize
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -80,3 +82,19 @@ def test_report_of_stored_tables(spark, tables, tmp_path):
     rows = queries.contaminated_documents(spark, str(tmp_path)).collect()
     assert len(rows) == len(docs)
     assert {r.doc_id for r in rows if r.contaminated} == {d[0] for d in docs if _expected(d[1], items)[1]}
+
+
+def test_files_of_the_index_hold_few_segments(tables, monkeypatch):
+    """Spark reads a whole file of such wide rows at once, so long files would fill the memory."""
+    docs, _, docs_table, items_table = tables
+    stored = []
+
+    def store(table, *args):
+        stored.append(materialize(table, *args))
+        return stored[-1]
+
+    monkeypatch.setattr(contamination, "materialize", store)
+    monkeypatch.setattr(contamination, "steps", lambda column: ((i, i + 1) for i in range(len(column))))
+    contamination.find_contamination(docs_table.coalesce(1), items_table)
+    sizes = [r["count"] for r in stored[0].groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == len(docs) and max(sizes) <= contamination.FILE_SEGMENTS
