@@ -7,13 +7,21 @@ exchange these sums, and arrive at the same splits. What they exchange depends
 on the columns and the depth, not on the number of rows. If an executor is lost,
 Spark starts the stage again.
 
+Sums are exchanged as small files in the shared checkpoint folder, which takes
+milliseconds. Where Python cannot open that folder, they go through Spark's
+barrier messages, which take a second each.
+
 Several settings are trained side by side on the same rows, and share each exchange.
 """
 
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterable, Iterator, Sequence
+import os
+import time
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from copy import copy
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -24,14 +32,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from agrispark.session import work_dir
+
 #: Bins of a numeric column; its splits lie between them.
 NUMERIC_BINS = 64
-#: Rows of one task. Spark needs about a second for an exchange between tasks; adding up
-#: fewer rows than these takes less, so a smaller table trains faster in a single task.
-TASK_ROWS = 4_000_000
+#: Rows of one task. Adding up fewer rows than these takes less time than an exchange.
+TASK_ROWS = 50_000
+#: The same where sums go through barrier messages.
+MESSAGE_TASK_ROWS = 4_000_000
+#: Rows that are added up at a time, so that what they need stays in the processor's cache.
+BLOCK_ROWS = 1 << 17
+#: Columns are counted together as long as their bins have no more combinations than these.
+JOINT_BINS = 1_500
 #: Added to a node's row count in its prediction and in the gain of a split.
 PENALTY = 1.0
 
+#: Adds up arrays over all tasks.
+Adder = Callable[[list[np.ndarray]], list[np.ndarray]]
+
 
 @dataclass(frozen=True)
 class BoostPreset:
@@ -66,17 +84,15 @@ class Binning:
         return [*self.edges, *self.levels]
 
     def apply(self, batch: pa.RecordBatch) -> np.ndarray:
-        """One row per row, one column per column: bins, numbered over all columns."""
-        made, first = [], 0
+        """The bin of each row in each column."""
+        made = []
         for name, edges in self.edges.items():
             values = batch.column(name).cast(pa.float64()).to_numpy(zero_copy_only=False)
-            made.append(first + np.searchsorted(edges, values))
-            first += len(edges) + 1
+            made.append(np.searchsorted(edges, values))
         for name, levels in self.levels.items():
             found = pc.fill_null(pc.index_in(batch.column(name), pa.array(levels, pa.string())), -1)
-            made.append(first + 1 + found.to_numpy(zero_copy_only=False))
-            first += len(levels) + 1
-        return np.stack(made, axis=1).astype(np.int32)
+            made.append(1 + found.to_numpy(zero_copy_only=False))
+        return np.stack(made, axis=1).astype(np.min_scalar_type(self.sizes.max()))
 
 
 def fit_binning(rows: DataFrame, numeric: Sequence[str], levels: dict[str, list[str]],
@@ -87,37 +103,133 @@ def fit_binning(rows: DataFrame, numeric: Sequence[str], levels: dict[str, list[
     return Binning({c: np.unique(np.array(found[c] or [], dtype=float)) for c in numeric}, dict(levels))
 
 
-class _Grower:
-    """One model in training, with the part of its state that every task shares or owns."""
+class Layout:
+    """The bins of all columns in one row, which of them can be a cut, and what columns are counted together."""
 
-    def __init__(self, preset: BoostPreset, binning: Binning, target: np.ndarray, mean: float) -> None:
-        self.preset, self.sizes = preset, binning.sizes
-        self.residual = target - mean
-        first = np.cumsum(self.sizes) - self.sizes
-        self.opens = np.repeat(first, self.sizes)
-        self.is_category = np.repeat(np.arange(len(self.sizes)) >= len(binning.edges), self.sizes)
-        allowed = np.ones(self.sizes.sum(), bool)
-        allowed[first[:len(binning.edges)] + self.sizes[:len(binning.edges)] - 1] = False
-        baseline = first[len(binning.edges):]
+    def __init__(self, binning: Binning) -> None:
+        self.sizes, numeric = binning.sizes, len(binning.edges)
+        self.first = np.cumsum(self.sizes) - self.sizes
+        self.column = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        self.opens = self.first[self.column]
+        self.is_category = self.column >= numeric
+        allowed = np.ones(len(self.column), bool)
+        allowed[self.first[:numeric] + self.sizes[:numeric] - 1] = False
+        baseline = self.first[numeric:]
         allowed[baseline] = False
-        allowed[np.minimum(baseline + 1, len(allowed) - 1)] &= self.sizes[len(binning.edges):] < 2
+        allowed[np.minimum(baseline + 1, len(allowed) - 1)] &= self.sizes[numeric:] < 2
         self.allowed = allowed
+        self.groups: list[list[int]] = []
+        for column in np.argsort(-self.sizes, kind="stable"):
+            for group in self.groups:
+                if self.sizes[[*group, column]].prod() <= JOINT_BINS:
+                    group.append(column)
+                    break
+            else:
+                self.groups.append([column])
+
+    def tests(self, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The column that each node looks at, and for each node and bin of it whether rows go right.
+
+        They do if above a numeric cut, or of the cut's category; without a cut, all go left.
+        """
+        column, bins = self.column[cuts], np.arange(self.sizes.max())
+        cut = (cuts - self.first[column])[:, None]
+        right = np.where(self.is_category[cuts][:, None], bins == cut, bins > cut) & (cuts >= 0)[:, None]
+        return column, right.ravel()
+
+
+def descend(node: np.ndarray, bins: np.ndarray, starts: np.ndarray, tests: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The child that each row goes to. ``bins`` is flat; a row's own begin at its place in ``starts``."""
+    column, right = tests
+    place = column.take(node)
+    place += starts
+    test = node * (len(right) // len(column))
+    test += bins.take(place)
+    return 2 * node + right.take(test)
+
+
+class Block:
+    """Some rows of a task: their bins by column, and by group of columns."""
+
+    def __init__(self, layout: Layout, bins: np.ndarray) -> None:
+        self.layout, self.bins = layout, bins.ravel()
+        self.starts = np.arange(len(bins)) * bins.shape[1]
+        self.joint = []
+        for group in layout.groups:
+            joint = np.ravel_multi_index(tuple(bins[:, group].T.astype(np.int64)), layout.sizes[group])
+            self.joint.append(joint.astype(np.min_scalar_type(layout.sizes[group].prod())))
+
+    def only(self, rows: np.ndarray) -> Block:
+        """The block with these rows alone."""
+        part = copy(self)
+        part.bins = self.bins.reshape(-1, len(self.layout.sizes))[rows].ravel()
+        part.starts = self.starts[:len(rows)]
+        part.joint = [joint[rows] for joint in self.joint]
+        return part
+
+
+class BlockInTree:
+    """The rows of a block while a tree grows: the node and the weighted value of each.
+
+    A row's weight and value are whole multiples of two units, packed into one number,
+    so that one sum gives both, exactly and in any order.
+    """
 
-    def start_tree(self) -> None:
-        self.node = np.zeros(len(self.residual), np.int64)
+    def __init__(self, block: Block, values: np.ndarray, weights: np.ndarray | None = None) -> None:
+        self.block, self.node = block, np.zeros(len(values), np.int64)
+        weights = np.ones(len(values)) if weights is None else weights
+        bits = 52 - int(weights.sum()).bit_length()
+        self.one = 2.0 ** bits
+        self.unit = (weights @ np.abs(values)) / 2.0 ** (bits - 2) or 1.0
+        self.packed = weights * (self.one + np.rint(values / self.unit))
+
+    def descend(self, tests: tuple[np.ndarray, np.ndarray]) -> None:
+        self.node = descend(self.node, self.block.bins, self.block.starts, tests)
+
+    def sums(self, small: np.ndarray) -> np.ndarray:
+        """Weights and values by node and bin, for the smaller one of each two siblings."""
+        layout, nodes = self.block.layout, len(small) // 2
+        rows = np.flatnonzero(small.take(self.node))
+        node, packed = self.node.take(rows) >> 1, self.packed.take(rows)
+        found = np.empty((nodes, len(layout.column)))
+        for group, joint in zip(layout.groups, self.block.joint):
+            shape = layout.sizes[group]
+            key = node * shape.prod()
+            key += joint.take(rows)
+            cells = np.bincount(key, packed, nodes * shape.prod()).reshape(nodes, *shape)
+            for axis, column in enumerate(group, 1):
+                others = tuple(a for a in range(1, len(group) + 1) if a != axis)
+                first = layout.first[column]
+                found[:, first:first + layout.sizes[column]] = cells.sum(axis=others)
+        count = np.rint(found / self.one)
+        return np.stack([count, (found - count * self.one) * self.unit])
+
+
+class Tree:
+    """One tree in growth over the blocks of a task. ``penalty`` is added to row counts."""
+
+    def __init__(self, layout: Layout, depth: int, penalty: float, blocks: list[BlockInTree]) -> None:
+        self.layout, self.depth, self.penalty, self.blocks = layout, depth, penalty, blocks
         self.cuts, self.whole, self.small = [], None, np.array([True, False])
 
-    def sums(self, bins: np.ndarray) -> np.ndarray:
-        """Rows and residuals of this task, by node and bin, for the smaller one of each two siblings."""
-        total, nodes = len(self.opens), len(self.small) // 2
-        rows = np.flatnonzero(self.small[self.node])
-        place = ((self.node[rows] >> 1)[:, None] * total + bins[rows]).ravel()
-        return np.stack([np.bincount(place, minlength=nodes * total),
-                         np.bincount(place, np.repeat(self.residual[rows], bins.shape[1]), minlength=nodes * total)])
+    def descend(self) -> None:
+        """Move all rows below the last cuts."""
+        tests = self.layout.tests(self.cuts[-1])
+        for block in self.blocks:
+            block.descend(tests)
+
+    def sums(self) -> np.ndarray:
+        """Rows and values of this task, by node and bin, for the smaller one of each two siblings."""
+        tests = self.layout.tests(self.cuts[-1]) if self.cuts else None
+        total = np.zeros((2, len(self.small) // 2, len(self.layout.column)))
+        for block in self.blocks:
+            if tests:
+                block.descend(tests)
+            total += block.sums(self.small)
+        return total
 
     def _all_sums(self, sums: np.ndarray) -> np.ndarray:
         """The sums of every node; what the smaller sibling leaves of the parent is the other's."""
-        sums = sums.reshape(2, -1, len(self.opens))
         if self.whole is not None:
             both = np.empty((2, 2 * sums.shape[1], sums.shape[2]))
             both[:, self.small], both[:, ~self.small] = sums, self.whole - sums
@@ -125,20 +237,20 @@ class _Grower:
         self.whole = sums
         return sums
 
-    def split(self, sums: np.ndarray, bins: np.ndarray) -> None:
+    def split(self, sums: np.ndarray) -> None:
         """Split every node where it gains most; where nothing gains, all rows go left."""
-        count, residual = self._all_sums(sums)
-        own = slice(0, self.sizes[0])
-        nodes = len(count)
-        n, g = count[:, own].sum(axis=1)[:, None], residual[:, own].sum(axis=1)[:, None]
+        count, value = self._all_sums(sums)
+        layout, own, nodes = self.layout, slice(0, self.layout.sizes[0]), len(count)
+        n, g = count[:, own].sum(axis=1)[:, None], value[:, own].sum(axis=1)[:, None]
         right = []
-        for values, total in ((count, n), (residual, g)):
+        for values, total in ((count, n), (value, g)):
             upto = np.cumsum(values, axis=1)
-            before = np.where(self.opens, upto[:, self.opens - 1], 0)
-            right.append(np.where(self.is_category, values, total - (upto - before)))
-        gain = (right[1] ** 2 / (right[0] + PENALTY) + (g - right[1]) ** 2 / (n - right[0] + PENALTY)
-                - g ** 2 / (n + PENALTY))
-        gain[:, ~self.allowed] = 0
+            before = np.where(layout.opens, upto[:, layout.opens - 1], 0)
+            right.append(np.where(layout.is_category, values, total - (upto - before)))
+        with np.errstate(divide="ignore", invalid="ignore"):
+            gain = (right[1] ** 2 / (right[0] + self.penalty) + (g - right[1]) ** 2 / (n - right[0] + self.penalty)
+                    - g ** 2 / (n + self.penalty))
+        gain[:, ~layout.allowed] = 0
         gain[(right[0] < 0.5) | (n - right[0] < 0.5)] = 0
         cut = gain.argmax(axis=1)
         picked = np.arange(nodes), cut
@@ -148,48 +260,44 @@ class _Grower:
         self.leaf_count = np.stack([n[:, 0] - n_right, n_right], axis=1).ravel()
         self.leaf_sum = np.stack([g[:, 0] - g_right, g_right], axis=1).ravel()
         self.small = np.repeat(n[:, 0] > 2 * n_right, 2) ^ np.tile([True, False], nodes)
-        self.node = _descend(self.node, self.cuts[-1], bins, self.opens, self.is_category)
-
-    def end_tree(self) -> tuple[np.ndarray, np.ndarray]:
-        """Cuts and leaf values of the tree; the residuals lose what it predicts."""
-        values = self.preset.rate * self.leaf_sum / (self.leaf_count + PENALTY)
-        self.residual -= values[self.node]
-        return np.concatenate(self.cuts), values
 
 
-def _descend(node: np.ndarray, cuts: np.ndarray, bins: np.ndarray, opens: np.ndarray,
-             is_category: np.ndarray) -> np.ndarray:
-    """The child that each row goes to: right if above a numeric cut, or of the cut's category."""
-    cut = cuts[node]
-    column = np.searchsorted(np.unique(opens), cut, "right") - 1
-    own = bins[np.arange(len(bins)), np.maximum(column, 0)]
-    right = np.where(is_category[cut], own == cut, own > cut) & (cut >= 0)
-    return 2 * node + right
+def grow(trees: Sequence[Tree], add: Adder) -> None:
+    """Grow trees side by side to their depths."""
+    for level in range(max(tree.depth for tree in trees)):
+        growing = [tree for tree in trees if level < tree.depth]
+        for tree, sums in zip(growing, add([tree.sums() for tree in growing])):
+            tree.split(sums)
 
 
 @dataclass
-class BoostedTrees:
-    """A fitted model: for each tree, its cuts level by level, and the values of its leaves."""
-    preset: BoostPreset
+class TreeModel:
+    """A fitted model: for each tree, its cuts level by level, and what its leaves add to the mean."""
+    name: str
     binning: Binning
     mean: float
     cuts: list[np.ndarray] = field(default_factory=list)
     values: list[np.ndarray] = field(default_factory=list)
 
-    def predict_bins(self, bins: np.ndarray) -> np.ndarray:
-        sizes = self.binning.sizes
-        opens = np.repeat(np.cumsum(sizes) - sizes, sizes)
-        is_category = np.repeat(np.arange(len(sizes)) >= len(self.binning.edges), sizes)
-        total = np.full(len(bins), self.mean)
-        for cuts, values in zip(self.cuts, self.values):
-            node = np.zeros(len(bins), np.int64)
-            for level in range(self.preset.depth):
-                node = _descend(node, cuts[(1 << level) - 1:(2 << level) - 1], bins, opens, is_category)
-            total += values[node]
-        return total
+    def predictor(self) -> Callable[[np.ndarray], np.ndarray]:
+        """What turns the bins of rows into predictions."""
+        layout = Layout(self.binning)
+        trees = [([layout.tests(cuts[(1 << level) - 1:(2 << level) - 1]) for level in range(len(values).bit_length() - 1)],
+                  values) for cuts, values in zip(self.cuts, self.values)]
+
+        def predict(bins: np.ndarray) -> np.ndarray:
+            total, starts, flat = np.full(len(bins), self.mean), np.arange(len(bins)) * bins.shape[1], bins.ravel()
+            for levels, values in trees:
+                node = np.zeros(len(bins), np.int64)
+                for tests in levels:
+                    node = descend(node, flat, starts, tests)
+                total += values.take(node)
+            return total
+
+        return predict
 
 
-def predict_trees(rows: DataFrame, models: Sequence[BoostedTrees]) -> DataFrame:
+def predict_trees(rows: DataFrame, models: Sequence[TreeModel]) -> DataFrame:
     """Append ``predictions``: one number per model, in their order.
 
     Categories that are null or were not there in training belong to no level.
@@ -199,69 +307,135 @@ def predict_trees(rows: DataFrame, models: Sequence[BoostedTrees]) -> DataFrame:
     schema = T.StructType([*rows.schema.fields, T.StructField("predictions", T.ArrayType(T.DoubleType()))])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        predictors = [(model.binning, model.predictor()) for model in shared.value]
         for batch in batches:
-            found = np.stack([model.predict_bins(model.binning.apply(batch)) for model in shared.value], axis=1)
-            lists = pa.FixedSizeListArray.from_arrays(pa.array(found.ravel()), len(shared.value))
+            found = np.stack([predict(binning.apply(batch)) for binning, predict in predictors], axis=1)
+            lists = pa.FixedSizeListArray.from_arrays(pa.array(found.ravel()), len(predictors))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, lists.cast(pa.list_(pa.float64()))], names=schema.names)
 
     return rows.mapInArrow(run, schema)
 
 
-def fit_boosted_trees(rows: DataFrame, target: str, numeric: Sequence[str], levels: dict[str, list[str]],
-                      presets: Sequence[BoostPreset], n_rows: int) -> list[BoostedTrees]:
-    """Fit one model of squared error per preset to the ``n_rows`` rows.
+#: Grows trees from the blocks of a task, each with its values less their mean and its row keys.
+#: Yields the number of the model, cuts and leaf values of each tree.
+Trainer = Callable[[Layout, "list[tuple[Block, np.ndarray, np.ndarray]]", Adder],
+                   "Iterator[tuple[int, np.ndarray, np.ndarray]]"]
 
-    Every round splits each node where the squared error falls most, down to the
-    preset's depth. Numeric columns and the target must not be null. The number
-    of tasks grows with the rows up to what can run at once, since all of them
-    have to. Without rows, all models predict 0.
+
+def fit_trees(rows: DataFrame, target: str, numeric: Sequence[str], levels: dict[str, list[str]],
+              names: Sequence[str], train: Trainer, n_rows: int, key: str | None = None) -> list[TreeModel]:
+    """Models of these names from the trees that ``train`` grows, in one stage over all rows.
+
+    The number of tasks grows with the rows up to what can run at once, since all of
+    them have to. ``key`` is a long column that ``train`` may draw rows by.
     """
     binning = fit_binning(rows, numeric, levels)
     mean = rows.agg(F.avg(target)).first()[0] or 0.0
-    tasks = max(1, min(-(-n_rows // TASK_ROWS), rows.sparkSession.sparkContext.defaultParallelism))
-    names = binning.columns
+    folder = work_dir(rows.sparkSession, "tree-sums").removeprefix("file:")
+    folder = folder if folder.startswith("/") else None
+    tasks = max(1, min(-(-n_rows // (TASK_ROWS if folder else MESSAGE_TASK_ROWS)),
+                       rows.sparkSession.sparkContext.defaultParallelism))
+    keys = F.lit(0).cast("long") if key is None else F.col(key)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [(binning.apply(batch), batch.column(target).to_numpy(zero_copy_only=False)) for batch in batches]
-        bins = np.concatenate([np.zeros((0, len(names)), np.int32), *(b for b, _ in held)])
-        values = np.concatenate([np.zeros(0), *(v for _, v in held)]).astype(float)
-        growers = [_Grower(preset, binning, values, mean) for preset in presets]
+        layout = Layout(binning)
+        held = [(binning.apply(batch), batch.column(target).to_numpy(zero_copy_only=False).astype(float) - mean,
+                 batch.column("row_key").to_numpy(zero_copy_only=False)) for batch in batches]
+        blocks = []
+        if held:
+            bins, values, ids = map(np.concatenate, zip(*held))
+            held.clear()
+            for start in range(0, len(values), BLOCK_ROWS):
+                part = slice(start, start + BLOCK_ROWS)
+                blocks.append((Block(layout, bins[part]), values[part], ids[part]))
         context = BarrierTaskContext.get() if tasks > 1 else None
-        is_first = context is None or context.partitionId() == 0
-        for number in range(max(preset.rounds for preset in presets)):
-            active = [(i, g) for i, g in enumerate(growers) if number < g.preset.rounds]
-            for _, grower in active:
-                grower.start_tree()
-            for level in range(max(g.preset.depth for _, g in active)):
-                growing = [g for _, g in active if level < g.preset.depth]
-                sums = [g.sums(bins) for g in growing]
-                if context is not None:
-                    sums = _exchange(context, sums)
-                for grower, own in zip(growing, sums):
-                    grower.split(own, bins)
-            trees = [(i, *grower.end_tree()) for i, grower in active]
-            if is_first:
+        add = (lambda sums: sums) if context is None else _SharedSums(context, folder) if folder else _by_message(context)
+        for model, cuts, leaves in train(layout, blocks, add):
+            if context is None or context.partitionId() == 0:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([i for i, _, _ in trees], pa.int32()), pa.array([number] * len(trees), pa.int32()),
-                     pa.array([c.astype(np.int32) for _, c, _ in trees], pa.list_(pa.int32())),
-                     pa.array([v for _, _, v in trees], pa.list_(pa.float64()))],
-                    names=["model", "number", "cuts", "leaves"])
-
-    trees = rows.select(*names, target).repartition(tasks).mapInArrow(
-        run, "model int, number int, cuts array<int>, leaves array<double>", barrier=tasks > 1).collect()
-    models = [BoostedTrees(preset, binning, mean) for preset in presets]
-    for tree in sorted(trees, key=lambda t: t.number):
+                    [pa.array([model], pa.int32()), pa.array([cuts.astype(np.int32)], pa.list_(pa.int32())),
+                     pa.array([leaves], pa.list_(pa.float64()))], names=["model", "cuts", "leaves"])
+
+    # One task yields all trees, in the order in which they grew.
+    trees = rows.select(*binning.columns, target, keys.alias("row_key")).repartition(tasks).mapInArrow(
+        run, "model int, cuts array<int>, leaves array<double>", barrier=tasks > 1).collect()
+    models = [TreeModel(name, binning, mean) for name in names]
+    for tree in trees:
         models[tree.model].cuts.append(np.array(tree.cuts))
         models[tree.model].values.append(np.array(tree.leaves))
     return models
 
 
-def _exchange(context: BarrierTaskContext, sums: list[np.ndarray]) -> list[np.ndarray]:
-    """The sums over all tasks, added in the same order everywhere."""
-    own = np.concatenate([s.ravel() for s in sums]).astype(np.float32)
-    texts = context.allGather(base64.b64encode(own.tobytes()).decode())
-    total = np.zeros(len(own))
-    for text in texts:
-        total += np.frombuffer(base64.b64decode(text), np.float32)
-    return [part.reshape(s.shape) for part, s in zip(np.split(total, np.cumsum([s.size for s in sums])[:-1]), sums)]
+def fit_boosted_trees(rows: DataFrame, target: str, numeric: Sequence[str], levels: dict[str, list[str]],
+                      presets: Sequence[BoostPreset], n_rows: int) -> list[TreeModel]:
+    """Fit one model of squared error per preset to the ``n_rows`` rows.
+
+    Every round splits each node where the squared error falls most, down to the
+    preset's depth. Numeric columns and the target must not be null. Without rows,
+    all models predict 0.
+    """
+    def train(layout: Layout, blocks: list, add: Adder) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        residuals = [[values.copy() for _, values, _ in blocks] for _ in presets]
+        for number in range(max(preset.rounds for preset in presets)):
+            active = [i for i, preset in enumerate(presets) if number < preset.rounds]
+            trees = [Tree(layout, presets[i].depth, PENALTY,
+                          [BlockInTree(block, rest) for (block, _, _), rest in zip(blocks, residuals[i])]) for i in active]
+            grow(trees, add)
+            for i, tree in zip(active, trees):
+                leaves = presets[i].rate * tree.leaf_sum / (tree.leaf_count + PENALTY)
+                tree.descend()
+                for block, rest in zip(tree.blocks, residuals[i]):
+                    rest -= leaves.take(block.node)
+                yield i, np.concatenate(tree.cuts), leaves
+
+    return fit_trees(rows, target, numeric, levels, [preset.name for preset in presets], train, n_rows)
+
+
+class _SharedSums:
+    """Adds up arrays over all tasks, in the same order everywhere, through files in a shared folder."""
+
+    def __init__(self, context: BarrierTaskContext, folder: str) -> None:
+        self.task, self.tasks, self.number = context.partitionId(), len(context.getTaskInfos()), 0
+        # A name of its own for each start of the stage.
+        self.start = f"{folder}/{context.allGather(uuid.uuid4().hex)[0]}"
+
+    def _path(self, number: int, task: int) -> str:
+        return f"{self.start}-{number}-{task}"
+
+    def _read(self, task: int) -> np.ndarray:
+        while True:
+            try:
+                with open(self._path(self.number, task), "rb") as file:
+                    return np.frombuffer(file.read())
+            except FileNotFoundError:
+                time.sleep(0.0005)
+
+    def __call__(self, sums: list[np.ndarray]) -> list[np.ndarray]:
+        own, path = np.concatenate([s.ravel() for s in sums]), self._path(self.number, self.task)
+        with open(f"{path}.new", "wb") as file:
+            file.write(own.tobytes())
+        os.rename(f"{path}.new", path)
+        total = np.zeros(len(own))
+        for task in range(self.tasks):
+            total += own if task == self.task else self._read(task)
+        if self.number:  # Who has written these sums has read the ones before.
+            os.remove(self._path(self.number - 1, self.task))
+        self.number += 1
+        return _parts(total, sums)
+
+
+def _by_message(context: BarrierTaskContext) -> Adder:
+    """Adds up arrays over all tasks, in the same order everywhere, through Spark's barrier messages."""
+    def add(sums: list[np.ndarray]) -> list[np.ndarray]:
+        own = np.concatenate([s.ravel() for s in sums]).astype(np.float32)
+        total = np.zeros(len(own))
+        for text in context.allGather(base64.b64encode(own.tobytes()).decode()):
+            total += np.frombuffer(base64.b64decode(text), np.float32)
+        return _parts(total, sums)
+
+    return add
+
+
+def _parts(total: np.ndarray, like: list[np.ndarray]) -> list[np.ndarray]:
+    return [part.reshape(s.shape) for part, s in zip(np.split(total, np.cumsum([s.size for s in like])[:-1]), like)]

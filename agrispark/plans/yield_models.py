@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrispark.operators.boosting import BoostedTrees, fit_boosted_trees, predict_trees
+from agrispark.operators.boosting import TreeModel, fit_boosted_trees, predict_trees
 from agrispark.operators.correlation import correlation_matrix
 from agrispark.operators.features import (
     exact_split,
@@ -196,18 +196,18 @@ class ModelRows:
         model = forest_regression(FARM_TARGET).fit(train)
         return lambda rows: model.transform(self.with_features(rows)).drop("features")
 
-    def fit_boosted(self) -> list[BoostedTrees]:
+    def fit_boosted(self) -> list[TreeModel]:
         """One model per preset, trained side by side."""
         return fit_boosted_trees(self.train, FARM_TARGET, NUMERIC_FEATURES, self.vocab, BOOST_PRESETS, self.n_train)
 
     def fit_all(self) -> dict[str, Predictor]:
         """The five regressors by name, in declared order."""
-        def boosted(model: BoostedTrees) -> Predictor:
+        def boosted(model: TreeModel) -> Predictor:
             return lambda rows: (predict_trees(rows, [model]).withColumn("prediction", F.col("predictions")[0])
                                  .drop("predictions"))
 
         return {"linear_regression": self.fit_linear(), "random_forest": self.fit_forest(),
-                **{model.preset.name: boosted(model) for model in self.fit_boosted()}}
+                **{model.name: boosted(model) for model in self.fit_boosted()}}
 
     def compare(self, models: dict[str, Predictor]) -> DataFrame:
         """Test MSE and R² of each model."""
@@ -240,7 +240,7 @@ def yield_boosted_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted-tree predictions of yield for every model row, for each preset."""
     rows = model_rows_of(spark, data_dir)
     models = rows.fit_boosted()
-    named = F.arrays_zip(F.array(*(F.lit(m.preset.name) for m in models)).alias("preset"),
+    named = F.arrays_zip(F.array(*(F.lit(m.name) for m in models)).alias("preset"),
                          F.col("predictions").alias("prediction"))
     return predict_trees(rows.table, models).select("seq", "split", FARM_TARGET, F.inline(named)).select(
         "preset", "seq", "split", FARM_TARGET, "prediction")

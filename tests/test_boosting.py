@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -76,3 +77,22 @@ def test_unknown_categories_and_empty_tables(spark, rows):
     assert same == boosting.predict_trees(odd.withColumn("kind", F.col("new")), models).select("id", "predictions").collect()
     empty = boosting.fit_boosted_trees(table.limit(0), "y", ["x", "z"], LEVELS, PRESETS, 0)
     assert boosting.predict_trees(table.limit(1), empty).first().predictions == [0.0, 0.0]
+
+
+def test_tasks_exchange_hundreds_of_sums_in_seconds(spark, rows, monkeypatch):
+    monkeypatch.setattr(boosting, "TASK_ROWS", 150)
+    table = spark.createDataFrame(rows, "id long, x double, z double, kind string, sole string, y double")
+    start = time.monotonic()
+    model, = boosting.fit_boosted_trees(table, "y", ["x", "z"], LEVELS, [BoostPreset(100, 3, 0.1)], len(rows))
+    assert len(model.cuts) == 100
+    assert time.monotonic() - start < 100
+
+
+def test_sums_go_through_messages_where_the_folder_is_not_local(spark, rows, monkeypatch):
+    table = spark.createDataFrame(rows, "id long, x double, z double, kind string, sole string, y double").cache()
+    alone, = boosting.fit_boosted_trees(table, "y", ["x", "z"], LEVELS, PRESETS[1:], len(rows))
+    monkeypatch.setattr(boosting, "work_dir", lambda spark, name: f"store://host/{name}")
+    monkeypatch.setattr(boosting, "MESSAGE_TASK_ROWS", 150)
+    shared, = boosting.fit_boosted_trees(table, "y", ["x", "z"], LEVELS, PRESETS[1:], len(rows))
+    assert all(np.array_equal(a, b) for a, b in zip(alone.cuts, shared.cuts))
+    assert np.allclose(np.concatenate(alone.values), np.concatenate(shared.values), atol=1e-3)
