@@ -1,8 +1,9 @@
 """MLlib estimators for yield regression and crop classification.
 
-Training is distributed MLlib: least squares from an aggregated Gram matrix,
-forests from per-level histogram aggregates. Boosted trees have a trainer of
-their own (:mod:`agrispark.operators.boosting`). The settings below fix what a
+Training is distributed MLlib: least squares from an aggregated Gram matrix, the
+crop forest from per-level histogram aggregates. Regression trees, boosted or as a
+forest, have trainers of their own (:mod:`agrispark.operators.boosting`,
+:mod:`agrispark.operators.forest`). The settings below fix what a
 single-machine notebook leaves to library defaults (tree count, features per
 split, depth, rounds, learning rate, seed).
 """
@@ -14,9 +15,10 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression
 
 from agrispark.operators.boosting import BoostPreset
+from agrispark.operators.forest import ForestPreset
 
 SEED = 42
 # Depth limit of the forests. Unlimited growth is not practical in a
@@ -32,6 +34,7 @@ TREE_MEMORY_MB = 64
 TRAIN_ROWS_PER_TASK = 4_000
 TRAIN_BYTES_PER_TASK = 64 << 20
 
+YIELD_FOREST = ForestPreset(100, FOREST_MAX_DEPTH, SEED)
 # Boosting presets, in the order they are reported.
 BOOST_PRESETS = [BoostPreset(100, 6, 0.3), BoostPreset(100, 5, 0.1), BoostPreset(1000, 6, 0.03)]
 
@@ -47,16 +50,6 @@ def linear_regression(label: str, features_col: str = "features") -> LinearRegre
                             standardization=False)
 
 
-def forest_regression(label: str, features_col: str = "features", trees: int = 100,
-                      seed: int = SEED) -> RandomForestRegressor:
-    """Average of bootstrap regression trees; every split considers all features."""
-    return RandomForestRegressor(featuresCol=features_col, labelCol=label, predictionCol="prediction",
-                                 numTrees=trees, featureSubsetStrategy="all", bootstrap=True,
-                                 subsamplingRate=1.0, maxDepth=FOREST_MAX_DEPTH, maxBins=FOREST_MAX_BINS,
-                                 minInstancesPerNode=1, impurity="variance", seed=seed,
-                                 maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True)
-
-
 def crop_pipeline(scaling_statement: str, scaled_features: Sequence[str], labels: Sequence[str],
                   label_col: str = "label", trees: int = 100, features_per_split: int = 2,
                   seed: int = SEED) -> Pipeline:

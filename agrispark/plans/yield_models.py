@@ -29,12 +29,12 @@ from agrispark.operators.features import (
     qcol,
     standard_scale,
 )
+from agrispark.operators.forest import fit_forest
 from agrispark.operators.metrics import best_model, regression_metrics
 from agrispark.operators.models import (
     BOOST_PRESETS,
-    forest_regression,
+    YIELD_FOREST,
     linear_regression,
-    training_partitions,
 )
 from agrispark.operators.ranking import dense_codes
 from agrispark.plans.farm import farm_table
@@ -148,6 +148,11 @@ def yield_feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaled.select("seq", "split", F.inline(items))
 
 
+def _predictor(model: TreeModel) -> Predictor:
+    return lambda rows: (predict_trees(rows, [model]).withColumn("prediction", F.col("predictions")[0])
+                         .drop("predictions"))
+
+
 @dataclass
 class ModelRows:
     """The model rows with their split, written once, and what turns them into features.
@@ -190,11 +195,8 @@ class ModelRows:
         return lambda rows: model.transform(self.with_features(rows)).drop("features")
 
     def fit_forest(self) -> Predictor:
-        cores = self.table.sparkSession.sparkContext.defaultParallelism
-        width = len(NUMERIC_FEATURES) + sum(map(len, self.vocab.values()))
-        train = self.with_features(self.train).repartition(training_partitions(self.n_train, width, cores))
-        model = forest_regression(FARM_TARGET).fit(train)
-        return lambda rows: model.transform(self.with_features(rows)).drop("features")
+        return _predictor(fit_forest(self.train, "seq", FARM_TARGET, NUMERIC_FEATURES, self.vocab, YIELD_FOREST,
+                                     self.n_train))
 
     def fit_boosted(self) -> list[TreeModel]:
         """One model per preset, trained side by side."""
@@ -202,12 +204,8 @@ class ModelRows:
 
     def fit_all(self) -> dict[str, Predictor]:
         """The five regressors by name, in declared order."""
-        def boosted(model: TreeModel) -> Predictor:
-            return lambda rows: (predict_trees(rows, [model]).withColumn("prediction", F.col("predictions")[0])
-                                 .drop("predictions"))
-
         return {"linear_regression": self.fit_linear(), "random_forest": self.fit_forest(),
-                **{model.name: boosted(model) for model in self.fit_boosted()}}
+                **{model.name: _predictor(model) for model in self.fit_boosted()}}
 
     def compare(self, models: dict[str, Predictor]) -> DataFrame:
         """Test MSE and R² of each model."""
