@@ -171,8 +171,9 @@ class Block:
 class BlockInTree:
     """The rows of a block while a tree grows: the node and the weighted value of each.
 
-    A row's weight and value are whole multiples of two units, packed into one number,
-    so that one sum gives both, exactly and in any order.
+    A row's weight and value are whole multiples of two powers of two, packed into one
+    number, so that one sum gives both, exactly and in any order. Cuts that part the rows
+    in the same way thus gain exactly the same, and the first of them is taken.
     """
 
     def __init__(self, block: Block, values: np.ndarray, weights: np.ndarray | None = None) -> None:
@@ -180,7 +181,7 @@ class BlockInTree:
         weights = np.ones(len(values)) if weights is None else weights
         bits = 52 - int(weights.sum()).bit_length()
         self.one = 2.0 ** bits
-        self.unit = (weights @ np.abs(values)) / 2.0 ** (bits - 2) or 1.0
+        self.unit = 2.0 ** (np.frexp(weights @ np.abs(values))[1] - bits + 2)
         self.packed = weights * (self.one + np.rint(values / self.unit))
 
     def descend(self, tests: tuple[np.ndarray, np.ndarray]) -> None:
