@@ -21,8 +21,8 @@ import os
 import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from copy import copy
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +42,14 @@ TASK_ROWS = 50_000
 MESSAGE_TASK_ROWS = 4_000_000
 #: Rows that are added up at a time, so that what they need stays in the processor's cache.
 BLOCK_ROWS = 1 << 17
+#: Rows that go down the trees at a time in prediction.
+PREDICTED_ROWS = 1 << 16
 #: Columns are counted together as long as their bins have no more combinations than these.
 JOINT_BINS = 1_500
+#: Nodes of a level up to which each has a bit for every row.
+BIT_NODES = 32
+#: Tests whose outcomes a block keeps, one bit for every row.
+KEPT_TESTS = 1_024
 #: Added to a node's row count in its prediction and in the gain of a split.
 PENALTY = 1.0
 
@@ -127,6 +133,11 @@ class Layout:
             else:
                 self.groups.append([column])
 
+    @cached_property
+    def room(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Arrays to add up a block in; getting new ones each time would take longer than filling them."""
+        return np.empty(BLOCK_ROWS, np.int64), np.empty(BLOCK_ROWS, np.int64), np.empty(BLOCK_ROWS)
+
     def tests(self, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The column that each node looks at, and for each node and bin of it whether rows go right.
 
@@ -138,34 +149,78 @@ class Layout:
         return column, right.ravel()
 
 
-def descend(node: np.ndarray, bins: np.ndarray, starts: np.ndarray, tests: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """The child that each row goes to. ``bins`` is flat; a row's own begin at its place in ``starts``."""
-    column, right = tests
-    place = column.take(node)
-    place += starts
-    test = node * (len(right) // len(column))
-    test += bins.take(place)
-    return 2 * node + right.take(test)
+class Tests:
+    """Which rows pass each of some cuts, as bits. ``bins`` has a line per column."""
+
+    def __init__(self, layout: Layout, bins: np.ndarray, cuts: np.ndarray) -> None:
+        cuts = np.unique(cuts[cuts >= 0])
+        self.line = np.zeros(len(layout.column) + 1, np.int64)
+        self.line[cuts] = np.arange(1, len(cuts) + 1)
+        self.bits = np.zeros((len(cuts) + 1, -(-bins.shape[1] // 8)), np.uint8)
+        for line, cut in enumerate(cuts, 1):
+            column = layout.column[cut]
+            values, bin_ = bins[column], bins.dtype.type(cut - layout.first[column])
+            self.bits[line] = np.packbits(values == bin_ if layout.is_category[cut] else values > bin_)
+
+    def passed(self, cuts: np.ndarray) -> np.ndarray:
+        """A line of bits per cut; no row passes where there is no cut."""
+        return self.bits[self.line[cuts]]
 
 
 class Block:
     """Some rows of a task: their bins by column, and by group of columns."""
 
     def __init__(self, layout: Layout, bins: np.ndarray) -> None:
-        self.layout, self.bins = layout, bins.ravel()
-        self.starts = np.arange(len(bins)) * bins.shape[1]
+        self.layout, self.bins = layout, np.ascontiguousarray(bins.T)
+        cuts = np.flatnonzero(layout.allowed)
+        self.tests = Tests(layout, self.bins, cuts) if len(cuts) <= KEPT_TESTS else None
         self.joint = []
         for group in layout.groups:
-            joint = np.ravel_multi_index(tuple(bins[:, group].T.astype(np.int64)), layout.sizes[group])
+            joint = np.ravel_multi_index(tuple(self.bins[group].astype(np.int64)), layout.sizes[group])
             self.joint.append(joint.astype(np.min_scalar_type(layout.sizes[group].prod())))
 
-    def only(self, rows: np.ndarray) -> Block:
-        """The block with these rows alone."""
-        part = copy(self)
-        part.bins = self.bins.reshape(-1, len(self.layout.sizes))[rows].ravel()
-        part.starts = self.starts[:len(rows)]
-        part.joint = [joint[rows] for joint in self.joint]
-        return part
+
+class Descent:
+    """Rows on their way down a tree, and the ``node`` that each drawn one has reached.
+
+    While a level has few nodes, each of them has a bit for every row, and one
+    operation moves many rows. Further down, every row looks up the test of its node.
+    """
+
+    def __init__(self, layout: Layout, bins: np.ndarray, tests: Tests | None, drawn: np.ndarray | None = None) -> None:
+        self.layout, self.bins, self.tests, self.drawn = layout, bins, tests, drawn
+        self.node = np.zeros(bins.shape[1], np.uint8)
+        self.at = np.packbits(np.ones(len(self.node), bool) if drawn is None else drawn)[None]
+
+    def step(self, cuts: np.ndarray, last: bool = False) -> None:
+        """Move all rows below the cuts of their level. After the ``last`` step only ``node`` is needed."""
+        if len(cuts) > BIT_NODES:
+            self.at = None
+            column, right = self.layout.tests(cuts)
+            node = self.node.astype(np.int64)
+            place = (column * len(node)).take(node)
+            place += np.arange(len(node))
+            test = node * (len(right) // len(column))
+            test += self.bins.ravel().take(place)
+            self.node = 2 * node + right.take(test)
+            return
+        right = (self.tests or Tests(self.layout, self.bins, cuts)).passed(cuts)
+        right &= self.at
+        self.node = self.node << 1
+        self.node |= np.unpackbits(np.bitwise_or.reduce(right, axis=0), count=len(self.node))
+        if not last:
+            both = np.empty((len(cuts), 2, right.shape[1]), np.uint8)
+            both[:, 1] = right
+            np.bitwise_xor(self.at, right, out=both[:, 0])
+            self.at = both.reshape(2 * len(cuts), -1)
+
+    def rows(self, nodes: np.ndarray) -> np.ndarray:
+        """The drawn rows at the marked nodes."""
+        if self.at is None:
+            marked = nodes.take(self.node)
+            return np.flatnonzero(marked if self.drawn is None else marked & self.drawn)
+        found = np.bitwise_or.reduce(self.at[nodes[:len(self.at)]], axis=0)
+        return np.flatnonzero(np.unpackbits(found, count=len(self.node)).view(bool))
 
 
 class BlockInTree:
@@ -177,27 +232,34 @@ class BlockInTree:
     """
 
     def __init__(self, block: Block, values: np.ndarray, weights: np.ndarray | None = None) -> None:
-        self.block, self.node = block, np.zeros(len(values), np.int64)
-        weights = np.ones(len(values)) if weights is None else weights
-        bits = 52 - int(weights.sum()).bit_length()
+        self.block = block
+        self.descent = Descent(block.layout, block.bins, block.tests, None if weights is None else weights > 0)
+        total, size = (len(values), np.abs(values).sum()) if weights is None else (weights.sum(), weights @ np.abs(values))
+        bits = 52 - int(total).bit_length()
         self.one = 2.0 ** bits
-        self.unit = 2.0 ** (np.frexp(weights @ np.abs(values))[1] - bits + 2)
-        self.packed = weights * (self.one + np.rint(values / self.unit))
-
-    def descend(self, tests: tuple[np.ndarray, np.ndarray]) -> None:
-        self.node = descend(self.node, self.block.bins, self.block.starts, tests)
+        self.unit = 2.0 ** (np.frexp(size)[1] - bits + 2)
+        self.packed = values / self.unit
+        np.rint(self.packed, out=self.packed)
+        self.packed += self.one
+        if weights is not None:
+            self.packed *= weights
 
     def sums(self, small: np.ndarray) -> np.ndarray:
         """Weights and values by node and bin, for the smaller one of each two siblings."""
         layout, nodes = self.block.layout, len(small) // 2
-        rows = np.flatnonzero(small.take(self.node))
-        node, packed = self.node.take(rows) >> 1, self.packed.take(rows)
+        rows = self.descent.rows(small)
+        every = len(rows) == len(self.packed)
+        start, key, packed = (room[:len(rows)] for room in layout.room)
+        packed = self.packed if every else self.packed.take(rows, mode="clip", out=packed)
+        start[:] = self.descent.node if every else self.descent.node.take(rows, mode="clip")
+        start >>= 1
+        stride = max(layout.sizes[group].prod() for group in layout.groups)
+        start *= stride
         found = np.empty((nodes, len(layout.column)))
         for group, joint in zip(layout.groups, self.block.joint):
             shape = layout.sizes[group]
-            key = node * shape.prod()
-            key += joint.take(rows)
-            cells = np.bincount(key, packed, nodes * shape.prod()).reshape(nodes, *shape)
+            np.add(start, joint if every else joint.take(rows, mode="clip"), out=key)
+            cells = np.bincount(key, packed, nodes * stride).reshape(nodes, stride)[:, :shape.prod()].reshape(nodes, *shape)
             for axis, column in enumerate(group, 1):
                 others = tuple(a for a in range(1, len(group) + 1) if a != axis)
                 first = layout.first[column]
@@ -213,19 +275,18 @@ class Tree:
         self.layout, self.depth, self.penalty, self.blocks = layout, depth, penalty, blocks
         self.cuts, self.whole, self.small = [], None, np.array([True, False])
 
-    def descend(self) -> None:
-        """Move all rows below the last cuts."""
-        tests = self.layout.tests(self.cuts[-1])
+    def leaves(self) -> Iterator[np.ndarray]:
+        """Move all rows below the last cuts; the leaf of each row, by block."""
         for block in self.blocks:
-            block.descend(tests)
+            block.descent.step(self.cuts[-1], last=True)
+            yield block.descent.node
 
     def sums(self) -> np.ndarray:
         """Rows and values of this task, by node and bin, for the smaller one of each two siblings."""
-        tests = self.layout.tests(self.cuts[-1]) if self.cuts else None
         total = np.zeros((2, len(self.small) // 2, len(self.layout.column)))
         for block in self.blocks:
-            if tests:
-                block.descend(tests)
+            if self.cuts:
+                block.descent.step(self.cuts[-1])
             total += block.sums(self.small)
         return total
 
@@ -283,21 +344,35 @@ class TreeModel:
     def predictor(self) -> Callable[[np.ndarray], np.ndarray]:
         """What turns the bins of rows into predictions."""
         layout = Layout(self.binning)
-        trees = [([layout.tests(cuts[(1 << level) - 1:(2 << level) - 1]) for level in range(len(values).bit_length() - 1)],
-                  values) for cuts, values in zip(self.cuts, self.values)]
+        used = np.unique(np.concatenate([np.empty(0, np.int64), *self.cuts]))
+        trees = [([cuts[(1 << level) - 1:(2 << level) - 1] for level in range(len(values).bit_length() - 1)], values)
+                 for cuts, values in zip(self.cuts, self.values)]
 
         def predict(bins: np.ndarray) -> np.ndarray:
-            total, starts, flat = np.full(len(bins), self.mean), np.arange(len(bins)) * bins.shape[1], bins.ravel()
+            total, bins = np.full(len(bins), self.mean), np.ascontiguousarray(bins.T)
+            tests = Tests(layout, bins, used)
             for levels, values in trees:
-                node = np.zeros(len(bins), np.int64)
-                for tests in levels:
-                    node = descend(node, flat, starts, tests)
-                total += values.take(node)
+                descent = Descent(layout, bins, tests)
+                for level, cuts in enumerate(levels, 1):
+                    descent.step(cuts, last=level == len(levels))
+                total += values.take(descent.node, mode="clip")
             return total
 
         return predict
 
 
+def _joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``PREDICTED_ROWS``."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= PREDICTED_ROWS:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held.clear()
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def predict_trees(rows: DataFrame, models: Sequence[TreeModel]) -> DataFrame:
     """Append ``predictions``: one number per model, in their order.
 
@@ -309,7 +384,7 @@ def predict_trees(rows: DataFrame, models: Sequence[TreeModel]) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         predictors = [(model.binning, model.predictor()) for model in shared.value]
-        for batch in batches:
+        for batch in _joined(batches):
             found = np.stack([predict(binning.apply(batch)) for binning, predict in predictors], axis=1)
             lists = pa.FixedSizeListArray.from_arrays(pa.array(found.ravel()), len(predictors))
             yield pa.RecordBatch.from_arrays(
@@ -385,9 +460,8 @@ def fit_boosted_trees(rows: DataFrame, target: str, numeric: Sequence[str], leve
             grow(trees, add)
             for i, tree in zip(active, trees):
                 leaves = presets[i].rate * tree.leaf_sum / (tree.leaf_count + PENALTY)
-                tree.descend()
-                for block, rest in zip(tree.blocks, residuals[i]):
-                    rest -= leaves.take(block.node)
+                for leaf, rest in zip(tree.leaves(), residuals[i]):
+                    rest -= leaves.take(leaf, mode="clip")
                 yield i, np.concatenate(tree.cuts), leaves
 
     return fit_trees(rows, target, numeric, levels, [preset.name for preset in presets], train, n_rows)

@@ -56,9 +56,7 @@ def fit_forest(rows: DataFrame, key: str, target: str, numeric: Sequence[str], l
         draws = _draws()
 
         def drawn(block: Block, values: np.ndarray, keys: np.ndarray, tree: int) -> BlockInTree:
-            weights = bootstrap_weights(keys, tree, draws)
-            chosen = np.flatnonzero(weights)
-            return BlockInTree(block.only(chosen), values[chosen], weights[chosen])
+            return BlockInTree(block, values, bootstrap_weights(keys, tree, draws))
 
         for first in range(0, preset.trees, TREES_AT_ONCE):
             trees = [Tree(layout, preset.depth, 0.0, [drawn(*block, number) for block in blocks])

@@ -96,3 +96,70 @@ def test_sums_go_through_messages_where_the_folder_is_not_local(spark, rows, mon
     shared, = boosting.fit_boosted_trees(table, "y", ["x", "z"], LEVELS, PRESETS[1:], len(rows))
     assert all(np.array_equal(a, b) for a, b in zip(alone.cuts, shared.cuts))
     assert np.allclose(np.concatenate(alone.values), np.concatenate(shared.values), atol=1e-3)
+
+
+def _random_descent(depth: int, rows: int = 5_003):
+    """Bins of random rows, a full random tree over them, and the leaf of each row found one by one."""
+    rng = np.random.default_rng(depth)
+    layout = boosting.Layout(boosting.Binning({"x": np.arange(20.0), "z": np.arange(3.0)}, {"kind": ["a", "b", "c"]}))
+    bins = np.stack([rng.integers(0, size, rows) for size in layout.sizes], axis=1).astype(np.uint8)
+    cuts = [rng.choice([-1, *np.flatnonzero(layout.allowed)], 1 << level) for level in range(depth)]
+    leaves = []
+    for row in bins:
+        node = 0
+        for level in cuts:
+            cut = level[node]
+            column, bin_ = layout.column[cut], cut - layout.first[layout.column[cut]]
+            right = cut >= 0 and (row[column] == bin_ if layout.is_category[cut] else row[column] > bin_)
+            node = 2 * node + int(right)
+        leaves.append(node)
+    return layout, bins, cuts, np.array(leaves)
+
+
+@pytest.mark.parametrize("depth", [1, 6, 9])
+@pytest.mark.parametrize("kept", [1_024, 0])
+def test_rows_reach_the_same_leaves_by_bits_and_by_lookup(monkeypatch, depth, kept):
+    monkeypatch.setattr(boosting, "KEPT_TESTS", kept)
+    layout, bins, cuts, leaves = _random_descent(depth)
+    block = boosting.Block(layout, bins)
+    drawn = np.arange(len(bins)) % 3 > 0
+    descent = boosting.Descent(layout, block.bins, block.tests, drawn)
+    for level, tests in enumerate(cuts, 1):
+        descent.step(tests)
+        marked = np.arange(1 << level) % 2 == 0
+        at = leaves >> (depth - level)
+        assert np.array_equal(descent.rows(marked), np.flatnonzero(drawn & marked[at]))
+    assert np.array_equal(descent.node[drawn], leaves[drawn])
+
+
+def test_a_tree_of_six_levels_takes_few_passes_over_the_rows():
+    """Predicting takes less time than looking up a test for each row and level."""
+    layout, bins, cuts, _ = _random_descent(6)
+    bins = np.tile(bins, (13, 1))
+    trees = 30
+    model = boosting.TreeModel("trees", boosting.Binning({"x": np.arange(20.0), "z": np.arange(3.0)}, {"kind": ["a", "b", "c"]}),
+                               0.0, [np.concatenate(cuts)] * trees, [np.arange(64.0)] * trees)
+    predict = model.predictor()
+    columns = np.ascontiguousarray(bins.T)
+
+    def look_up() -> np.ndarray:
+        total = np.zeros(len(bins))
+        for _ in range(trees):
+            node = np.zeros(len(bins), np.int64)
+            for level in cuts:
+                column, right = layout.tests(level)
+                place = column.take(node) * len(bins) + np.arange(len(bins))
+                node = 2 * node + right.take(node * (len(right) // len(column)) + columns.ravel().take(place))
+            total += node
+        return total
+
+    def fastest(run) -> float:
+        times = []
+        for _ in range(3):
+            start = time.perf_counter()
+            run()
+            times.append(time.perf_counter() - start)
+        return min(times)
+
+    assert np.array_equal(predict(bins), look_up())
+    assert fastest(lambda: predict(bins)) < 0.7 * fastest(look_up)
