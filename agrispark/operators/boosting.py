@@ -379,11 +379,12 @@ def predict_trees(rows: DataFrame, models: Sequence[TreeModel]) -> DataFrame:
     Categories that are null or were not there in training belong to no level.
     Numeric columns must not be null.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(list(models))
+    # Part of the function, as tasks could not read a broadcast of them without this package.
+    models = list(models)
     schema = T.StructType([*rows.schema.fields, T.StructField("predictions", T.ArrayType(T.DoubleType()))])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        predictors = [(model.binning, model.predictor()) for model in shared.value]
+        predictors = [(model.binning, model.predictor()) for model in models]
         for batch in _joined(batches):
             found = np.stack([predict(binning.apply(batch)) for binning, predict in predictors], axis=1)
             lists = pa.FixedSizeListArray.from_arrays(pa.array(found.ravel()), len(predictors))

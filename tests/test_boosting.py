@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import random
+import subprocess
+import sys
 import time
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -163,3 +167,18 @@ def test_a_tree_of_six_levels_takes_few_passes_over_the_rows():
 
     assert np.array_equal(predict(bins), look_up())
     assert fastest(lambda: predict(bins)) < 0.7 * fastest(look_up)
+
+
+def test_tasks_predict_without_the_package_on_their_path(tmp_path):
+    code = f"""
+import sys
+sys.path.insert(0, {str(Path(boosting.__file__).parents[2])!r})
+from agrispark.operators.boosting import BoostPreset, fit_boosted_trees, predict_trees
+from agrispark.session import build_session
+spark = build_session(master="local[1]", shuffle_partitions=1)
+rows = spark.range(20).selectExpr("double(id) x", "double(id) y")
+print(predict_trees(rows, fit_boosted_trees(rows, "y", ["x"], {{}}, [BoostPreset(2, 2, 0.5)], 20)).count())
+"""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=120)
+    assert done.stdout.split()[-1:] == ["20"], done.stderr[-2000:]
