@@ -13,16 +13,20 @@ Quantiles interpolate linearly between the sorted values at ``q * (n - 1)``
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agrispark.functions import nan_to_null
 from agrispark.operators.ranking import running_total
 
 MAX_DISTINCT_IN_TASK = 500_000
+# A sketch of this accuracy is off by less than a bracket's half width, both as shares of all rows.
+SKETCH_ACCURACY = 10_000
+BRACKET = 0.00025
 
 
 def long_values(df: DataFrame, cols: Sequence[str], group_cols: Sequence[str] = (),
@@ -150,6 +154,45 @@ def iqr_fences(df: DataFrame, col: str, k: float = 1.5,
     return _fences(q[0]["q_0"], q[0]["q_1"], k)
 
 
+def selected_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> tuple[int, list[float] | None]:
+    """The number of rows, and the exact quantiles of one column; None if it has no values.
+
+    For tables of many distinct values, in two passes that move next to nothing:
+    a sketch brackets each quantile closely, then only values inside the brackets
+    are kept and ranked, about a thousandth of all, while the others are counted.
+    """
+    value = nan_to_null(F.col(col).cast("double"))
+    near = [min(1.0, max(0.0, q + side)) for q in probs for side in (-BRACKET, BRACKET)]
+    first = df.agg(F.count(F.lit(1)).alias("rows"), F.count(value).alias("n"),
+                   F.percentile_approx(value, near, SKETCH_ACCURACY).alias("near")).first()
+    n = first["n"]
+    if not n:
+        return first["rows"], None
+    places = [q * (n - 1) for q in probs]
+    ranks = sorted({rank for place in places for rank in (math.floor(place), math.ceil(place))})
+    # Every other value becomes the next one that ends a bracket, or none above them all.
+    low, high = first["near"][::2], first["near"][1::2]
+    inside = reduce(lambda a, b: a | b, [F.col("v").between(F.lit(a), F.lit(b)) for a, b in zip(low, high)])
+    above = F.array_min(F.filter(F.array(*map(F.lit, low)), lambda end: end > F.col("v")))
+    counts = (df.select(value.alias("v")).where("v is not null")
+              .select(F.when(inside, F.col("v")).otherwise(above).alias("v"), inside.alias("inside"))
+              .groupBy("v", "inside").agg(F.count(F.lit(1)).alias("n")))
+    upto = F.sum("n").over(Window.orderBy(F.asc_nulls_last("v"), "inside"))
+    wanted = [(F.col("upto") > rank) & (F.col("upto") - F.col("n") <= rank) for rank in ranks]
+    found = counts.withColumn("upto", upto).where(reduce(lambda a, b: a | b, wanted)).collect()
+    if not all(r["inside"] for r in found):  # The sketch was further off than it promises.
+        exact = exact_quantiles(df.select(col), [col], probs, max_distinct_in_task=0).first()
+        return first["rows"], [exact[f"q_{i}"] for i in range(len(probs))]
+    at = {rank: r["v"] for rank in ranks for r in found if r["upto"] - r["n"] <= rank < r["upto"]}
+    quantiles = []
+    for place in places:
+        before, after = at[math.floor(place)], at[math.ceil(place)]
+        part = place - math.floor(place)
+        # The same expression as Spark's percentile, so all ways agree to the last digit.
+        quantiles.append(before if before == after else (math.floor(place) + 1 - place) * before + part * after)
+    return first["rows"], quantiles
+
+
 def _fences(q1: float, q3: float, k: float) -> dict:
     iqr = q3 - q1
     return {"q1": q1, "q3": q3, "iqr": iqr, "lower": q1 - k * iqr, "upper": q3 + k * iqr}
@@ -162,8 +205,8 @@ def remove_outliers_iqr(df: DataFrame, cols: Sequence[str], k: float = 1.5,
     Fences of a pass depend on the rows kept by earlier passes, so the passes
     cannot be merged. The input is cached; one distinct-count check covers all
     columns (filtering only removes values). Each pass is then one aggregate
-    over the survivors giving their count and the column's exact quartiles,
-    and the fences join the filter as literals (both ends inclusive). Returns
+    over the survivors giving their count and the column's exact quartiles (two
+    where values are many, see :func:`selected_quantiles`), and the fences join the filter as literals (both ends inclusive). Returns
     ``(kept, passes)``: ``kept`` is the input lazily filtered by all fences,
     ``passes`` lists per column the rows in, quartiles, fences and rows out.
     """
@@ -180,10 +223,7 @@ def remove_outliers_iqr(df: DataFrame, cols: Sequence[str], k: float = 1.5,
             rows_in = row["n"]
             q = row["q"] if rows_in else None
         else:
-            rows_in = current.count()
-            qs = exact_quantiles(current.select(c), [c], [0.25, 0.75], max_distinct_in_task=0).collect() \
-                if rows_in else []
-            q = [qs[0]["q_0"], qs[0]["q_1"]] if qs else None
+            rows_in, q = selected_quantiles(current, c, [0.25, 0.75])
         if passes:
             passes[-1]["rows_out"] = rows_in
         if not rows_in or q is None:

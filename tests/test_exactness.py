@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from agrispark.operators import quantiles
 from agrispark.operators.models import training_partitions
-from agrispark.operators.quantiles import exact_quantiles, remove_outliers_iqr
+from agrispark.operators.quantiles import exact_quantiles, remove_outliers_iqr, selected_quantiles
 from agrispark.operators.ranking import running_total
 from agrispark.plans import farm, feeds
 from agrispark.sources.sheets import write_delimited
@@ -41,6 +42,26 @@ def test_outlier_passes_do_not_depend_on_size(many_values):
     assert passes == expected and 0 < large.count() == small.count() < 120_000
 
 
+def test_outlier_passes_over_many_values_do_not_sort_them_all(many_values, monkeypatch):
+    monkeypatch.setattr(quantiles, "running_total", None)
+    _, (found,) = remove_outliers_iqr(many_values, ["v"], max_distinct_in_task=0)
+    values = many_values.toPandas()["v"].to_numpy()
+    assert [found["q1"], found["q3"]] == pytest.approx(np.quantile(values, [0.25, 0.75]), rel=1e-12)
+
+
+def test_selected_quantiles_of_odd_columns(spark, many_values):
+    """Missing values, a value that a third of all rows have, few rows, and none."""
+    v = F.when(F.rand(1) < 0.1, None).when(F.rand(2) < 0.1, float("nan")).when(F.rand(3) < 0.3, 5.0).otherwise(F.col("v"))
+    odd = spark.createDataFrame(many_values.select(v.alias("v")).collect(), "v double").persist()
+    values = [r.v for r in odd.collect() if r.v is not None and not math.isnan(r.v)]
+    probs = [0.0, 0.25, 0.5, 0.5001, 1.0]
+    rows, found = selected_quantiles(odd, "v", probs)
+    assert rows == 120_000 and found == pytest.approx(np.quantile(values, probs), rel=1e-12)
+    few = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "v double")
+    assert selected_quantiles(few, "v", [0.25, 0.75]) == (5, [1.75, 4.75])
+    assert selected_quantiles(few.where("v is null"), "v", [0.5]) == (1, None)
+
+
 def test_written_text_keeps_outer_spaces(spark, tmp_path):
     rows = [(1, "rice"), (2, "rice "), (3, " rice")]
     path = write_delimited(spark.createDataFrame(rows, "n int, label string"), str(tmp_path / "out"))
