@@ -48,16 +48,14 @@ def _pair_sums(batches, k: int, shift: np.ndarray):
         sa += x0.T @ mf                 # sa[a, b] = sum of x_a over rows with a and b present
         sab += x0.T @ x0
         saa += (x0 * x0).T @ mf
-        for b in range(k):
-            rows = m[:, b]
-            if not rows.any():
-                continue
-            sub = np.where(m[rows], x[rows], np.nan)
-            with np.errstate(all="ignore"):
-                lo = np.nanmin(np.where(np.isnan(sub), np.inf, sub), axis=0)
-                hi = np.nanmax(np.where(np.isnan(sub), -np.inf, sub), axis=0)
-            amin[:, b] = np.minimum(amin[:, b], lo)
-            amax[:, b] = np.maximum(amax[:, b], hi)
+        low, high = np.where(m, x, np.inf), np.where(m, x, -np.inf)
+        # All columns without a gap see the same rows, so their extremes are found once.
+        whole = m.all(axis=0)
+        amin[:, whole] = np.minimum(amin[:, whole], low.min(axis=0)[:, None])
+        amax[:, whole] = np.maximum(amax[:, whole], high.max(axis=0)[:, None])
+        for b in np.flatnonzero(~whole & m.any(axis=0)):
+            amin[:, b] = np.minimum(amin[:, b], low[m[:, b]].min(axis=0))
+            amax[:, b] = np.maximum(amax[:, b], high[m[:, b]].max(axis=0))
     if not seen:
         return
     ia, ib = np.triu_indices(k)

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import math
+import time
+
+import numpy as np
+import pandas as pd
 
 from agrispark.operators.aggregate import extremes
-from agrispark.operators.correlation import correlation_matrix
+from agrispark.operators.correlation import _pair_sums, correlation_matrix
 from agrispark.operators.distribution import histogram
 from agrispark.operators.features import exact_split, one_hot_drop_first, one_hot_vocab
 from agrispark.operators.metrics import accuracy, classification_report, regression_metrics
@@ -51,3 +55,25 @@ def test_codes_indicators_split_and_constant_correlation(spark):
     flat = spark.createDataFrame([(1.0, 1.0), (1.0, 2.0), (1.0, 3.0)], "x double, y double")
     corr = {(r[0], r[1]): r[2] for r in correlation_matrix(flat, ["x", "y"]).collect()}
     assert corr[("x", "y")] is None and corr[("y", "y")] == 1.0
+
+
+def test_correlation_looks_for_extremes_once_for_all_columns_without_gaps():
+    rng = np.random.default_rng(3)
+    one_gap = rng.normal(size=(10_000, 40))
+    one_gap[::7, 0] = np.nan
+    gaps = np.where(rng.random(one_gap.shape) < 0.1, np.nan, one_gap)
+
+    def fastest(values: np.ndarray) -> float:
+        times = []
+        for _ in range(3):
+            start = time.perf_counter()
+            sums = next(_pair_sums([pd.DataFrame(values)], 40, np.zeros(40)))
+            times.append(time.perf_counter() - start)
+        both = ~np.isnan(values[:, [0]]) & ~np.isnan(values)
+        first = sums[sums["a"] == 0]
+        assert np.array_equal(first["n"], both.sum(axis=0))
+        assert np.array_equal(first["bmin"], np.where(both, values, np.inf).min(axis=0))
+        assert np.array_equal(first["amax"], np.where(both, values[:, [0]], -np.inf).max(axis=0))
+        return min(times)
+
+    assert fastest(one_gap) < 0.5 * fastest(gaps)
