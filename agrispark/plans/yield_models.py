@@ -10,6 +10,7 @@ held-out rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, reduce
@@ -181,11 +182,19 @@ class ModelRows:
         """All features, scaled by the training rows, as one vector."""
         columns = [F.col(c) for c in NUMERIC_FEATURES]
         columns += [F.when(F.col(c) == F.lit(v), 1.0).otherwise(0.0) for c in FARM_CATEGORIES for v in self.vocab[c][1:]]
-        names = [f"f{i}" for i in range(len(columns))]
-        stats = fit_standard_scaler(self.train.select(*(c.alias(n) for c, n in zip(columns, names))), names)
+        stats = [*fit_standard_scaler(self.train, NUMERIC_FEATURES).values(), *self._indicator_stats()]
         return array_to_vector(F.array(*(
-            (c - F.lit(stats[n][0])) / F.lit(stats[n][1]) if stats[n][1] else F.lit(0.0)
-            for c, n in zip(columns, names))))
+            (c - F.lit(mean)) / F.lit(deviation) if deviation else F.lit(0.0)
+            for c, (mean, deviation) in zip(columns, stats))))
+
+    def _indicator_stats(self) -> list[tuple[float, float]]:
+        """Mean and population deviation of each indicator, from how many training rows have its value."""
+        values = F.array(*(F.struct(F.lit(c).alias("name"), F.col(c).alias("value")) for c in FARM_CATEGORIES))
+        counts = (self.train.groupBy(*FARM_CATEGORIES).count().select("count", F.inline(values))
+                  .groupBy("name", "value").agg(F.sum("count").alias("n")).collect())
+        found = {(r["name"], r["value"]): r["n"] for r in counts}
+        shares = [found.get((c, v), 0) / max(1, self.n_train) for c in FARM_CATEGORIES for v in self.vocab[c][1:]]
+        return [(share, math.sqrt(share * (1 - share))) for share in shares]
 
     def with_features(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("features", self._scaled_features)

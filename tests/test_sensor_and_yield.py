@@ -81,3 +81,14 @@ def test_sensor_repeated_readings(spark, odd_dir):
     expected = {(r, f) for r, f in zip(pdf["reading_id"], first) if r != f}
     got = {(r[0], r[1]) for r in sensor.sensor_repeated_readings(spark, odd_dir).collect()}
     assert got == expected
+
+
+def test_scaling_of_indicators_comes_from_counts(spark, small_dir, monkeypatch):
+    """Only numeric columns are averaged over the rows, however many categories there are."""
+    averaged, fit = [], yield_models.fit_standard_scaler
+    monkeypatch.setattr(yield_models, "fit_standard_scaler", lambda df, cols: averaged.extend(cols) or fit(df, cols))
+    rows = yield_models.model_rows_of(spark, small_dir)
+    features = np.array([r.features.toArray() for r in rows.with_features(rows.train).select("features").collect()])
+    assert averaged == yield_models.NUMERIC_FEATURES
+    assert np.allclose(features.mean(axis=0), 0, atol=1e-9)
+    assert np.allclose(features.std(axis=0)[features.any(axis=0)], 1)
