@@ -9,6 +9,9 @@ Quantiles interpolate linearly between the sorted values at ``q * (n - 1)``
 * beyond that, the distinct values are counted, ranked with a distributed
   running total (:func:`agrispark.operators.ranking.running_total`), and only
   the few rows holding the wanted ranks are kept.
+
+The outlier passes need two quartiles of one column at a time. Beyond that size they
+rank only the values close to these (:func:`selected_quantiles`).
 """
 
 from __future__ import annotations
